@@ -48,19 +48,23 @@ def negative_sample(pairs: DataFrame, conversions: DataFrame, cid: str,
 
 def training_sets(pairs: DataFrame, conversions: DataFrame, activity: DataFrame,
                   campaigns: Sequence[str], seed: int, fraction: float,
-                  dedupe_seeds: bool = False) -> DataFrame:
-    """Training rows of several campaigns of one day, over one bid join.
-
-    ``pairs`` are the day's ``(agsid, aguserid)``, ``activity`` the
-    ``site_activity`` of the day's training bids. Returns ``cid`` plus the
-    training columns. A seed's profile covers all of its pairs; a background
-    person's covers only its drawn pairs.
+                  dedupe_seeds: bool = False, by: Sequence[str] = ()) -> DataFrame:
+    """Training rows of several campaigns (and optionally several days) over
+    one bid join.
+
+    ``pairs`` are ``(agsid, aguserid)`` and ``activity`` is the
+    ``site_activity`` of training bids; both carry the ``by`` columns (for
+    example ``day``) when several days are built at once. Returns ``by``,
+    ``cid`` and the training columns. A seed's profile covers all of its
+    pairs; a background person's covers only its drawn pairs.
     """
+    by = list(by)
     weights = seed_weights(conversions, campaigns)
     seed_people = weights.select("agsid").distinct()
     seed_pairs = pairs.join(seed_people, "agsid", "left_semi").withColumn("cohort", F.lit(1))
     drawn = sampled_pairs(pairs, seed, fraction).withColumn("cohort", F.lit(0))
-    counts = profile_counts(seed_pairs.unionByName(drawn), activity, ["agsid", "cohort"])
+    both = seed_pairs.unionByName(drawn).select(*by, "agsid", "aguserid", "cohort")
+    counts = _counts_by(both, activity, by)
 
     positives = (counts.where(F.col("cohort") == 1).drop("cohort")
                  .join(weights, "agsid"))
@@ -72,10 +76,14 @@ def training_sets(pairs: DataFrame, conversions: DataFrame, activity: DataFrame,
                  .withColumn("cid", F.explode(campaign_list))
                  .join(weights.select("cid", "agsid"), ["cid", "agsid"], "left_anti"))
     negatives = with_bins(negatives).withColumn("label", F.lit(0))
-    cols = ["cid", *TRAINING_COLUMNS]
+    cols = [*by, "cid", *TRAINING_COLUMNS]
     return positives.select(*cols).unionByName(negatives.select(*cols))
 
 
+def _counts_by(pairs: DataFrame, activity: DataFrame, by: list[str]) -> DataFrame:
+    return profile_counts(pairs, activity, [*by, "agsid", "cohort"], on=[*by, "aguserid"])
+
+
 def training_set(pairs: DataFrame, conversions: DataFrame, activity: DataFrame, cid: str,
                  seed: int, fraction: float, dedupe_seeds: bool = False) -> DataFrame:
     """Training rows of one campaign day."""

@@ -21,23 +21,25 @@ PROFILE_COLUMNS = ("hourcount", "sitecount", "sitenum", "bidcount", "bidnum",
                    "bidhourrate", "sitehourrate")
 
 
-def site_activity(rows: DataFrame) -> DataFrame:
-    """``(aguserid, site, hours_mask, bids)`` from ``aguserid, site, hour`` rows."""
-    return rows.groupBy("aguserid", "site").agg(
+def site_activity(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, aguserid, site, hours_mask, bids)`` from ``aguserid, site, hour`` rows."""
+    return rows.groupBy(*by, "aguserid", "site").agg(
         F.bit_or(F.expr("shiftleft(1, hour)")).alias("hours_mask"),
         F.count(F.lit(1)).alias("bids"),
     )
 
 
-def profile_counts(pairs: DataFrame, activity: DataFrame, keys: Sequence[str]) -> DataFrame:
+def profile_counts(pairs: DataFrame, activity: DataFrame, keys: Sequence[str],
+                   on: Sequence[str] = ("aguserid",)) -> DataFrame:
     """Raw ``hourcount, sitecount, bidcount`` per key over the joined activity.
 
     ``pairs`` maps keys to devices (it must have ``aguserid``); every device's
     activity is credited once to each key it maps to. Keys without activity
-    give no row.
+    give no row. ``on`` are the join columns (the device, plus a day column
+    when several days are profiled at once).
     """
-    keys = list(keys)
-    joined = pairs.select(*keys, "aguserid").join(activity, "aguserid")
+    keys, on = list(keys), list(on)
+    joined = pairs.select(*dict.fromkeys([*keys, *on])).join(activity, on)
     per_site = joined.groupBy(*keys, "site").agg(
         F.bit_or("hours_mask").alias("hours_mask"), F.sum("bids").alias("bids"))
     return per_site.groupBy(*keys).agg(
@@ -66,6 +68,7 @@ def with_bins(counts: DataFrame, bid_weight: Column | None = None) -> DataFrame:
     )
 
 
-def profile(pairs: DataFrame, activity: DataFrame, keys: Sequence[str] = ("agsid",)) -> DataFrame:
+def profile(pairs: DataFrame, activity: DataFrame, keys: Sequence[str] = ("agsid",),
+            on: Sequence[str] = ("aguserid",)) -> DataFrame:
     """Full profile (counts and bins) per key."""
-    return with_bins(profile_counts(pairs, activity, keys))
+    return with_bins(profile_counts(pairs, activity, keys, on))
