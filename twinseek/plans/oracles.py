@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pathlib import Path
 
-_HERE = Path(__file__).resolve().parent
+_PACKAGE = Path(__file__).resolve().parent.parent
 
 
 def oracle_queries() -> dict[str, str]:
-    """Job name -> reference SQL text."""
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    """Job name -> reference SQL text (batch jobs and streaming jobs)."""
+    found = sorted((_PACKAGE / "plans").glob("*.sql")) + sorted((_PACKAGE / "streaming").glob("*.sql"))
+    return {p.stem: p.read_text() for p in found}
