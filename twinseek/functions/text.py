@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Leading or trailing run of characters with code 0-32.
-_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def trim_control(col: Column) -> Column:
@@ -29,4 +29,4 @@ def drop_trailing_empty_split(col: Column, sep: str) -> Column:
     every reader here treats as too short either way).
     """
     escaped = "\\" + sep if sep in ".|[]()*+?^$\\{}" else sep
-    return F.split(F.regexp_replace(col, escaped + "+$", ""), escaped)
+    return F.split(F.regexp_replace(col, escaped + "+\\z", ""), escaped)

@@ -18,7 +18,7 @@ def hour_of_day(time: Column) -> Column:
     """
     token = F.get(F.split(time, " "), 1)
     text = trim_control(F.substring_index(token, ":", 1))
-    value = F.when(text.rlike(r"^[+-]?[0-9]{1,9}$"), text.cast("int"))
+    value = F.when(text.rlike(r"^[+-]?[0-9]{1,9}\z"), text.cast("int"))
     return F.when((value >= 0) & (value <= 23), value).cast("int")
 
 
