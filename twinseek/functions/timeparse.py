@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from twinseek.functions.text import trim_control
+
+
+# The second single-space token of a time, up to its first colon, is an
+# integer surrounded only by control characters: one anchored pattern reads it.
+_HOUR_TEXT = r"^[^ ]* [\x00-\x1f]*([+-]?[0-9]{1,9})[\x00-\x1f]*(?::| |\z)"
 
 
 def hour_of_day(time: Column) -> Column:
@@ -14,11 +18,10 @@ def hour_of_day(time: Column) -> Column:
     The hour is the second single-space token, up to its first colon, trimmed.
     It must be a plain integer within 0-23: a ``T`` separator, a double space, a
     missing time or an hour such as 25 all give null. An unpadded ``7:5:3`` is
-    read as 7.
+    read as 7. One regular-expression match per row.
     """
-    token = F.get(F.split(time, " "), 1)
-    text = trim_control(F.substring_index(token, ":", 1))
-    value = F.when(text.rlike(r"^[+-]?[0-9]{1,9}\z"), text.cast("int"))
+    text = F.regexp_extract(time, _HOUR_TEXT, 1)
+    value = F.when(text != "", text.cast("int"))
     return F.when((value >= 0) & (value <= 23), value).cast("int")
 
 

@@ -22,11 +22,15 @@ PROFILE_COLUMNS = ("hourcount", "sitecount", "sitenum", "bidcount", "bidnum",
 
 
 def site_activity(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``(*by, aguserid, site, hours_mask, bids)`` from ``aguserid, site, hour`` rows."""
+    """``(*by, aguserid, site, hours_mask, bids)`` from ``aguserid, site, hour`` rows.
+
+    Rows without an hour are not counted; a group with none left is dropped.
+    Doing that inside the aggregation evaluates the hour once per row.
+    """
     return rows.groupBy(*by, "aguserid", "site").agg(
         F.bit_or(F.expr("shiftleft(1, hour)")).alias("hours_mask"),
-        F.count(F.lit(1)).alias("bids"),
-    )
+        F.count("hour").alias("bids"),
+    ).where(F.col("bids") > 0)
 
 
 def profile_counts(pairs: DataFrame, activity: DataFrame, keys: Sequence[str],

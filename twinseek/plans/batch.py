@@ -29,7 +29,7 @@ def daily_candidate_backfill(spark: SparkSession, folder: str, out: str | None =
     """Candidate profiles of every day, each against that day's identity map,
     in one job; written partitioned by day (rerunning a day replaces only it)."""
     tables = Tables(spark, folder)
-    rows = scoring_rows(tables.bid_log).where(F.col("hour").isNotNull())
+    rows = scoring_rows(tables.bid_log)
     pairs, _ = parse_id_map(tables.id_map_log)
     if days:
         rows, pairs = rows.where(F.col("dt").isin(days)), pairs.where(F.col("day").isin(days))
@@ -51,7 +51,7 @@ def _all_training(tables: Tables, days: list[str] | None, campaigns: list[str] |
     web = bids.where((F.col("app") == F.lit(False)) & F.col("aguserid").isNotNull()
                      & F.col("site").isNotNull() & F.col("time").isNotNull()
                      & F.col("ip").isNotNull() & F.col("browser").isNotNull())
-    rows = with_hour(web).where(F.col("hour").isNotNull()).select(
+    rows = with_hour(web).select(
         F.col("dt").alias("day"), "aguserid", "site", "hour")
     if days is not None:
         pairs = pairs.where(F.col("day").isin(days))

@@ -113,7 +113,7 @@ def approx_activity_quantiles(spark: SparkSession, folder: str, accuracy: int =
     """Approximate 0.5, 0.9 and 0.99 quantiles of candidates' bid, site and
     hour counts per day."""
     tables = Tables(spark, folder)
-    rows = scoring_rows(tables.bid_log).where(F.col("hour").isNotNull())
+    rows = scoring_rows(tables.bid_log)
     pairs, _ = parse_id_map(tables.id_map_log)
     activity = site_activity(rows.select(F.col("dt").alias("day"), "aguserid", "site", "hour"), ["day"])
     prof = profile(pairs, activity, ["day", "agsid"], on=["day", "aguserid"])

@@ -31,11 +31,12 @@ def with_hour(bids: DataFrame) -> DataFrame:
 def training_bids(bid_log: DataFrame, day: str) -> DataFrame:
     """Rows a training profile counts: web bids of the day with ``site``,
     ``time``, ``ip`` and ``browser`` all present (the empty ``aguserid`` stays),
-    and a readable hour. Columns ``aguserid, site, hour``."""
+    and a readable hour. Columns ``aguserid, site, hour``; ``hour`` is null
+    for an unreadable time, and ``site_activity`` skips those rows."""
     rows = web_bids(bid_log, day).where(
         F.col("site").isNotNull() & F.col("time").isNotNull()
         & F.col("ip").isNotNull() & F.col("browser").isNotNull())
-    return with_hour(rows).where(F.col("hour").isNotNull()).select("aguserid", "site", "hour")
+    return with_hour(rows).select("aguserid", "site", "hour")
 
 
 def scoring_rows(bid_log: DataFrame, day: str | None = None) -> DataFrame:
@@ -47,12 +48,12 @@ def scoring_rows(bid_log: DataFrame, day: str | None = None) -> DataFrame:
 def scoring_bids(bid_log: DataFrame, day: str) -> tuple[DataFrame, DataFrame]:
     """Rows a candidate profile counts, and the rows set aside.
 
-    Returns ``(rows, malformed)``: ``rows`` has ``aguserid, site, hour`` for
-    bids whose hour could be read; ``malformed`` keeps the full web-bid rows
-    whose time is missing or unreadable.
+    Returns ``(rows, malformed)``: ``rows`` has ``aguserid, site, hour``
+    (``site_activity`` skips rows whose hour is null); ``malformed`` keeps the
+    full web-bid rows whose time is missing or unreadable.
     """
     rows = scoring_rows(bid_log, day)
-    good = rows.where(F.col("hour").isNotNull()).select("aguserid", "site", "hour")
+    good = rows.select("aguserid", "site", "hour")
     bad = rows.where(F.col("hour").isNull()).select(*BID_COLUMNS)
     return good, bad
 
