@@ -57,6 +57,10 @@ def training_sets(pairs: DataFrame, conversions: DataFrame, activity: DataFrame,
     example ``day``) when several days are built at once. Returns ``by``,
     ``cid`` and the training columns. A seed's profile covers all of its
     pairs; a background person's covers only its drawn pairs.
+
+    The bid join runs once: profiles are computed per (person, cohort), and a
+    small label table built from the identity map and the conversions says
+    which campaigns each profile serves and with which weight.
     """
     by = list(by)
     weights = seed_weights(conversions, campaigns)
@@ -66,18 +70,17 @@ def training_sets(pairs: DataFrame, conversions: DataFrame, activity: DataFrame,
     both = seed_pairs.unionByName(drawn).select(*by, "agsid", "aguserid", "cohort")
     counts = _counts_by(both, activity, by)
 
-    positives = (counts.where(F.col("cohort") == 1).drop("cohort")
-                 .join(weights, "agsid"))
-    weight = F.lit(1) if dedupe_seeds else F.col("m")
-    positives = with_bins(positives, weight).withColumn("label", F.lit(1))
-
+    positives = weights.select("cid", "agsid", F.lit(1).alias("cohort"),
+                               (F.lit(1) if dedupe_seeds else F.col("m")).alias("w"))
     campaign_list = F.array(*[F.lit(c) for c in campaigns])
-    negatives = (counts.where(F.col("cohort") == 0).drop("cohort")
+    negatives = (drawn.select("agsid").distinct()
                  .withColumn("cid", F.explode(campaign_list))
-                 .join(weights.select("cid", "agsid"), ["cid", "agsid"], "left_anti"))
-    negatives = with_bins(negatives).withColumn("label", F.lit(0))
+                 .join(weights.select("cid", "agsid"), ["cid", "agsid"], "left_anti")
+                 .select("cid", "agsid", F.lit(0).alias("cohort"), F.lit(1).cast("bigint").alias("w")))
+    labels = positives.unionByName(negatives)
+    rows = with_bins(counts.join(labels, ["agsid", "cohort"]), F.col("w"))
     cols = [*by, "cid", *TRAINING_COLUMNS]
-    return positives.select(*cols).unionByName(negatives.select(*cols))
+    return rows.withColumn("label", F.col("cohort").cast("int")).select(*cols)
 
 
 def _counts_by(pairs: DataFrame, activity: DataFrame, by: list[str]) -> DataFrame:

@@ -7,7 +7,7 @@ millions. Here the ranked output is built without a single-task stage:
 * the cut comes from a histogram of rounded scores (a few thousand distinct
   values at most, since the model's features are binned), so only rows at or
   below the cut are sorted at all;
-* those rows are range-partitioned and sorted in parallel, checkpointed so
+* those rows are range-partitioned and sorted in parallel, written once so
   that partition numbers are stable, and numbered by adding each partition's
   offset (one small count per partition) to the row's position within it.
 """
@@ -73,35 +73,45 @@ def score_cut(scores: DataFrame, k: int, score_col: str = "p0") -> tuple[float |
     return float(cut), at
 
 
-def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
+                work: str | None = None) -> DataFrame:
     """Adds a 1-based ``rank`` in the given total order, computed in parallel.
 
-    ``order`` must be a total order (break ties with a unique key).
+    ``order`` must be a total order (break ties with a unique key). The
+    range-sorted rows are written once, with their partition number and
+    position, to ``work`` (default: a new folder below the shared root), so
+    that the per-partition counts and the final numbering read the same rows.
     """
+    from twinseek.session import fresh_dir
     spark = df.sparkSession
-    from twinseek.session import checkpoint_root
-    checkpoint_root(spark)
-    ordered = (df.orderBy(*order)
-               .withColumn("_part", F.spark_partition_id())
-               .withColumn("_pos", F.monotonically_increasing_id()))
-    ordered = ordered.checkpoint(eager=True)
-    sizes = {r._part: r.n for r in ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()}
+    path = work or fresh_dir(spark, "rank")
+    (df.orderBy(*order)
+     .withColumn("_part", F.spark_partition_id())
+     .withColumn("_pos", F.monotonically_increasing_id())
+     .write.parquet(path))
+    stamped = spark.read.parquet(path)
+    sizes = {r._part: r.n for r in stamped.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
-        return ordered.drop("_part", "_pos").withColumn(rank_col, F.lit(None).cast("int"))
+        return stamped.drop("_part", "_pos").withColumn(rank_col, F.lit(None).cast("int"))
     parts = max(sizes) + 1
     offsets = list(itertools.accumulate([sizes.get(p, 0) for p in range(parts)], initial=0))[:-1]
     offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_part") + 1)
     local = F.col("_pos") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    return ordered.withColumn(rank_col, (offset + local + 1).cast("int")).drop("_part", "_pos")
+    return stamped.withColumn(rank_col, (offset + local + 1).cast("int")).drop("_part", "_pos")
 
 
-def top_k(scores: DataFrame, k: int, score_col: str = "p0", key: str = "agsid") -> DataFrame:
-    """The ``k`` lowest rounded scores, ties by ``key`` ascending, with ``rank``."""
+def top_k(scores: DataFrame, k: int, score_col: str = "p0", key: str = "agsid",
+          work: str | None = None) -> DataFrame:
+    """The ``k`` lowest rounded scores, ties by ``key`` ascending, with ``rank``.
+
+    ``scores`` is read twice (histogram, then the rows at or below the cut),
+    so pass a stored table when it is expensive to compute.
+    """
     cut, _ = score_cut(scores, k, score_col)
     if cut is None:
         return scores.withColumn("rank", F.lit(None).cast("int")).limit(0)
     kept = scores.where(rounded(F.col(score_col)) <= F.lit(cut))
-    ranked = global_rank(kept, [rounded(F.col(score_col)).asc(), F.col(key).asc()])
+    ranked = global_rank(kept, [rounded(F.col(score_col)).asc(), F.col(key).asc()], work=work)
     return ranked.where(F.col("rank") <= k)
 
 

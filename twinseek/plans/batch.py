@@ -125,7 +125,7 @@ def all_campaign_audiences(spark: SparkSession, folder: str, day: str | None = N
         cfg = RunConfig(day=day, cid=cid, k=k, seed=seed, fraction=fraction, run_time=run_time)
         model = fit(stored.where(F.col("cid") == cid).drop("cid"), check=False)
         model.save(f"{root}/models/{cid}/encoder", f"{root}/models/{cid}/classifier")
-        ranked = score_and_rank(model, candidates, cfg)
+        ranked = score_and_rank(model, candidates, cfg, work=f"{root}/work/{cid}")
         ranked.write.parquet(f"{root}/ranked/cid={cid}")
         (spark.read.parquet(f"{root}/ranked/cid={cid}")
          .select(F.concat("agsid", F.lit(","), "tag")).write.text(f"{root}/files/{cid}/{day}"))

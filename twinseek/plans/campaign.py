@@ -69,12 +69,21 @@ class DayInputs:
 
 
 def score_and_rank(model: ConverterModel, candidates: DataFrame, cfg: RunConfig,
-                   seeds: DataFrame | None = None) -> DataFrame:
-    """``(agsid, rank, tag)`` of the K most converter-like candidates."""
+                   seeds: DataFrame | None = None, work: str | None = None) -> DataFrame:
+    """``(agsid, rank, tag)`` of the K most converter-like candidates.
+
+    With a ``work`` folder the scores are stored there first, so the
+    candidate profiles are computed once for the histogram and the ranking.
+    """
+    spark = candidates.sparkSession
     scores = model.score(candidates)
     if cfg.exclude_seeds and seeds is not None:
         scores = scores.join(seeds, "agsid", "left_anti")
-    return tag_audience(top_k(scores, cfg.k), cfg.cid, cfg.tag_stamp)
+    if work is not None:
+        scores.write.parquet(f"{work}/scores")
+        scores = spark.read.parquet(f"{work}/scores")
+    ranked = top_k(scores, cfg.k, work=None if work is None else f"{work}/sorted")
+    return tag_audience(ranked, cfg.cid, cfg.tag_stamp)
 
 
 class CampaignRun:
@@ -144,7 +153,8 @@ class CampaignRun:
         if self.cfg.exclude_seeds:
             seeds = (self.inputs.conversions.where(F.col("cid_dir") == self.cfg.cid)
                      .select("agsid").distinct())
-        ranked = score_and_rank(self.model(), self.inputs.candidate_set(), self.cfg, seeds)
+        ranked = score_and_rank(self.model(), self.inputs.candidate_set(), self.cfg, seeds,
+                                work=f"{attempt}/work")
         ranked.write.parquet(f"{attempt}/ranked")
         written = self.spark.read.parquet(f"{attempt}/ranked")
         audience_text(written).write.text(f"{attempt}/text")
