@@ -1,7 +1,9 @@
 """Approximate answers for full-scale monitoring.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) or
-mergeable HLL sketches (``hll_sketch_agg`` / ``hll_union``), quantiles use
+Distinct counts use mergeable HLL sketches (``hll_sketch_agg`` /
+``hll_union``): a sketch starts as a small exact list of hashed IDs and only
+becomes a fixed-size register array once a group is large, so millions of
+small groups (sites) stay cheap while large ones keep a ~1% error. Quantiles use
 ``percentile_approx``, and heavy hitters are found on a sample and then
 counted exactly. Each keeps memory per group bounded, and none needs a sort or
 a shuffle of raw rows by a hot key.
@@ -20,8 +22,8 @@ from twinseek.sources.bids import scoring_rows, web_bids
 from twinseek.sources.tables import Tables
 from twinseek.sources.textlogs import parse_audience_lines, parse_id_map
 
-# Relative standard error of the HyperLogLog++ reach estimates (1%).
-REACH_RSD = 0.01
+# log2 of the HLL sketch size of reach estimates (about 0.8% standard error).
+REACH_LG_K = 14
 
 # log2 of the HLL sketch size used for audience overlaps.
 OVERLAP_LG_K = 16
@@ -34,19 +36,20 @@ def _identified_web(tables: Tables) -> DataFrame:
     return web_bids(tables.bid_log).where(F.col("aguserid") != "")
 
 
-def approx_daily_reach(spark: SparkSession, folder: str, rsd: float = REACH_RSD) -> DataFrame:
+def _reach(lg_k: int):
+    return F.hll_sketch_estimate(F.hll_sketch_agg("aguserid", lg_k)).cast("double")
+
+
+def approx_daily_reach(spark: SparkSession, folder: str, lg_k: int = REACH_LG_K) -> DataFrame:
     """Estimated distinct identified web devices per day and traffic source."""
     rows = _identified_web(Tables(spark, folder))
-    return rows.groupBy("dt", "source").agg(
-        F.approx_count_distinct("aguserid", rsd).cast("double").alias("reach"))
+    return rows.groupBy("dt", "source").agg(_reach(lg_k).alias("reach"))
 
 
-def approx_site_reach(spark: SparkSession, folder: str, rsd: float = REACH_RSD) -> DataFrame:
+def approx_site_reach(spark: SparkSession, folder: str, lg_k: int = REACH_LG_K) -> DataFrame:
     """Estimated distinct web devices per day and site, with exact bid counts."""
     rows = _identified_web(Tables(spark, folder))
-    return rows.groupBy("dt", "site").agg(
-        F.approx_count_distinct("aguserid", rsd).cast("double").alias("reach"),
-        F.count(F.lit(1)).alias("bids"))
+    return rows.groupBy("dt", "site").agg(_reach(lg_k).alias("reach"), F.count(F.lit(1)).alias("bids"))
 
 
 def approx_hot_bidders(spark: SparkSession, folder: str, min_share: float = 0.01,
