@@ -113,3 +113,24 @@ def test_stream_publish_does_not_resend(spark, scratch):
     second = streams.stream_audience_publish(spark, None, out=out, source=watched, send_time="2025-06-07 00:00:00")
     delivered = spark.read.text(f"{out}/delivered/*").count()
     assert second.count() == delivered > n1 > 0
+
+
+def test_day_by_day_merges_equal_one_step(spark, scratch):
+    folder = data_dir("sf0.01")
+    tables = Tables(spark, folder)
+    from twinseek.sources.textlogs import parse_id_map
+    pairs, _ = parse_id_map(tables.id_map_log)
+    stepwise = history.MergedTable(spark, f"{scratch}/step")
+    for day in sorted(r.day for r in tables.id_map_log.select("day").distinct().collect()):
+        assert history.merge_snapshots(stepwise, pairs, [day]) == [day]
+        assert history.merge_snapshots(stepwise, pairs, [day]) == []
+    assert collect(stepwise.read()) == collect(history.id_pair_history(spark, folder, out=f"{scratch}/once"))
+
+
+def test_rerunning_a_day_replaces_only_that_day(spark, scratch):
+    from twinseek.plans.reports import bid_log_ingest
+    folder = data_dir("sf0.01")
+    full = collect(bid_log_ingest(spark, folder, out=scratch))
+    day = Tables(spark, folder).days()[0]
+    again = bid_log_ingest(spark, folder, out=scratch, days=[day])
+    assert collect(again) == full

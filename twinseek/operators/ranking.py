@@ -60,16 +60,17 @@ def score_cut(scores: DataFrame, k: int, score_col: str = "p0") -> tuple[float |
             if running >= k:
                 return float(row.p0), running
         return float(rows[-1].p0), running
-    # Very many distinct scores: narrow with an approximate quantile, then count exactly.
+    # Very many distinct scores: locate the cut with an approximate quantile
+    # a little above k, then count exactly; widen to the maximum if short.
     total = scores.count()
-    q = min(1.0, k / total)
-    cut = scores.select(F.percentile_approx(rounded(F.col(score_col)), q, 100_000).alias("c")).collect()[0].c
-    at = scores.where(rounded(F.col(score_col)) <= cut).count()
-    while at < min(k, total):
-        nxt = scores.where(rounded(F.col(score_col)) > cut).agg(
-            F.min(rounded(F.col(score_col))).alias("c")).collect()[0].c
-        cut = nxt
-        at = scores.where(rounded(F.col(score_col)) <= cut).count()
+    target = min(k, total)
+    score = rounded(F.col(score_col))
+    q = min(1.0, 1.001 * target / total)
+    cut = scores.select(F.percentile_approx(score, q, 1_000_000).alias("c")).collect()[0].c
+    at = scores.where(score <= cut).count()
+    if at < target:
+        cut = scores.agg(F.max(score).alias("c")).collect()[0].c
+        at = total
     return float(cut), at
 
 

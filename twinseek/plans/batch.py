@@ -12,6 +12,7 @@ from twinseek.operators.model import CHECKS, TrainingSetError, fit
 from twinseek.operators.profile import profile, site_activity
 from twinseek.operators.publish import messages
 from twinseek.plans.campaign import CampaignRun, DayInputs, score_and_rank
+from twinseek.plans.daytable import DayTable
 from twinseek.session import fresh_dir, list_names, write_marker
 from twinseek.sources.bids import scoring_rows, with_hour
 from twinseek.sources.sinks import FolderSink, MessageSink, deliver_waves
@@ -27,7 +28,7 @@ def _campaigns(conversions: DataFrame) -> list[str]:
 def daily_candidate_backfill(spark: SparkSession, folder: str, out: str | None = None,
                              days: list[str] | None = None) -> DataFrame:
     """Candidate profiles of every day, each against that day's identity map,
-    in one job; written partitioned by day (rerunning a day replaces only it)."""
+    in one job; stored by day, so rerunning some days replaces only those days."""
     tables = Tables(spark, folder)
     rows = scoring_rows(tables.bid_log)
     pairs, _ = parse_id_map(tables.id_map_log)
@@ -36,10 +37,10 @@ def daily_candidate_backfill(spark: SparkSession, folder: str, out: str | None =
     activity = site_activity(rows.select(F.col("dt").alias("day"), "aguserid", "site", "hour"), ["day"])
     profiles = profile(pairs, activity, ["day", "agsid"], on=["day", "aguserid"]).select(
         "day", *cohorts.CANDIDATE_COLUMNS)
-    path = out or fresh_dir(spark, "candidates")
-    (profiles.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
-    return spark.read.schema(profiles.schema).parquet(path).select("day", *cohorts.CANDIDATE_COLUMNS)
+    table = DayTable(spark, out or fresh_dir(spark, "candidates"), "day")
+    run_days = days or [r.dt for r in tables.bid_log.select("dt").distinct().collect()]
+    table.write(profiles, run_days)
+    return table.read(profiles.schema).select("day", *cohorts.CANDIDATE_COLUMNS)
 
 
 def _all_training(tables: Tables, days: list[str] | None, campaigns: list[str] | None,

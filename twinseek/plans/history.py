@@ -50,77 +50,80 @@ class MergedTable:
 
 # -- pair history -------------------------------------------------------------
 
-def merge_pair_day(history: DataFrame | None, day_pairs: DataFrame, day: str) -> DataFrame:
-    """Fold one snapshot's distinct pairs into the history."""
-    today = day_pairs.select("agsid", "aguserid").distinct().withColumn("seen", F.lit(1))
+def merge_pair_days(history: DataFrame | None, new_pairs: DataFrame) -> DataFrame:
+    """Fold distinct ``(day, agsid, aguserid)`` pairs of one or more snapshot
+    days into the history."""
+    new = new_pairs.groupBy("agsid", "aguserid").agg(
+        F.min("day").alias("f"), F.max("day").alias("l"), F.count(F.lit(1)).alias("n"))
     if history is None:
-        return today.select("agsid", "aguserid", F.lit(day).alias("first_day"),
-                            F.lit(day).alias("last_day"), F.lit(1).alias("days"))
-    j = history.join(today, ["agsid", "aguserid"], "full")
+        return new.select("agsid", "aguserid", F.col("f").alias("first_day"), F.col("l").alias("last_day"),
+                          F.col("n").cast("int").alias("days"))
+    j = history.join(new, ["agsid", "aguserid"], "full")
     return j.select(
         "agsid", "aguserid",
-        F.when(F.col("seen").isNotNull() & (F.col("first_day").isNull() | (F.lit(day) < F.col("first_day"))),
-               F.lit(day))
-        .otherwise(F.col("first_day")).alias("first_day"),
-        F.when(F.col("seen").isNotNull() & (F.col("last_day").isNull() | (F.lit(day) > F.col("last_day"))),
-               F.lit(day)).otherwise(F.col("last_day")).alias("last_day"),
-        (F.coalesce("days", F.lit(0)) + F.coalesce("seen", F.lit(0))).cast("int").alias("days"))
+        F.least(F.coalesce("first_day", "f"), F.coalesce("f", "first_day")).alias("first_day"),
+        F.greatest(F.coalesce("last_day", "l"), F.coalesce("l", "last_day")).alias("last_day"),
+        (F.coalesce("days", F.lit(0)) + F.coalesce("n", F.lit(0))).cast("int").alias("days"))
+
+
+def merge_snapshots(table: MergedTable, pairs: DataFrame, days: list[str]) -> list[str]:
+    """Merge the given snapshot days that are not merged yet; returns them."""
+    done = table.merged_days()
+    pending = sorted(set(days) - set(done))
+    if pending:
+        table.commit(merge_pair_days(table.read(), pairs.where(F.col("day").isin(pending))), [*done, *pending])
+    return pending
 
 
 def id_pair_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Merge every identity snapshot, day by day in order, into the pair history."""
+    """Merge every identity snapshot not merged yet into the pair history.
+
+    Pending days are folded in one step, which gives the same table as
+    merging them one at a time in day order, for one table rewrite.
+    """
     tables = Tables(spark, folder)
     pairs, _ = parse_id_map(tables.id_map_log)
     table = MergedTable(spark, out or fresh_dir(spark, "pair_history"))
-    days = [r.day for r in tables.id_map_log.select("day").distinct().orderBy("day").collect()]
-    for day in days:
-        merge_pair_snapshot(table, pairs.where(F.col("day") == day), day)
+    days = [r.day for r in tables.id_map_log.select("day").distinct().collect()]
+    merge_snapshots(table, pairs, days)
     return table.read()
 
 
-def merge_pair_snapshot(table: MergedTable, day_pairs: DataFrame, day: str) -> bool:
-    """Merge one day's pairs unless that day is merged already."""
-    done = table.merged_days()
-    if day in done:
-        return False
-    table.commit(merge_pair_day(table.read(), day_pairs, day), [*done, day])
-    return True
-
-
 # -- audience upsert ----------------------------------------------------------
 
-def merge_audience_day(current: DataFrame | None, day_rows: DataFrame, day: str) -> DataFrame:
-    """Fold one day's staged audience lines into the current audiences.
+def merge_audience_days(current: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """Fold staged audience lines of one or more days into the current audiences.
 
-    Within the day the greatest tag wins; a later day's tag replaces an
-    earlier one.
+    Per key the latest day's tag wins, and within a day the greatest tag; an
+    earlier day never replaces a later one.
     """
-    today = (day_rows.groupBy("cid", "agsid").agg(F.max("tag").alias("new_tag"))
-             .withColumn("d", F.lit(day)))
+    new = rows.groupBy("cid", "agsid").agg(
+        F.max(F.struct("day", "tag")).alias("t"), F.min("day").alias("f"), F.max("day").alias("l"))
     if current is None:
-        return today.select("cid", "agsid", F.col("new_tag").alias("tag"),
-                            F.col("d").alias("first_day"), F.col("d").alias("last_day"))
-    j = current.join(today, ["cid", "agsid"], "full")
-    newer = F.col("d").isNotNull() & (F.col("last_day").isNull() | (F.col("d") >= F.col("last_day")))
+        return new.select("cid", "agsid", F.col("t.tag").alias("tag"), F.col("f").alias("first_day"),
+                          F.col("l").alias("last_day"))
+    j = current.join(new, ["cid", "agsid"], "full")
+    newer = F.col("l").isNotNull() & (F.col("last_day").isNull() | (F.col("l") >= F.col("last_day")))
     return j.select(
         "cid", "agsid",
-        F.when(newer, F.col("new_tag")).otherwise(F.col("tag")).alias("tag"),
-        F.least(F.coalesce("first_day", "d"), F.coalesce("d", "first_day")).alias("first_day"),
-        F.greatest(F.coalesce("last_day", "d"), F.coalesce("d", "last_day")).alias("last_day"))
+        F.when(newer, F.col("t.tag")).otherwise(F.col("tag")).alias("tag"),
+        F.least(F.coalesce("first_day", "f"), F.coalesce("f", "first_day")).alias("first_day"),
+        F.greatest(F.coalesce("last_day", "l"), F.coalesce("l", "last_day")).alias("last_day"))
 
 
 def audience_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Merge every staged audience day, in order, into the current audience table."""
+    """Merge every staged audience day not merged yet into the current audience
+    table (pending days in one step, as for the pair history)."""
     tables = Tables(spark, folder)
     rows, _ = parse_audience_lines(tables.audience_lines)
     rows = rows.where(F.col("agsid") != "")
     table = MergedTable(spark, out or fresh_dir(spark, "audiences"))
-    days = [r.day for r in tables.audience_lines.select("day").distinct().orderBy("day").collect()]
-    for day in days:
-        done = table.merged_days()
-        if day in done:
-            continue
-        table.commit(merge_audience_day(table.read(), rows.where(F.col("day") == day), day), [*done, day])
+    done = table.merged_days()
+    days = [r.day for r in tables.audience_lines.select("day").distinct().collect()]
+    pending = sorted(set(days) - set(done))
+    if pending:
+        table.commit(merge_audience_days(table.read(), rows.where(F.col("day").isin(pending))),
+                     [*done, *pending])
     return table.read()
 
 

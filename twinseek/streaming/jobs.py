@@ -27,6 +27,19 @@ from twinseek.sources.textlogs import parse_audience_lines, parse_conversions
 from twinseek.streaming.changelog import BatchLog, latest_rows, run_to_end, stream_path
 
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _use_disk_state(spark: SparkSession) -> None:
+    """Keep aggregation state in RocksDB (on local disk, checkpointed to the
+    shared folder) rather than in executor memory, unless the session chose a
+    provider already. The choice is recorded in each new checkpoint."""
+    if spark.conf.get(_STATE_PROVIDER, None) in (None, "",
+                                                  "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"):
+        spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+
+
 def _source(spark: SparkSession, path: str, max_files: int | None):
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
@@ -37,6 +50,7 @@ def _source(spark: SparkSession, path: str, max_files: int | None):
 
 def _start(df: DataFrame, log: BatchLog, checkpoint: str, trigger: dict | None, mode: str = "update",
            deliver=None, wait: bool = True):
+    _use_disk_state(df.sparkSession)
     writer = (df.writeStream.outputMode(mode)
               .foreachBatch(lambda batch, batch_id: log.write(batch_id, batch, deliver))
               .option("checkpointLocation", checkpoint))
