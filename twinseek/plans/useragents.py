@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinseek.functions.bins import bid_ip_rate, hour_bin, ip_bin, site_ip_rate, ua_bin
-from twinseek.operators.profile import profile, site_activity
+from twinseek.operators.profile import profile, profile_counts, site_activity
 from twinseek.operators.useragent import load_rules, multi_hot, ua_families, vocabulary, vocabulary_model
 from twinseek.operators.useragent import with_family
 from twinseek.session import fresh_dir
@@ -61,6 +61,11 @@ def ua_multi_hot(spark: SparkSession, folder: str, day: str | None = None, width
     return multi_hot(rows, load_rules(tables.ua_rules), labels, width)
 
 
+def _as_activity(values: DataFrame) -> DataFrame:
+    """Distinct ``(aguserid, site)`` values shaped as site activity."""
+    return values.distinct().select("aguserid", "site", F.lit(0).alias("hours_mask"), F.lit(1).alias("bids"))
+
+
 def extended_profile(spark: SparkSession, folder: str, day: str | None = None) -> DataFrame:
     """The candidate profile plus distinct IPs and user-agent families per
     person and their bins."""
@@ -70,12 +75,14 @@ def extended_profile(spark: SparkSession, folder: str, day: str | None = None) -
     pairs = id_pairs(tables.id_map_log, day)
     base = profile(pairs, site_activity(rows.select("aguserid", "site", "hour")))
     rules = load_rules(tables.ua_rules)
-    fams = with_family(rows.select("aguserid", "ua").distinct(), rules).select("aguserid", "family").distinct()
-    ips = rows.where(F.col("ip").isNotNull()).select("aguserid", "ip").distinct()
-    ip_counts = (pairs.join(ips, "aguserid").select("agsid", "ip").distinct()
-                 .groupBy("agsid").agg(F.count(F.lit(1)).alias("ipcount")))
-    ua_counts = (pairs.join(fams, "aguserid").select("agsid", "family").distinct()
-                 .groupBy("agsid").agg(F.count(F.lit(1)).alias("uacount")))
+    # Distinct IPs and families per person reuse the site counting of the
+    # profile (values as "sites"), which also covers devices shared by many.
+    fams = with_family(rows.select("aguserid", "ua").distinct(), rules).select("aguserid", F.col("family").alias("site"))
+    ips = rows.where(F.col("ip").isNotNull()).select("aguserid", F.col("ip").alias("site"))
+    ip_counts = profile_counts(pairs, _as_activity(ips), ["agsid"]).select(
+        "agsid", F.col("sitecount").alias("ipcount"))
+    ua_counts = profile_counts(pairs, _as_activity(fams), ["agsid"]).select(
+        "agsid", F.col("sitecount").alias("uacount"))
     out = (base.join(ip_counts, "agsid", "left").join(ua_counts, "agsid", "left")
            .na.fill(0, ["ipcount", "uacount"]))
     return out.select(
