@@ -134,3 +134,15 @@ def test_rerunning_a_day_replaces_only_that_day(spark, scratch):
     day = Tables(spark, folder).days()[0]
     again = bid_log_ingest(spark, folder, out=scratch, days=[day])
     assert collect(again) == full
+
+
+def test_stream_with_state_retention_matches_when_days_arrive_in_order(spark, scratch):
+    from twinseek.plans.oracles import oracle_queries
+    from compare import duck, duck_rows
+    parts = _split_by_ingest(spark, "bid_log", ["dt", "ingest_ts"], 5, f"{scratch}/parts")
+    watched = f"{scratch}/watched"
+    _stage(parts, watched)
+    result = streams.stream_hourly_bid_counts(spark, None, out=f"{scratch}/s", source=watched, max_files=1,
+                                              retain_days=1)
+    want = duck_rows(duck(data_dir("sf0.01")), oracle_queries()["stream_hourly_bid_counts"])[1]
+    assert collect(result) == want

@@ -72,12 +72,24 @@ def _quarantine(rows: DataFrame, path: str, checkpoint: str, trigger: dict | Non
 
 # -- bid activity ---------------------------------------------------------------
 
-def web_activity_updates(bids: DataFrame) -> DataFrame:
+def _retained(rows: DataFrame, retain_days: int | None) -> tuple[DataFrame, list]:
+    """Optionally bound the state by day: with ``retain_days`` set, the state of
+    a day folder is dropped once a folder that many days newer has arrived, and
+    rows for dropped days are ignored. Unset, all state is kept (exact)."""
+    if retain_days is None:
+        return rows, []
+    day_ts = F.to_timestamp(F.col("dt"), "yyyy-MM-dd")
+    return (rows.withColumn("_day_ts", day_ts).withWatermark("_day_ts", f"{int(retain_days)} days"),
+            ["_day_ts"])
+
+
+def web_activity_updates(bids: DataFrame, retain_days: int | None = None) -> DataFrame:
     """Running per (dt, device, site) counts, hour masks and latest ingest time
     of readable identified web bids (a streaming aggregation)."""
     rows = (bids.where((F.col("app") == F.lit(False)) & F.col("aguserid").isNotNull() & (F.col("aguserid") != ""))
             .withColumn("hour", hour_of_day(F.col("time"))).where(F.col("hour").isNotNull()))
-    return rows.groupBy("dt", "aguserid", "site").agg(
+    rows, extra = _retained(rows, retain_days)
+    return rows.groupBy(*extra, "dt", "aguserid", "site").agg(
         F.count(F.lit(1)).alias("bids"),
         F.bit_or(F.expr("shiftleft(1, hour)")).alias("hours_mask"),
         F.max("ingest_ts").alias("last_ingest"))
@@ -97,26 +109,28 @@ def web_activity_table(log: BatchLog) -> DataFrame | None:
 
 def stream_web_bid_activity(spark: SparkSession, folder: str, out: str | None = None,
                             source: str | None = None, max_files: int | None = None,
-                            trigger: dict | None = None) -> DataFrame:
+                            trigger: dict | None = None, retain_days: int | None = None) -> DataFrame:
     """Running per-device web activity per day: bids, distinct hours, distinct
     sites (null is one) and the latest ingest time."""
     out = (out or fresh_dir(spark, "streams", "web_activity")).rstrip("/")
     bids = _source(spark, source or f"{folder.rstrip('/')}/bid_log.parquet", max_files)
     log = BatchLog(spark, f"{out}/updates")
-    _start(web_activity_updates(bids), log, f"{out}/checkpoint", trigger)
+    _start(web_activity_updates(bids, retain_days).drop("_day_ts"), log, f"{out}/checkpoint", trigger)
     return web_activity_table(log)
 
 
 def stream_hourly_bid_counts(spark: SparkSession, folder: str, out: str | None = None,
                              source: str | None = None, max_files: int | None = None,
-                             trigger: dict | None = None) -> DataFrame:
+                             trigger: dict | None = None, retain_days: int | None = None) -> DataFrame:
     """Identified web bids and distinct non-empty devices per day, traffic
     source and hour, kept current as bids arrive."""
     out = (out or fresh_dir(spark, "streams", "hourly_bids")).rstrip("/")
     bids = _source(spark, source or f"{folder.rstrip('/')}/bid_log.parquet", max_files)
     rows = (bids.where((F.col("app") == F.lit(False)) & F.col("aguserid").isNotNull())
             .withColumn("hour", hour_of_day(F.col("time"))).where(F.col("hour").isNotNull()))
-    updates = rows.groupBy("dt", "source", "hour", "aguserid").agg(F.count(F.lit(1)).alias("bids"))
+    rows, extra = _retained(rows, retain_days)
+    updates = (rows.groupBy(*extra, "dt", "source", "hour", "aguserid").agg(F.count(F.lit(1)).alias("bids"))
+               .drop(*extra))
     log = BatchLog(spark, f"{out}/updates")
     _start(updates, log, f"{out}/checkpoint", trigger)
     current = latest_rows(log.read(), ["dt", "source", "hour", "aguserid"], ["bids"])
