@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinseek.config import AUDIENCE_SIZE_LARGE, NEGATIVE_FRACTION, SEED
-from twinseek.operators import cohorts
 from twinseek.operators.profile import profile, site_activity
 from twinseek.operators.ranking import score_cut
 from twinseek.sources.bids import scoring_rows, web_bids
