@@ -48,7 +48,7 @@ def negative_sample(pairs: DataFrame, conversions: DataFrame, cid: str,
 
 def training_sets(pairs: DataFrame, conversions: DataFrame, activity: DataFrame,
                   campaigns: Sequence[str], seed: int, fraction: float,
-                  dedupe_seeds: bool = False, by: Sequence[str] = ()) -> DataFrame:
+                  dedupe_seeds: bool = False, by: Sequence[str] = (), hot="detect") -> DataFrame:
     """Training rows of several campaigns (and optionally several days) over
     one bid join.
 
@@ -68,7 +68,7 @@ def training_sets(pairs: DataFrame, conversions: DataFrame, activity: DataFrame,
     seed_pairs = pairs.join(seed_people, "agsid", "left_semi").withColumn("cohort", F.lit(1))
     drawn = sampled_pairs(pairs, seed, fraction).withColumn("cohort", F.lit(0))
     both = seed_pairs.unionByName(drawn).select(*by, "agsid", "aguserid", "cohort")
-    counts = _counts_by(both, activity, by)
+    counts = _counts_by(both, activity, by, hot)
 
     positives = weights.select("cid", "agsid", F.lit(1).alias("cohort"),
                                (F.lit(1) if dedupe_seeds else F.col("m")).alias("w"))
@@ -83,17 +83,17 @@ def training_sets(pairs: DataFrame, conversions: DataFrame, activity: DataFrame,
     return rows.withColumn("label", F.col("cohort").cast("int")).select(*cols)
 
 
-def _counts_by(pairs: DataFrame, activity: DataFrame, by: list[str]) -> DataFrame:
-    return profile_counts(pairs, activity, [*by, "agsid", "cohort"], on=[*by, "aguserid"])
+def _counts_by(pairs: DataFrame, activity: DataFrame, by: list[str], hot="detect") -> DataFrame:
+    return profile_counts(pairs, activity, [*by, "agsid", "cohort"], on=[*by, "aguserid"], hot=hot)
 
 
 def training_set(pairs: DataFrame, conversions: DataFrame, activity: DataFrame, cid: str,
-                 seed: int, fraction: float, dedupe_seeds: bool = False) -> DataFrame:
+                 seed: int, fraction: float, dedupe_seeds: bool = False, hot="detect") -> DataFrame:
     """Training rows of one campaign day."""
     return training_sets(pairs, conversions, activity, [cid], seed, fraction,
-                         dedupe_seeds).drop("cid")
+                         dedupe_seeds, hot=hot).drop("cid")
 
 
-def candidate_set(pairs: DataFrame, activity: DataFrame) -> DataFrame:
+def candidate_set(pairs: DataFrame, activity: DataFrame, hot="detect") -> DataFrame:
     """Profiles of every person with identified, readable web bids on the day."""
-    return profile(pairs, activity, ["agsid"]).select(*CANDIDATE_COLUMNS)
+    return profile(pairs, activity, ["agsid"], hot=hot).select(*CANDIDATE_COLUMNS)

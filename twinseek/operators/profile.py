@@ -52,8 +52,34 @@ def _plain_counts(links: DataFrame, activity: DataFrame, keys: list[str], on: li
     )
 
 
+_DETECT = "detect"
+
+
+def find_hot_devices(pairs: DataFrame, on: Sequence[str] = ("aguserid",),
+                     hot_fanout: int | None = None) -> DataFrame | None:
+    """Devices (``on`` columns) mapped to ``hot_fanout`` or more rows of
+    ``pairs``, or None when there are none.
+
+    Up to ``MAX_HOT_LISTED`` devices come back as a small broadcast table;
+    beyond that the lazy aggregation itself is returned. Marking extra devices
+    as hot never changes a profile, so one detection over a day's identity map
+    can serve every profile of that day.
+    """
+    on = list(on)
+    limit = HOT_FANOUT if hot_fanout is None else hot_fanout
+    hot = (pairs.select(*on).groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") >= limit).select(*on))
+    found = hot.limit(MAX_HOT_LISTED + 1).collect()
+    if not found:
+        return None
+    if len(found) <= MAX_HOT_LISTED:
+        return F.broadcast(pairs.sparkSession.createDataFrame([tuple(r) for r in found], hot.schema))
+    return hot
+
+
 def profile_counts(pairs: DataFrame, activity: DataFrame, keys: Sequence[str],
-                   on: Sequence[str] = ("aguserid",), hot_fanout: int | None = None) -> DataFrame:
+                   on: Sequence[str] = ("aguserid",), hot_fanout: int | None = None,
+                   hot: DataFrame | None | str = _DETECT) -> DataFrame:
     """Raw ``hourcount, sitecount, bidcount`` per key over the joined activity.
 
     ``pairs`` maps keys to devices (it must have ``aguserid``); every device's
@@ -66,20 +92,17 @@ def profile_counts(pairs: DataFrame, activity: DataFrame, keys: Sequence[str],
     Such devices are summarised once instead: their hour mask, bids and sites
     are merged per distinct set of hot devices a key holds, and the sites a key
     also reached through its own devices are subtracted, so the counts stay
-    exact while the work stays linear in the input.
+    exact while the work stays linear in the input. ``hot`` passes devices
+    found once by ``find_hot_devices`` (None: there are none); by default
+    they are detected on ``pairs``.
     """
     keys, on = list(keys), list(on)
     by = [c for c in on if c != "aguserid"]
-    limit = HOT_FANOUT if hot_fanout is None else hot_fanout
     links = pairs.select(*dict.fromkeys([*keys, *on]))
-    hot = (links.groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") >= limit).select(*on))
-    found = hot.limit(MAX_HOT_LISTED + 1).collect()
-    if not found:
+    if isinstance(hot, str):
+        hot = find_hot_devices(links, on, hot_fanout)
+    if hot is None:
         return _plain_counts(links, activity, keys, on)
-    if len(found) <= MAX_HOT_LISTED:
-        # A proven-small list: broadcast it instead of re-deriving it.
-        hot = F.broadcast(links.sparkSession.createDataFrame([tuple(r) for r in found], hot.schema))
 
     own = (links.join(hot, on, "left_anti").join(activity, on)
            .groupBy(*keys, "site").agg(F.bit_or("hours_mask").alias("hours_mask"), F.sum("bids").alias("bids")))
@@ -139,6 +162,6 @@ def with_bins(counts: DataFrame, bid_weight: Column | None = None) -> DataFrame:
 
 
 def profile(pairs: DataFrame, activity: DataFrame, keys: Sequence[str] = ("agsid",),
-            on: Sequence[str] = ("aguserid",)) -> DataFrame:
+            on: Sequence[str] = ("aguserid",), hot: DataFrame | None | str = _DETECT) -> DataFrame:
     """Full profile (counts and bins) per key."""
-    return with_bins(profile_counts(pairs, activity, keys, on))
+    return with_bins(profile_counts(pairs, activity, keys, on, hot=hot))

@@ -9,7 +9,7 @@ from twinseek.config import AUDIENCE_SIZE, CHANNEL, NEGATIVE_FRACTION, SEED, WAV
 from twinseek.config import logical_clock, send_stamp
 from twinseek.operators import cohorts
 from twinseek.operators.model import CHECKS, TrainingSetError, fit
-from twinseek.operators.profile import profile, site_activity
+from twinseek.operators.profile import find_hot_devices, profile, site_activity
 from twinseek.operators.publish import messages
 from twinseek.plans.campaign import CampaignRun, DayInputs, score_and_rank
 from twinseek.plans.daytable import DayTable
@@ -56,8 +56,9 @@ def _all_training(tables: Tables, days: list[str] | None, campaigns: list[str] |
         F.col("dt").alias("day"), "aguserid", "site", "hour")
     if days is not None:
         pairs = pairs.where(F.col("day").isin(days))
+    hot = find_hot_devices(pairs, ["day", "aguserid"])
     training = cohorts.training_sets(pairs, conv, site_activity(rows, ["day"]), campaigns, seed,
-                                     fraction, by=["day"])
+                                     fraction, by=["day"], hot=hot)
     return training, campaigns
 
 

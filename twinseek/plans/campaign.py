@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from twinseek.config import RunConfig
 from twinseek.operators import cohorts
 from twinseek.operators.model import ConverterModel, fit
-from twinseek.operators.profile import site_activity
+from twinseek.operators.profile import find_hot_devices, site_activity
 from twinseek.operators.publish import audience_text, messages, tag_audience
 from twinseek.operators.ranking import top_k
 from twinseek.plans.stages import StageStore
@@ -29,13 +30,19 @@ from twinseek.sources.textlogs import id_pairs, parse_audience_lines, parse_conv
 STAGES = ("training", "model", "audience", "published")
 
 
-@dataclass
+@dataclass(eq=False)
 class DayInputs:
     """Lazy inputs of one day: identity pairs, conversions and bid activity."""
 
     tables: Tables
     day: str
 
+    @cached_property
+    def hot_devices(self):
+        """Devices of the day's identity map shared by very many persons
+        (found once, reused by every profile of the day)."""
+        return find_hot_devices(self.pairs)
+
     @property
     def pairs(self) -> DataFrame:
         return id_pairs(self.tables.id_map_log, self.day)
@@ -62,10 +69,10 @@ class DayInputs:
 
     def training_set(self, cfg: RunConfig) -> DataFrame:
         return cohorts.training_set(self.pairs, self.conversions, self.training_activity, cfg.cid,
-                                    cfg.seed, cfg.fraction, cfg.dedupe_seeds)
+                                    cfg.seed, cfg.fraction, cfg.dedupe_seeds, hot=self.hot_devices)
 
     def candidate_set(self) -> DataFrame:
-        return cohorts.candidate_set(self.pairs, self.scoring_activity)
+        return cohorts.candidate_set(self.pairs, self.scoring_activity, hot=self.hot_devices)
 
 
 def score_and_rank(model: ConverterModel, candidates: DataFrame, cfg: RunConfig,

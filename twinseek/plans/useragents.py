@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinseek.functions.bins import bid_ip_rate, hour_bin, ip_bin, site_ip_rate, ua_bin
-from twinseek.operators.profile import profile, profile_counts, site_activity
+from twinseek.operators.profile import find_hot_devices, profile, profile_counts, site_activity
 from twinseek.operators.useragent import load_rules, multi_hot, ua_families, vocabulary, vocabulary_model
 from twinseek.operators.useragent import with_family
 from twinseek.session import fresh_dir
@@ -73,15 +73,16 @@ def extended_profile(spark: SparkSession, folder: str, day: str | None = None) -
     day = day or tables.default_day()
     rows = scoring_rows(tables.bid_log, day).where(F.col("hour").isNotNull())
     pairs = id_pairs(tables.id_map_log, day)
-    base = profile(pairs, site_activity(rows.select("aguserid", "site", "hour")))
+    hot = find_hot_devices(pairs)
+    base = profile(pairs, site_activity(rows.select("aguserid", "site", "hour")), hot=hot)
     rules = load_rules(tables.ua_rules)
     # Distinct IPs and families per person reuse the site counting of the
     # profile (values as "sites"), which also covers devices shared by many.
     fams = with_family(rows.select("aguserid", "ua").distinct(), rules).select("aguserid", F.col("family").alias("site"))
     ips = rows.where(F.col("ip").isNotNull()).select("aguserid", F.col("ip").alias("site"))
-    ip_counts = profile_counts(pairs, _as_activity(ips), ["agsid"]).select(
+    ip_counts = profile_counts(pairs, _as_activity(ips), ["agsid"], hot=hot).select(
         "agsid", F.col("sitecount").alias("ipcount"))
-    ua_counts = profile_counts(pairs, _as_activity(fams), ["agsid"]).select(
+    ua_counts = profile_counts(pairs, _as_activity(fams), ["agsid"], hot=hot).select(
         "agsid", F.col("sitecount").alias("uacount"))
     out = (base.join(ip_counts, "agsid", "left").join(ua_counts, "agsid", "left")
            .na.fill(0, ["ipcount", "uacount"]))
