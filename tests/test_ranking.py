@@ -51,3 +51,16 @@ def test_top_n_per_group_with_a_hot_group(spark):
         want[g] = [(m[1], i + 1) for i, m in enumerate(members)]
     for g in want:
         assert sorted((r.id, r.rank) for r in got if r.g == g) == sorted(want[g])
+
+
+def test_top_k_per_group_with_a_hot_group(spark):
+    from twinseek.operators.ranking import top_k_per_group
+    rnd = random.Random(3)
+    data = ([("big", f"S{i:05d}", rnd.randrange(6) / 7.0) for i in range(2500)]
+            + [("small", f"S{i:05d}", rnd.randrange(3) / 7.0) for i in range(40)])
+    df = spark.createDataFrame(data, "cid string, agsid string, p0 double").repartition(6)
+    got = top_k_per_group(df, "cid", 300).collect()
+    for cid in ("big", "small"):
+        members = sorted([r for r in data if r[0] == cid], key=lambda r: (round(r[2], 9), r[1]))[:300]
+        want = [(m[1], i + 1) for i, m in enumerate(members)]
+        assert sorted((r.agsid, r.rank) for r in got if r.cid == cid) == want

@@ -116,6 +116,32 @@ def top_k(scores: DataFrame, k: int, score_col: str = "p0", key: str = "agsid",
     return ranked.where(F.col("rank") <= k)
 
 
+def top_k_per_group(scores: DataFrame, group: str, k: int, score_col: str = "p0", key: str = "agsid",
+                    work: str | None = None) -> DataFrame:
+    """The ``k`` lowest rounded scores of every group, ties by ``key``, with ``rank``.
+
+    Each group's cut comes from its own score histogram (a running sum over at
+    most a few thousand rows per group); rows at or below their group's cut
+    are sorted once by (group, score, key) in parallel, and a row's rank is
+    its global position minus the first position of its group.
+    """
+    score = rounded(F.col(score_col))
+    hist = scores.groupBy(group, score.alias("_s")).agg(F.count(F.lit(1)).alias("_n"))
+    running = F.sum("_n").over(Window.partitionBy(group).orderBy("_s")
+                               .rowsBetween(Window.unboundedPreceding, 0))
+    cum = hist.withColumn("_cum", running)
+    cuts = (cum.groupBy(group).agg(F.min(F.when(F.col("_cum") >= k, F.col("_s"))).alias("_cut"),
+                                   F.max("_s").alias("_max"))
+            .select(group, F.coalesce("_cut", "_max").alias("_cut")))
+    # One row per group: the groups are the campaigns the caller holds models for.
+    kept = scores.join(F.broadcast(cuts), group).where(score <= F.col("_cut")).drop("_cut")
+    ranked = global_rank(kept, [F.col(group).asc(), score.asc(), F.col(key).asc()], "_global", work)
+    firsts = ranked.groupBy(group).agg(F.min("_global").alias("_first"))
+    return (ranked.join(F.broadcast(firsts), group)
+            .withColumn("rank", (F.col("_global") - F.col("_first") + 1).cast("int"))
+            .where(F.col("rank") <= k).drop("_global", "_first"))
+
+
 def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int,
                     rank_col: str = "rank", salt_buckets: int = 64, salt_key: str | None = None) -> DataFrame:
     """The first ``n`` rows of each group in ``order``, with a 1-based rank.

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from twinseek.config import AUDIENCE_SIZE, CHANNEL, NEGATIVE_FRACTION, SEED, WAVES, RunConfig
 from twinseek.config import logical_clock, send_stamp
 from twinseek.operators import cohorts
-from twinseek.operators.model import CHECKS, TrainingSetError, fit
+from twinseek.operators.model import CHECKS, TrainingSetError, fit, score_many
+from twinseek.operators.ranking import top_k_per_group
 from twinseek.operators.profile import find_hot_devices, profile, site_activity
 from twinseek.operators.publish import messages
-from twinseek.plans.campaign import CampaignRun, DayInputs, score_and_rank
+from twinseek.plans.campaign import CampaignRun, DayInputs
 from twinseek.plans.daytable import DayTable
 from twinseek.session import fresh_dir, list_names, write_marker
 from twinseek.sources.bids import scoring_rows, with_hour
@@ -102,9 +103,11 @@ def all_campaign_audiences(spark: SparkSession, folder: str, day: str | None = N
     """Train, score and tag every campaign's audience of one day.
 
     The training sets come from one shared join and the candidate set is built
-    once and stored; each campaign then fits its own model and ranks the
-    shared candidates. Campaigns whose training set fails a check are skipped
-    and reported.
+    once and stored. Each campaign fits its own model on its small training
+    set; all models then score the shared candidates in one pass and every
+    campaign's top K is cut from one parallel sort. Campaigns whose training
+    set fails a check are skipped and reported. Audience files are written
+    one folder per campaign.
     """
     tables = Tables(spark, folder)
     day = day or tables.default_day()
@@ -117,25 +120,30 @@ def all_campaign_audiences(spark: SparkSession, folder: str, day: str | None = N
     candidates = spark.read.parquet(f"{root}/candidates")
     checks = {(r.cid): r for r in stored.groupBy("cid").agg(
         *[F.count_distinct(c).alias(c) for c in CHECKS]).collect()}
-    written = []
+    models = {}
     for cid in campaigns:
         row = checks.get(cid)
         failed = [c for c in CHECKS if row is None or row[c] < 2]
         if failed:
             report(f"campaign {cid} skipped on {day}: checks {failed} failed")
             continue
-        cfg = RunConfig(day=day, cid=cid, k=k, seed=seed, fraction=fraction, run_time=run_time)
+        # Fits run on the small training sets; scoring below is one pass for all.
         model = fit(stored.where(F.col("cid") == cid).drop("cid"), check=False)
         model.save(f"{root}/models/{cid}/encoder", f"{root}/models/{cid}/classifier")
-        ranked = score_and_rank(model, candidates, cfg, work=f"{root}/work/{cid}")
-        ranked.write.parquet(f"{root}/ranked/cid={cid}")
-        (spark.read.parquet(f"{root}/ranked/cid={cid}")
-         .select(F.concat("agsid", F.lit(","), "tag")).write.text(f"{root}/files/{cid}/{day}"))
-        written.append(cid)
-    if not written:
-        return spark.createDataFrame([], "cid string, agsid string, rank int, tag string")
-    schema = "agsid string, rank int, tag string, cid string"
-    return spark.read.schema(schema).parquet(f"{root}/ranked").select("cid", "agsid", "rank", "tag")
+        models[cid] = model
+    schema = "cid string, agsid string, rank int, tag string"
+    if not models:
+        return spark.createDataFrame([], schema)
+    score_many(models, candidates).write.parquet(f"{root}/scores")
+    scores = spark.read.parquet(f"{root}/scores")
+    stamp = RunConfig(day=day, cid="", run_time=run_time).tag_stamp
+    tag = F.concat(F.lit("{X:MO!Y:LK!Z:01!C:"), F.col("cid"), F.lit(f"!V:1!T:{stamp}}}"))
+    ranked = top_k_per_group(scores, "cid", k, work=f"{root}/sorted").select("cid", "agsid", "rank", tag.alias("tag"))
+    ranked.write.partitionBy("cid").parquet(f"{root}/ranked")
+    result = spark.read.schema(schema).parquet(f"{root}/ranked").select("cid", "agsid", "rank", "tag")
+    (result.select("cid", F.concat("agsid", F.lit(","), "tag").alias("value"))
+     .write.partitionBy("cid").text(f"{root}/files/day={day}"))
+    return result
 
 
 def campaign_backfill_days(spark: SparkSession, folder: str, cid: str | None = None,
