@@ -63,4 +63,4 @@ def test_top_k_per_group_with_a_hot_group(spark):
     for cid in ("big", "small"):
         members = sorted([r for r in data if r[0] == cid], key=lambda r: (round(r[2], 9), r[1]))[:300]
         want = [(m[1], i + 1) for i, m in enumerate(members)]
-        assert sorted((r.agsid, r.rank) for r in got if r.cid == cid) == want
+        assert sorted((r.agsid, r.rank) for r in got if r.cid == cid) == sorted(want)
