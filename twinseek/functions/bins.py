@@ -2,8 +2,8 @@
 
 Count bins return doubles and ratio bins ints, as the model's training set
 stores them. The bins are not monotone: the heaviest users fall back to 0.
-Ratios use the raw counts, never their bins. Where the original scoring rules
-had no answer (a ratio that is not positive, or a count of 0), the bin is null.
+Ratios use the raw counts, never their bins. Where a bin is undefined (a ratio
+that is not positive, a count of 0, or a user-agent count of 8), it is null.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """Held-out evaluation of a campaign's converter model.
 
-The original job fits on every row and never measures the model. Here a
-repeatable share of the campaign's seeds (hash of ``<seed>:holdout:<agsid>``)
+Fitting on every row leaves the model unmeasured. Here a repeatable share
+of the campaign's seeds (hash of ``<seed>:holdout:<agsid>``)
 is withheld from training; the model trained on the rest scores the day's
 candidates, and the report says how many withheld converters the audience
 would have recovered. Candidates that were training seeds are left out of the
