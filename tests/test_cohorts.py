@@ -22,6 +22,7 @@ def bid(aguserid, app, site, hhmm, browser="b"):
 
 
 def inputs(spark):
+    # Made-up identity pairs, conversions and bids for the test.
     pairs = spark.createDataFrame(
         [("a1", "u1"), ("a2", "u2"), ("a2", "u3"), ("a3", "u4"), ("a4", ""), ("a5", "u9")],
         "agsid string, aguserid string")
@@ -73,6 +74,7 @@ def test_shared_device_credits_every_person(spark):
 
 
 def test_unreadable_times_are_set_aside(spark):
+    # Made-up bid rows for the test with deliberately malformed times.
     pairs = spark.createDataFrame([("p1", "d")], "agsid string, aguserid string")
     data = [bid("d", False, "s1", "01:00")]
     for t in [None, f"{DAY}T01:00:00", f"{DAY}  01:00:00", f"{DAY} 25:00:00"]:

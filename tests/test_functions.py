@@ -74,6 +74,7 @@ def test_site_ip_rate(spark, a, b, expected):
     assert one(spark, bins.site_ip_rate(F.col("a"), F.col("b")), a=a, b=b) == expected
 
 
+# Made-up bid times for the test, including deliberately malformed ones.
 @pytest.mark.parametrize("time,expected", [
     ("2024-01-01 07:05:00", 7), ("x 7", 7), ("2025-06-02 7:5:3", 7), ("2025-06-02 00:00:00", 0),
     ("2025-06-02 23:59:59", 23), (None, None), ("2024-01-01T07:05:00", None), ("2024-01-01  07:05:00", None),
@@ -91,6 +92,7 @@ def test_late_flag(spark):
     assert [r.l for r in df.select(is_late(F.col("t"), F.col("dt"), h).alias("l")).collect()] == [True, False, False]
 
 
+# Made-up log lines for the test, with trailing separators and a stray carriage return.
 @pytest.mark.parametrize("line,expected", [
     ("a\tb", ["a", "b"]), ("a\tb\t\t", ["a", "b"]), ("a\t\tb", ["a", "", "b"]), ("a\t\r", ["a", "\r"]),
     ("", [""]), ("\ta", ["", "a"])])
@@ -100,6 +102,7 @@ def test_split_drops_trailing_empty_fields(spark, line, expected):
 
 
 def test_trim_control(spark):
+    # Made-up text padded with control characters for the test.
     df = spark.createDataFrame([(" \t a b \r\n",), ("\x01x\x1f",), ("é ",)], "s string")
     assert [r.s for r in df.select(trim_control(F.col("s")).alias("s")).collect()] == ["a b", "x", "é"]
 
