@@ -146,3 +146,12 @@ def test_stream_with_state_retention_matches_when_days_arrive_in_order(spark, sc
                                               retain_days=1)
     want = duck_rows(duck(data_dir("sf0.01")), oracle_queries()["stream_hourly_bid_counts"])[1]
     assert collect(result) == want
+
+
+def test_folder_sink_does_not_deliver_a_label_twice(spark, scratch):
+    from twinseek.sources.sinks import FolderSink
+    msgs = spark.createDataFrame([("m1",), ("m2",)], "message string")
+    sink = FolderSink(scratch)
+    sink.send(msgs, "batch-1")
+    sink.send(msgs, "batch-1")
+    assert spark.read.text(f"{scratch}/*").count() == 2

@@ -10,6 +10,7 @@ without a broker and for checks of the exact bytes.
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -41,12 +42,25 @@ class KafkaSink(MessageSink):
 
 @dataclass
 class FolderSink(MessageSink):
-    """Text files ``<root>/<label>/part-*``; each delivery gets its own folder."""
+    """Text files ``<root>/<label>/part-*``; each delivery gets its own folder.
+
+    Delivery is idempotent per label: a label whose folder is complete (has
+    ``_SUCCESS``) is not written again, so a replayed stream batch or a retried
+    wave is not sent twice. An incomplete folder left by a failed write is
+    kept and the delivery goes to a fresh sibling folder.
+    """
 
     root: str
 
     def send(self, msgs: DataFrame, label: str) -> None:
-        msgs.select("message").write.mode("errorifexists").text(f"{self.root.rstrip('/')}/{label}")
+        from twinseek.session import path_exists
+        spark = msgs.sparkSession
+        target = f"{self.root.rstrip('/')}/{label}"
+        if path_exists(spark, f"{target}/_SUCCESS"):
+            return
+        if path_exists(spark, target):
+            target = f"{target}-{uuid.uuid4().hex[:8]}"
+        msgs.select("message").write.mode("errorifexists").text(target)
 
 
 def deliver_waves(msgs: DataFrame, sink: MessageSink, waves: int, label: str = "wave",
