@@ -45,3 +45,15 @@ def test_training_set_checks(spark):
     with pytest.raises(TrainingSetError) as err:
         validate(constant, ("f",))
     assert "f" in str(err.value)
+
+
+def test_training_set_check_job_raises_naming_checks(spark):
+    import os
+    from twinseek.plans.jobs import training_set_check
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    # The first day draws no background pair at the default fraction.
+    with pytest.raises(TrainingSetError) as err:
+        training_set_check(spark, folder, day="2025-06-02")
+    assert "label" in str(err.value)
+    rows = training_set_check(spark, folder, day="2025-06-02", raise_on_failure=False).collect()
+    assert {r.check: r.ok for r in rows}["label"] is False

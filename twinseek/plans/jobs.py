@@ -27,7 +27,7 @@ from twinseek.config import (
     send_stamp,
 )
 from twinseek.operators import cohorts
-from twinseek.operators.model import ConverterModel, check_values, feature_distribution as _dist
+from twinseek.operators.model import ConverterModel, TrainingSetError, check_values, feature_distribution as _dist
 from twinseek.operators.model import fit, model_table
 from twinseek.operators.publish import messages, wave_counts as _wave_counts
 from twinseek.operators.ranking import score_histogram
@@ -140,15 +140,18 @@ def build_training_set_deduped(spark: SparkSession, folder: str, day: str | None
 
 def training_set_check(spark: SparkSession, folder: str, day: str | None = None, cid: str | None = None,
                        fraction: float = NEGATIVE_FRACTION, seed: int = SEED,
-                       raise_on_failure: bool = False) -> DataFrame:
-    """Distinct values of the label and each feature, and whether each check passes."""
+                       raise_on_failure: bool = True) -> DataFrame:
+    """Distinct values of the label and each feature, and whether each check
+    passes; raises ``TrainingSetError`` naming the failed checks unless
+    ``raise_on_failure`` is False."""
     tables = Tables(spark, folder)
     cfg = _config(tables, day, cid, fraction=fraction, seed=seed)
-    result = check_values(DayInputs(tables, cfg.day).training_set(cfg))
-    if raise_on_failure:
-        from twinseek.operators.model import validate
-        validate(DayInputs(tables, cfg.day).training_set(cfg))
-    return result
+    rows = check_values(DayInputs(tables, cfg.day).training_set(cfg)).collect()
+    failed = [r.check for r in rows if not r.ok]
+    if failed and raise_on_failure:
+        raise TrainingSetError(failed, {r.check: int(r.values) for r in rows})
+    return spark.createDataFrame([(r.check, int(r.values), bool(r.ok)) for r in rows],
+                                 "check string, values bigint, ok boolean")
 
 
 def feature_distribution(spark: SparkSession, folder: str, day: str | None = None,
