@@ -155,3 +155,19 @@ def test_folder_sink_does_not_deliver_a_label_twice(spark, scratch):
     sink.send(msgs, "batch-1")
     sink.send(msgs, "batch-1")
     assert spark.read.text(f"{scratch}/*").count() == 2
+
+
+def test_compacted_update_log_keeps_the_answer(spark, scratch, monkeypatch):
+    from twinseek.plans.oracles import oracle_queries
+    from compare import duck, duck_rows
+    monkeypatch.setattr(streams, "COMPACT_AFTER", 2)
+    parts = _split_by_ingest(spark, "bid_log", ["ingest_ts"], 6, f"{scratch}/parts")
+    watched = f"{scratch}/watched"
+    _stage(parts[:3], watched)
+    out = f"{scratch}/stream"
+    streams.stream_web_bid_activity(spark, None, out=out, source=watched, max_files=1)
+    _stage(parts[3:], watched)
+    result = streams.stream_web_bid_activity(spark, None, out=out, source=watched, max_files=1)
+    assert os.path.isdir(f"{out}/updates/snapshots")
+    want = duck_rows(duck(data_dir("sf0.01")), oracle_queries()["stream_web_bid_activity"])[1]
+    assert collect(result) == want

@@ -52,9 +52,20 @@ class BatchLog:
         write_marker(self.spark, self._marker(batch_id), path)
         return True
 
+    def _snapshot(self) -> tuple[int, str | None]:
+        names = [n for n in list_names(self.spark, f"{self.root}/snapshot_commits") if not n.endswith(".tmp")]
+        if not names:
+            return -1, None
+        last = max(names)
+        return int(last), read_marker(self.spark, f"{self.root}/snapshot_commits/{last}")
+
     def paths(self) -> list[str]:
+        """Data folders of the current table: the latest snapshot, if any, and
+        every committed batch after it."""
+        upto, snapshot = self._snapshot()
         names = [n for n in list_names(self.spark, f"{self.root}/commits") if not n.endswith(".tmp")]
-        return [read_marker(self.spark, f"{self.root}/commits/{n}") for n in names]
+        later = [read_marker(self.spark, f"{self.root}/commits/{n}") for n in names if int(n) > upto]
+        return ([snapshot] if snapshot else []) + later
 
     def read(self, schema: str | None = None) -> DataFrame | None:
         paths = self.paths()
@@ -65,6 +76,33 @@ class BatchLog:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
+    def pending(self) -> int:
+        """Committed batches not yet folded into a snapshot."""
+        upto, _ = self._snapshot()
+        names = [n for n in list_names(self.spark, f"{self.root}/commits") if not n.endswith(".tmp")]
+        return sum(1 for n in names if int(n) > upto)
+
+    def compact(self, keys: Sequence[str], values: Sequence[str]) -> bool:
+        """Fold an update log into a snapshot of the newest row per key.
+
+        The snapshot keeps each row's batch number, so reading the snapshot
+        plus later batches still yields the newest version of every key.
+        Older batch folders are left in place and simply no longer read.
+        """
+        names = [n for n in list_names(self.spark, f"{self.root}/commits") if not n.endswith(".tmp")]
+        upto, _ = self._snapshot()
+        if not names or int(max(names)) <= upto:
+            return False
+        current = self.read()
+        newest = F.max_by(F.struct(*values, "_batch"), F.col("_batch"))
+        folded = current.groupBy(*keys).agg(newest.alias("_v")).select(
+            *keys, *[F.col(f"_v.{v}").alias(v) for v in values], F.col("_v._batch").alias("_batch"))
+        last = max(names)
+        path = f"{self.root}/snapshots/{last}/{uuid.uuid4().hex}"
+        folded.write.parquet(path)
+        write_marker(self.spark, f"{self.root}/snapshot_commits/{last}", path)
+        return True
+
 
 def latest_rows(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The newest version of each key in an update log (largest ``_batch``)."""

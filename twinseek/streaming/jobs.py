@@ -48,6 +48,15 @@ def _source(spark: SparkSession, path: str, max_files: int | None):
     return reader.parquet(stream_path(spark, path))
 
 
+# Fold a stream's update log into a snapshot once this many batches have piled up.
+COMPACT_AFTER = 50
+
+
+def _compact(log: BatchLog, keys: list[str], values: list[str]) -> None:
+    if log.pending() >= COMPACT_AFTER:
+        log.compact(keys, values)
+
+
 def _start(df: DataFrame, log: BatchLog, checkpoint: str, trigger: dict | None, mode: str = "update",
            deliver=None, wait: bool = True):
     _use_disk_state(df.sparkSession)
@@ -116,6 +125,7 @@ def stream_web_bid_activity(spark: SparkSession, folder: str, out: str | None =
     bids = _source(spark, source or f"{folder.rstrip('/')}/bid_log.parquet", max_files)
     log = BatchLog(spark, f"{out}/updates")
     _start(web_activity_updates(bids, retain_days).drop("_day_ts"), log, f"{out}/checkpoint", trigger)
+    _compact(log, ["dt", "aguserid", "site"], ["bids", "hours_mask", "last_ingest"])
     return web_activity_table(log)
 
 
@@ -133,6 +143,7 @@ def stream_hourly_bid_counts(spark: SparkSession, folder: str, out: str | None =
                .drop(*extra))
     log = BatchLog(spark, f"{out}/updates")
     _start(updates, log, f"{out}/checkpoint", trigger)
+    _compact(log, ["dt", "source", "hour", "aguserid"], ["bids"])
     current = latest_rows(log.read(), ["dt", "source", "hour", "aguserid"], ["bids"])
     return current.groupBy("dt", "source", "hour").agg(
         F.sum("bids").cast("bigint").alias("bids"),
@@ -158,7 +169,9 @@ def stream_conversion_ingest(spark: SparkSession, folder: str, out: str | None =
     _quarantine(bad, f"{out}/quarantine", f"{out}/quarantine_checkpoint", trigger)
     log = BatchLog(spark, f"{out}/updates")
     _start(updates, log, f"{out}/checkpoint", trigger)
-    return latest_rows(log.read(), ["cid_dir", "evid"], ["hour", "cid", "agsid", "channel", "device", "copies"])
+    values = ["hour", "cid", "agsid", "channel", "device", "copies"]
+    _compact(log, ["cid_dir", "evid"], values)
+    return latest_rows(log.read(), ["cid_dir", "evid"], values)
 
 
 def _with_line(lines: DataFrame) -> DataFrame:
@@ -184,6 +197,7 @@ def stream_id_pair_history(spark: SparkSession, folder: str, out: str | None = N
     _quarantine(bad, f"{out}/quarantine", f"{out}/quarantine_checkpoint", trigger)
     log = BatchLog(spark, f"{out}/updates")
     _start(updates, log, f"{out}/checkpoint", trigger)
+    _compact(log, ["agsid", "aguserid", "day"], ["lines"])
     seen = latest_rows(log.read(), ["agsid", "aguserid", "day"], ["lines"])
     return seen.groupBy("agsid", "aguserid").agg(
         F.min("day").alias("first_day"), F.max("day").alias("last_day"),
