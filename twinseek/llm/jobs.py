@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinseek.llm import bpe, cleaning, licenses, secrets
+from twinseek.llm import bpe, cleaning, licenses, personal, secrets
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +61,15 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
         F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"), listed(base).alias("base_labels"),
         listed(F.concat(base, F.transform(found, lambda d: d["label"]))).alias("labels"),
         licenses.confidence(places, found).alias("score"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts of the certain kinds and all spans."""
+    spans = F.col("personal")
+
+    def written(chosen):
+        return F.array_join(F.transform(chosen, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    return personal.scan_personal(_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", *[_count_kind(spans, kind) for kind in personal.CERTAIN],
+        F.sha2(written(F.filter(spans, lambda s: s["kind"] != "contact")), 256).alias("base_sha256"), written(spans).alias("spans"))
