@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinseek.llm import bpe, cleaning, licenses, personal, secrets
+from twinseek.llm import bpe, cleaning, contamination, licenses, personal, secrets, webarchive
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +73,19 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return personal.scan_personal(_table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id", *[_count_kind(spans, kind) for kind in personal.CERTAIN],
         F.sha2(written(F.filter(spans, lambda s: s["kind"] != "contact")), 256).alias("base_sha256"), written(spans).alias("spans"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page after a round trip through web archives, with payload length and digest."""
+    pages = _table(spark, folder, "pages")
+    archives = webarchive.write_archives(pages, webarchive.archive_folder(spark))
+    key = pages.schema["page_id"].dataType
+    return webarchive.read_archives(archives, with_payload=False).select(
+        F.col("page_id").cast(key), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(key), "problem")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per document and benchmark item that it holds."""
+    found = contamination.find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), keep=["doc_id"])
+    return found.select("doc_id", F.explode("contamination").alias("hit")).select(
+        "doc_id", F.col("hit.item").alias("item_id"), "hit.score", "hit.question_overlap", "hit.answer_overlap", "hit.first_word")
