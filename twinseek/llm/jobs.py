@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinseek.llm import bpe, cleaning, contamination, licenses, personal, secrets, webarchive
+from twinseek.llm import bpe, cleaning, contamination, licenses, neardup, personal, secrets, webarchive
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -89,3 +89,8 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     found = contamination.find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), keep=["doc_id"])
     return found.select("doc_id", F.explode("contamination").alias("hit")).select(
         "doc_id", F.col("hit.item").alias("item_id"), "hit.score", "hit.question_overlap", "hit.answer_overlap", "hit.first_word")
+
+
+def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return neardup.near_duplicates(_table(spark, folder, "documents"))
