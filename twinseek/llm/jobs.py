@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinseek.llm import bpe, cleaning, contamination, licenses, neardup, personal, secrets, webarchive
+from twinseek.llm import bpe, cleaning, contamination, licenses, neardup, personal, secrets, treeweight, webarchive
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -94,3 +94,9 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return neardup.near_duplicates(_table(spark, folder, "documents"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document; a tenth, chosen by key, is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return treeweight.score_texts(_table(spark, folder, "documents"), held_out)
