@@ -16,15 +16,18 @@ from twinseek.llm.bytescan import mix
 BLOCK_BYTES = 32 << 20
 
 
-def in_blocks(docs: DataFrame, key: str, text: str, block_bytes: int = BLOCK_BYTES, **more: Column) -> DataFrame:
-    """``(block, id, text)``, and the columns ``more``: rows spread by key over blocks of about ``block_bytes``.
+def count_blocks(docs: DataFrame, text: str, block_bytes: int = BLOCK_BYTES) -> int:
+    """Blocks of about ``block_bytes`` that hold all texts, at least one per core."""
+    total = docs.agg(F.sum(F.octet_length(F.col(f"`{text}`").cast("string")))).first()[0] or 0
+    return max(-(-total // block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
 
-    Rows with a null key are spread by text; a null text is empty. There is at least
-    one block per core.
+
+def in_blocks(docs: DataFrame, key: str, text: str, count: int, **more: Column) -> DataFrame:
+    """``(block, id, text)``, and the columns ``more``: rows spread by key over ``count`` blocks.
+
+    Rows with a null key are spread by text; a null text is empty.
     """
     body = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
-    total = docs.agg(F.sum(F.octet_length(body))).first()[0] or 0
-    count = max(-(-total // block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     by = F.when(F.col(f"`{key}`").isNull(), F.xxhash64(body)).otherwise(F.xxhash64(F.col(f"`{key}`")))
     return docs.select(F.pmod(by, F.lit(count)).cast("int").alias("block"), F.col(f"`{key}`").alias("id"), body.alias("text"),
                        *[column.alias(name) for name, column in more.items()])

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinseek.llm import bpe, cleaning, contamination, licenses, neardup, personal, secrets, treeweight, webarchive
+from twinseek.llm import bpe, cleaning, contamination, licenses, neardup, personal, secrets, substrings, treeweight, webarchive
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -100,3 +100,9 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document; a tenth, chosen by key, is held out of training."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     return treeweight.score_texts(_table(spark, folder, "documents"), held_out)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document earlier ones already have, and a digest of the rest."""
+    return substrings.remove_repeats(_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
 from twinseek.llm import bytescan
-from twinseek.llm.blocks import Lookup, distinct_counts, in_blocks
+from twinseek.llm.blocks import Lookup, count_blocks, distinct_counts, in_blocks
 from twinseek.llm.components import save
 
 DEPTH = 4
@@ -190,7 +190,7 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     text counting as a word. A null text is empty; a null condition counts as held
     out. Without training texts every bit is a coin toss. Repeated rows each count.
     """
-    blocks = in_blocks(docs, key, text, held_out=F.coalesce(held_out, F.lit(True)))
+    blocks = in_blocks(docs, key, text, count_blocks(docs, text), held_out=F.coalesce(held_out, F.lit(True)))
     asked = save(blocks.groupBy("block").applyInArrow(_list_keys, "block int, key bigint, n bigint"))
     totals = save(asked.groupBy("key").agg(F.sum("n").alias("n")))
     words = totals.where("key < 0")
