@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
@@ -23,6 +24,7 @@ from twinseek.llm import bytescan
 from twinseek.llm.blocks import count_blocks, in_blocks
 
 WINDOW, GRAM = 50, 20
+BLOCK_BYTES = 16 << 20
 BEFORE = WINDOW - GRAM
 WIDTH = WINDOW + BEFORE  # the suffix, then the bytes before it in reverse
 _PLACE_BITS = 30
@@ -103,10 +105,10 @@ def _shared_prints(table: pa.Table) -> pa.Table:
                      "prints": _binary([p[again[a:b]] for p, a, b in zip(prints, cuts[:-1], cuts[1:])])})
 
 
-_RUNS = ("bucket int, block int, shared binary, rest binary, ids binary, low binary, high binary, tags binary, starts binary, "
-         "done_tags binary, done_starts binary, done_ends binary")
-_RUN_KINDS = {"shared": np.uint8, "rest": np.uint8, "ids": np.int64, "low": np.uint8, "high": np.uint8, "tags": np.int64,
-              "starts": np.int64, "done_tags": np.int64, "done_starts": np.int64, "done_ends": np.int64}
+_RUNS = ("bucket int, block int, shared binary, rest binary, ids binary, low binary, high binary, texts binary, starts binary, "
+         "done_texts binary, done_starts binary, done_ends binary")
+_RUN_KINDS = {"shared": np.uint8, "rest": np.uint8, "ids": np.int64, "low": np.uint8, "high": np.uint8, "texts": np.int32,
+              "starts": np.int32, "done_texts": np.int32, "done_starts": np.int32, "done_ends": np.int32}
 
 
 def front_code(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,20 +130,41 @@ def front_decode(shared: np.ndarray, rest: np.ndarray, width: int = WIDTH) -> np
     return np.take_along_axis(out, source, axis=0)
 
 
-def _suffixes(part: bytescan.Slice, anchor: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """Each anchor's WINDOW bytes and, reversed, the BEFORE bytes ahead of it; zeros beyond the text."""
+def _suffixes(part: bytescan.Slice, anchor: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The bytes from each anchor on and, reversed, those ahead of it, as far as its windows reach; then zeros."""
     places = np.concatenate([np.arange(WINDOW), -1 - np.arange(BEFORE)]) + anchor[:, None]
-    inside = (places >= part.offsets[row][:, None]) & (places < part.offsets[row + 1][:, None])
+    inside = (places >= first[:, None]) & (places < last[:, None] + WINDOW)
     return np.where(inside, part.data[np.clip(places, 0, len(part.data) - 1)], 0).astype(np.uint8)
 
 
+def join_spans(texts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same bytes in as few spans per text as possible, by text and start."""
+    order = np.lexsort((starts, texts))
+    texts, starts, ends = (x[order].astype(np.int64) for x in (texts, starts, ends))
+    if not len(texts):
+        return texts, starts, ends
+    shift = texts * (int(ends.max()) + 1)
+    reach = np.maximum.accumulate(ends + shift)
+    new = np.ones(len(texts), bool)
+    new[1:] = (starts + shift)[1:] > reach[:-1]
+    new[1:] |= texts[1:] != texts[:-1]
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(texts)) - 1
+    return texts[first], starts[first], reach[last] - shift[last]
+
+
+def _text_numbers(block: pa.Table) -> np.ndarray:
+    """A number for each row of a block that does not depend on the order of rows."""
+    return np.unique(block.column("tag").to_numpy(), return_inverse=True)[1]
+
+
 def _sort_runs(buckets: int):
     def run(block: pa.Table, wanted: pa.Table) -> pa.Table:
         if not block.num_rows:
             return pa.table({n: pa.array([], pa.int32() if n in ("bucket", "block") else pa.binary()) for n in ("bucket", "block", *_RUN_KINDS)})
         keys = [(np.uint64(b) << _U(32)) | p.astype(np.uint64) for b, p in zip(wanted.column("bucket").to_pylist(), _arrays(wanted, "prints", np.uint32))]
         keys = np.sort(np.concatenate([np.zeros(0, np.uint64), *keys]))
-        row_ids, row_tags = block.column("order").to_numpy(), block.column("tag").to_numpy()
+        row_ids, numbers = block.column("order").to_numpy(), _text_numbers(block)
         parts = []
         for part in bytescan.slices(block.column("text")):
             anchor, first, last, row, grams = anchors(part)
@@ -149,31 +172,33 @@ def _sort_runs(buckets: int):
             spot = np.minimum(np.searchsorted(keys, key), max(len(keys) - 1, 0))
             chosen = np.flatnonzero(keys[spot] == key) if len(keys) else np.zeros(0, np.int64)
             anchor, first, last, row, key = (x[chosen] for x in (anchor, first, last, row, key))
-            parts.append([_suffixes(part, anchor, row), (key >> _U(32)).astype(np.int64), (anchor - last).astype(np.uint8),
-                          (anchor - first).astype(np.uint8), row_ids[row + part.first], row_tags[row + part.first], anchor - part.offsets[row]])
-        strings, bucket, low, high, ids, tags, starts = (np.concatenate(x) for x in zip(*parts))
+            parts.append([_suffixes(part, anchor, first, last), (key >> _U(32)).astype(np.int64), (anchor - last).astype(np.uint8),
+                          (anchor - first).astype(np.uint8), row_ids[row + part.first], numbers[row + part.first], anchor - part.offsets[row]])
+        strings, bucket, low, high, ids, texts, starts = (np.concatenate(x) for x in zip(*parts))
         order = np.argsort(ids, kind="stable")
         order = order[np.argsort(np.ascontiguousarray(strings[order]).view(f"S{WIDTH}").ravel(), kind="stable")]
         order = order[np.argsort(bucket[order], kind="stable")]
-        strings, bucket, low, high, ids, tags, starts = (x[order] for x in (strings, bucket, low, high, ids, tags, starts))
+        strings, bucket, low, high, ids, texts, starts = (x[order] for x in (strings, bucket, low, high, ids, texts, starts))
         new = np.ones(len(ids), bool)
         if len(ids) > 1:
             new[1:] = ((strings[1:] != strings[:-1]).any(axis=1) | (bucket[1:] != bucket[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1]))
         least = ids[np.maximum.accumulate(np.where(new, np.arange(len(ids)), 0))]
         done = ids > least
-        settled = [tags[done], starts[done] - high[done], starts[done] - low[done] + WINDOW]
+        settled = join_spans(texts[done], starts[done] - high[done], starts[done] - low[done] + WINDOW)
         kept = ~done
-        strings, bucket, low, high, ids, tags, starts = (x[kept] for x in (strings, bucket, low, high, ids, tags, starts))
+        strings, bucket, low, high, ids, texts, starts = (x[kept] for x in (strings, bucket, low, high, ids, texts, starts))
         cuts = np.searchsorted(bucket, np.arange(buckets + 1))
         columns: dict[str, list] = {name: [] for name in _RUN_KINDS}
         own = block.column("block")[0].as_py()
         for b, (x, y) in enumerate(zip(cuts[:-1], cuts[1:])):
             shared, rest = front_code(strings[x:y])
             mine = settled if b == own % buckets else [s[:0] for s in settled]
-            for name, value in zip(_RUN_KINDS, (shared, rest, ids[x:y], low[x:y], high[x:y], tags[x:y], starts[x:y], *mine)):
-                columns[name].append(value)
-        return pa.table({"bucket": pa.array(range(buckets), pa.int32()), "block": pa.array([own] * buckets, pa.int32()),
-                         **{name: _binary([v.astype(_RUN_KINDS[name]) for v in values]) for name, values in columns.items()}})
+            for name, value in zip(_RUN_KINDS, (shared, rest, ids[x:y], low[x:y], high[x:y], texts[x:y], starts[x:y], *mine)):
+                columns[name].append(value.astype(_RUN_KINDS[name]))
+        packed = {name: _binary(values) for name, values in columns.items()}
+        pack = zstandard.ZstdCompressor(level=1).compress
+        packed["rest"] = pa.array([pack(v) for v in columns["rest"]], pa.binary())
+        return pa.table({"bucket": pa.array(range(buckets), pa.int32()), "block": pa.array([own] * buckets, pa.int32()), **packed})
     return run
 
 
@@ -267,39 +292,40 @@ def first_seen(lengths: np.ndarray, before: np.ndarray, low: np.ndarray, high: n
     return nearest, farthest
 
 
-_REPEATS = "block int, tags binary, starts binary, ends binary"
+_REPEATS = "block int, texts binary, starts binary, ends binary"
 
 
 def _merge_bucket(table: pa.Table) -> pa.Table:
-    runs = {name: _arrays(table, name, kind) for name, kind in _RUN_KINDS.items()}
+    runs = {name: _arrays(table, name, kind) for name, kind in _RUN_KINDS.items() if name != "rest"}
+    unpack = zstandard.ZstdDecompressor().decompress
+    runs["rest"] = [np.frombuffer(unpack(v), np.uint8) for v in table.column("rest").to_pylist()]
     strings = [front_decode(s, r) for s, r in zip(runs["shared"], runs["rest"])]
     order, lengths = merge_runs([(m.view(">u8").tolist(), s.tolist()) for m, s in zip(strings, runs["shared"])])
     order, lengths = np.array(order, np.int64), np.array(lengths, np.int64)
     bases = np.cumsum([0, *map(len, strings)])
     place = np.empty(len(order), np.int64)
     place[np.argsort(order, kind="stable")] = np.arange(len(order))  # a run's strings leave in their own order
-    every = {name: np.concatenate(runs[name])[place] for name in ("low", "high", "ids", "tags", "starts")}
+    every = {name: np.concatenate(runs[name])[place] for name in ("low", "high", "ids", "texts", "starts")}
     before = np.concatenate(strings)[place][:, WINDOW:].astype(np.uint64)
     nearest, farthest = first_seen(lengths, before, every["low"], every["high"], every["ids"])
     hit = nearest <= farthest
-    out = {"tags": [], "starts": [], "ends": []}
+    out = {"texts": [], "starts": [], "ends": []}
     for number in range(len(strings)):
         mine = hit & (place >= bases[number]) & (place < bases[number + 1])
-        out["tags"].append(np.concatenate([every["tags"][mine], runs["done_tags"][number]]))
+        out["texts"].append(np.concatenate([every["texts"][mine], runs["done_texts"][number]]))
         out["starts"].append(np.concatenate([every["starts"][mine] - farthest[mine], runs["done_starts"][number]]))
         out["ends"].append(np.concatenate([every["starts"][mine] - nearest[mine] + WINDOW, runs["done_ends"][number]]))
-    return pa.table({"block": table.column("block"), **{name: _binary(values) for name, values in out.items()}})
+    return pa.table({"block": table.column("block"), **{name: _binary([v.astype(np.int32) for v in values]) for name, values in out.items()}})
 
 
 def _cut(block: pa.Table, repeats: pa.Table) -> pa.Table:
-    tags, starts, ends = (np.concatenate([np.zeros(0, np.int64), *_arrays(repeats, n, np.int64)]) for n in ("tags", "starts", "ends"))
-    order = np.argsort(tags, kind="stable")
-    tags, starts, ends = tags[order], starts[order], ends[order]
-    row_tags = block.column("tag").to_numpy()
+    texts, starts, ends = (np.concatenate([np.zeros(0, np.int64), *_arrays(repeats, n, np.int32)]) for n in ("texts", "starts", "ends"))
+    texts, starts, ends = join_spans(texts, starts, ends)
+    numbers = _text_numbers(block)
     sizes, removed, spans, kept = [], [], [], []
     for part in bytescan.slices(block.column("text")):
-        mine = row_tags[part.first:part.first + part.rows]
-        first, last = np.searchsorted(tags, mine), np.searchsorted(tags, mine, side="right")
+        mine = numbers[part.first:part.first + part.rows]
+        first, last = np.searchsorted(texts, mine), np.searchsorted(texts, mine, side="right")
         count = last - first
         at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
         shift = np.repeat(part.offsets[:-1], count)
@@ -326,7 +352,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     largest. Rows with equal keys never take from each other. A null text is empty.
     The whole job is one plan, so the texts are sent to their blocks once.
     """
-    count = count_blocks(docs, text)
+    count = count_blocks(docs, text, BLOCK_BYTES)
     order = F.coalesce(F.col(f"`{key}`").cast("long"), F.lit(2**63 - 1))
     blocks = in_blocks(docs, key, text, count, order=order, tag=F.xxhash64(order, F.col(f"`{text}`")))
     by_block = blocks.groupBy("block")
