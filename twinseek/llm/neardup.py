@@ -28,6 +28,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 30, 5
 COORDINATES = BANDS * BAND_ROWS
+#: Up to so many nodes (8 bytes each) are broadcast to pick their sets; more are joined by a shuffle.
+BROADCAST_NODES = 1_000_000
 
 _U = np.uint64
 #: Chances of at most 0, 1, 2 ... darts in a cell that expects one, on a 32-bit scale.
@@ -166,7 +168,9 @@ def _links(pairs: DataFrame, nodes: DataFrame, sketches: DataFrame, similarity:
     rated = save(_agreement(pairs, "signature", nodes, _same_coordinates, F.col("share") >= similarity - error))
     sure = F.col("share") >= similarity + error
     close = rated.where(~sure).select("a", "b")
-    wanted = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = save(close.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    if wanted.count() <= BROADCAST_NODES:
+        wanted = F.broadcast(wanted)
     sets = save(sketches.select("node", "shingles").join(wanted, "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles")))
     exact = _agreement(close, "shingles", sets, _jaccard, F.col("share") >= similarity)
     return save(rated.where(sure).unionByName(exact).select("a", "b"))
