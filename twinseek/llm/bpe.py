@@ -24,7 +24,7 @@ from twinseek.llm.frames import annotate
 DEFAULT_FILE = "word_bpe_49k.json"
 
 #: Remembered chunks per worker; a full memory is emptied, which costs only time.
-MEMORY_CHUNKS = 400_000
+MEMORY_CHUNKS = 150_000
 _LONG_CHUNK = 200
 
 #: Children of a node of the segment tree.
