@@ -95,28 +95,38 @@ def test_negative_sample_is_repeatable_and_partition_independent(spark):
     assert ra == rb and 350 < len(ra) < 650 and ("S1", "d1") not in ra
 
 
+PROFILE = ["hourcount", "sitecount", "bidcount"]
+
+
+def credited_row_by_row(pairs, activity, keys, on):
+    """Reference: join every device's sites to each of its keys."""
+    sites = (pairs.select(*dict.fromkeys([*keys, *on])).join(activity, on).groupBy(*keys, "site")
+             .agg(F.bit_or("hours_mask").alias("m"), F.sum("bids").alias("b")))
+    return sites.groupBy(*keys).agg(F.bit_count(F.bit_or("m")).cast("bigint").alias("hourcount"),
+                                    F.count(F.lit(1)).alias("sitecount"), F.sum("b").alias("bidcount"))
+
+
+def rows_of_df(df, cols):
+    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-def test_hot_device_path_equals_plain_join(spark, sf):
+def test_profile_equals_row_by_row_credit(spark, sf):
     import os
     from twinseek.operators.profile import profile_counts
+    from twinseek.sources.bids import with_hour
     from twinseek.sources.tables import Tables
     from twinseek.sources.textlogs import parse_id_map
     tables = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], sf))
     pairs, _ = parse_id_map(tables.id_map_log)
-    from twinseek.sources.bids import with_hour
     bids = with_hour(tables.bid_log.where((F.col("app") == F.lit(False)) & F.col("aguserid").isNotNull()))
     act = site_activity(bids.select(F.col("dt").alias("day"), "aguserid", "site", "hour"), ["day"])
-    plain = profile_counts(pairs, act, ["day", "agsid"], on=["day", "aguserid"], hot_fanout=10**9)
-    split = profile_counts(pairs, act, ["day", "agsid"], on=["day", "aguserid"], hot_fanout=2)
-    cols = ["day", "agsid", "hourcount", "sitecount", "bidcount"]
-    assert rows_of_df(plain, cols) == rows_of_df(split, cols)
-
-
-def rows_of_df(df, cols):
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+    keys, on = ["day", "agsid"], ["day", "aguserid"]
+    assert rows_of_df(profile_counts(pairs, act, keys, on), keys + PROFILE) == \
+        rows_of_df(credited_row_by_row(pairs, act, keys, on), keys + PROFILE)
 
 
-def test_hot_device_shared_by_every_person(spark):
+def test_device_shared_by_every_person(spark):
     # Every person shares device "h"; some also have their own devices visiting
     # the same and other sites.
     pairs = spark.createDataFrame([("p1", "h"), ("p2", "h"), ("p3", "h"), ("p1", "d1"), ("p2", "d2"),
@@ -126,20 +136,8 @@ def test_hot_device_shared_by_every_person(spark):
         bid("d1", False, "s1", "03:00"), bid("d1", False, "s9", "03:00"), bid("d2", False, None, "05:00"),
         bid("g", False, "s2", "06:00"), bid("g", False, "s7", "07:00")], BID_SCHEMA)
     from twinseek.operators.profile import profile_counts
-    act = site_activity(scoring_bids(bids, DAY)[0])
-    cols = ["agsid", "hourcount", "sitecount", "bidcount"]
-    plain = rows_of_df(profile_counts(pairs, act, ["agsid"], hot_fanout=10**9), cols)
-    split = rows_of_df(profile_counts(pairs, act, ["agsid"], hot_fanout=2), cols)
-    assert plain == split == [("p1", 3, 4, 5), ("p2", 5, 4, 6), ("p3", 4, 4, 5)]
-
-
-def test_hot_devices_beyond_the_listed_bound(spark, monkeypatch):
-    from twinseek.operators import profile as prof
-    monkeypatch.setattr(prof, "MAX_HOT_LISTED", 0)
-    pairs = spark.createDataFrame([("p1", "h"), ("p2", "h"), ("p1", "d1")], "agsid string, aguserid string")
-    bids = spark.createDataFrame([bid("h", False, "s1", "01:00"), bid("d1", False, "s1", "02:00"),
-                                  bid("d1", False, "s2", "02:00")], BID_SCHEMA)
-    act = site_activity(scoring_bids(bids, DAY)[0])
-    got = rows_of_df(prof.profile_counts(pairs, act, ["agsid"], hot_fanout=2),
-                     ["agsid", "hourcount", "sitecount", "bidcount"])
-    assert got == [("p1", 2, 2, 3), ("p2", 1, 1, 1)]
+    found = profile_counts(pairs, site_activity(scoring_bids(bids, DAY)[0]), ["agsid"])
+    assert rows_of_df(found, ["agsid"] + PROFILE) == [("p1", 3, 4, 5), ("p2", 5, 4, 6), ("p3", 4, 4, 5)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "site" in line]
+    assert joins and all("_set" in line for line in joins)

@@ -34,8 +34,8 @@ def test_conversion_and_id_map_text_round_trip(spark, scratch):
     tables = Tables(spark, data_dir("sf0.01"))
     # Lines holding a line break cannot round-trip through a text file.
     conv = [r for r in tables.conversion_log.collect() if "\n" not in r.line and "\r" not in r.line]
-    write_text(grouped(conv, lambda r: f"{r.hour}/match01/cid_{r.cid}"), f"{scratch}/conv")
-    got = conversion_log_from_text(spark, f"{scratch}/conv/*/match01/cid_*")
+    write_text(grouped(conv, lambda r: f"{r.hour}/shop/cid_{r.cid}"), f"{scratch}/conv")
+    got = conversion_log_from_text(spark, f"{scratch}/conv/*/shop/cid_*")
     want = rows_of([(r.hour, r.cid, r.line) for r in conv], None)
     assert collect(got, ["hour", "cid", "line"]) == want
 

@@ -96,9 +96,12 @@ class ConverterModel:
 
     @classmethod
     def load(cls, encoder_path: str, classifier_path: str,
-             features: Sequence[str] = FEATURES) -> "ConverterModel":
-        return cls(PipelineModel.load(encoder_path), NaiveBayesModel.load(classifier_path),
-                   tuple(features))
+             features: Sequence[str] = FEATURES, spark: SparkSession | None = None) -> "ConverterModel":
+        """Read a saved model, in session ``spark`` when given."""
+        encoder, classifier = PipelineModel.read(), NaiveBayesModel.read()
+        if spark is not None:
+            encoder, classifier = encoder.session(spark), classifier.session(spark)
+        return cls(encoder.load(encoder_path), classifier.load(classifier_path), tuple(features))
 
     # -- parameters ---------------------------------------------------------
 

@@ -33,106 +33,49 @@ def site_activity(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ).where(F.col("bids") > 0)
 
 
-# A device mapped to at least this many person keys is profiled without
-# crediting its activity row by row to each of them.
-HOT_FANOUT = 1_000
-
-# Up to this many hot devices are listed on the driver and broadcast.
-MAX_HOT_LISTED = 100_000
-
-
-def _plain_counts(links: DataFrame, activity: DataFrame, keys: list[str], on: list[str]) -> DataFrame:
-    joined = links.join(activity, on)
-    per_site = joined.groupBy(*keys, "site").agg(
-        F.bit_or("hours_mask").alias("hours_mask"), F.sum("bids").alias("bids"))
-    return per_site.groupBy(*keys).agg(
-        F.bit_count(F.bit_or("hours_mask")).cast("bigint").alias("hourcount"),
-        F.count(F.lit(1)).alias("sitecount"),
-        F.sum("bids").cast("bigint").alias("bidcount"),
-    )
-
-
-_DETECT = "detect"
-
-
-def find_hot_devices(pairs: DataFrame, on: Sequence[str] = ("aguserid",),
-                     hot_fanout: int | None = None) -> DataFrame | None:
-    """Devices (``on`` columns) mapped to ``hot_fanout`` or more rows of
-    ``pairs``, or None when there are none.
-
-    Up to ``MAX_HOT_LISTED`` devices come back as a small broadcast table;
-    beyond that the lazy aggregation itself is returned. Marking extra devices
-    as hot never changes a profile, so one detection over a day's identity map
-    can serve every profile of that day.
-    """
-    on = list(on)
-    limit = HOT_FANOUT if hot_fanout is None else hot_fanout
-    hot = (pairs.select(*on).groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") >= limit).select(*on))
-    found = hot.limit(MAX_HOT_LISTED + 1).collect()
-    if not found:
-        return None
-    if len(found) <= MAX_HOT_LISTED:
-        return F.broadcast(pairs.sparkSession.createDataFrame([tuple(r) for r in found], hot.schema))
-    return hot
-
-
 def profile_counts(pairs: DataFrame, activity: DataFrame, keys: Sequence[str],
-                   on: Sequence[str] = ("aguserid",), hot_fanout: int | None = None,
-                   hot: DataFrame | None | str = _DETECT) -> DataFrame:
+                   on: Sequence[str] = ("aguserid",)) -> DataFrame:
     """Raw ``hourcount, sitecount, bidcount`` per key over the joined activity.
 
     ``pairs`` maps keys to devices (it must have ``aguserid``); every device's
     activity is credited once to each key it maps to. Keys without activity
     give no row. ``on`` are the join columns (the device, plus a day column
-    when several days are profiled at once).
-
-    A device shared by ``hot_fanout`` or more keys (the empty ID, a household
-    or carrier ID) would multiply its site rows by the number of its keys.
-    Such devices are summarised once instead: their hour mask, bids and sites
-    are merged per distinct set of hot devices a key holds, and the sites a key
-    also reached through its own devices are subtracted, so the counts stay
-    exact while the work stays linear in the input. ``hot`` passes devices
-    found once by ``find_hot_devices`` (None: there are none); by default
-    they are detected on ``pairs``.
+    when several days are profiled at once), of which all but the device are
+    also keys.
+
+    A device of several keys (a household or carrier ID) would multiply its
+    site rows by the number of its keys. Its activity is therefore merged once
+    per distinct set of shared devices that a key holds. Sites that a key also
+    reached through a device of its own are found by joining its own sites
+    with those of its set, and counted once. Work stays linear in the input.
     """
     keys, on = list(keys), list(on)
     by = [c for c in on if c != "aguserid"]
     links = pairs.select(*dict.fromkeys([*keys, *on]))
-    if isinstance(hot, str):
-        hot = find_hot_devices(links, on, hot_fanout)
-    if hot is None:
-        return _plain_counts(links, activity, keys, on)
+    shared = links.groupBy(*on).agg(F.count(F.lit(1)).alias("_holders")).where("_holders > 1").drop("_holders")
 
-    own = (links.join(hot, on, "left_anti").join(activity, on)
+    own = (links.join(shared, on, "left_anti").join(activity, on)
            .groupBy(*keys, "site").agg(F.bit_or("hours_mask").alias("hours_mask"), F.sum("bids").alias("bids")))
     own_totals = own.groupBy(*keys).agg(
         F.bit_or("hours_mask").alias("m1"), F.count(F.lit(1)).alias("s1"), F.sum("bids").alias("b1"))
 
-    hot_links = links.join(hot, on, "left_semi")
-    hot_activity = activity.join(hot, on, "left_semi")
-    # Each key's set of hot devices, and one summary per distinct set.
-    sets = hot_links.groupBy(*keys).agg(F.array_sort(F.collect_set("aguserid")).alias("_hot"))
-    members = sets.select(*by, "_hot").distinct().select(*by, "_hot", F.explode("_hot").alias("aguserid"))
-    per_set = (members.join(hot_activity, on)
-               .groupBy(*by, "_hot", "site").agg(F.bit_or("hours_mask").alias("m"), F.sum("bids").alias("b"))
-               .groupBy(*by, "_hot").agg(F.bit_or("m").alias("m2"), F.count(F.lit(1)).alias("s2"),
-                                         F.sum("b").alias("b2")))
-    hot_totals = sets.join(per_set, [*by, "_hot"]).drop("_hot")
-    # Sites a key reached both through its own devices and through a hot one.
-    own_of_hot_keys = own.join(sets.select(*keys), keys, "left_semi").select(*keys, "site")
-    hot_sites = hot_activity.select(*[F.col(c).alias(f"_h_{c}") for c in by],
-                                    F.col("site").alias("_h_site"), "aguserid")
+    sets = (links.join(shared, on, "left_semi").groupBy(*keys)
+            .agg(F.array_sort(F.collect_set("aguserid")).alias("_set")))
+    members = sets.select(*by, "_set").distinct().withColumn("aguserid", F.explode("_set"))
+    set_sites = (members.join(activity, on).groupBy(*by, "_set", "site")
+                 .agg(F.bit_or("hours_mask").alias("m"), F.sum("bids").alias("b")))
+    per_set = set_sites.groupBy(*by, "_set").agg(
+        F.bit_or("m").alias("m2"), F.count(F.lit(1)).alias("s2"), F.sum("b").alias("b2"))
+    set_totals = sets.join(per_set, [*by, "_set"]).select(*keys, "m2", "s2", "b2")
+
     # A null site is a site of its own, so it must match itself here.
-    cond = F.col("site").eqNullSafe(F.col("_h_site"))
+    reached = set_sites.select(*[F.col(c).alias(f"_by_{c}") for c in by], F.col("_set").alias("_of_set"), F.col("site").alias("_site"))
+    same = (F.col("_set") == F.col("_of_set")) & F.col("site").eqNullSafe(F.col("_site"))
     for c in by:
-        cond = cond & (F.col(c) == F.col(f"_h_{c}"))
-    both = (own_of_hot_keys.join(hot_sites, cond)
-            .join(hot_links.select(*keys, "aguserid"), [*keys, "aguserid"], "left_semi")
-            .select(*keys, "site").distinct()
-            .groupBy(*keys).agg(F.count(F.lit(1)).alias("s12")))
+        same = same & (F.col(c) == F.col(f"_by_{c}"))
+    both = own.select(*keys, "site").join(sets, keys).join(reached, same).groupBy(*keys).agg(F.count(F.lit(1)).alias("s12"))
 
-    merged = own_totals.join(hot_totals, keys, "full").join(both, keys, "left")
+    merged = own_totals.join(set_totals, keys, "full").join(both, keys, "left")
     zero = F.lit(0)
     return merged.select(
         *keys,
@@ -162,6 +105,6 @@ def with_bins(counts: DataFrame, bid_weight: Column | None = None) -> DataFrame:
 
 
 def profile(pairs: DataFrame, activity: DataFrame, keys: Sequence[str] = ("agsid",),
-            on: Sequence[str] = ("aguserid",), hot: DataFrame | None | str = _DETECT) -> DataFrame:
+            on: Sequence[str] = ("aguserid",)) -> DataFrame:
     """Full profile (counts and bins) per key."""
-    return with_bins(profile_counts(pairs, activity, keys, on, hot=hot))
+    return with_bins(profile_counts(pairs, activity, keys, on))

@@ -23,10 +23,6 @@ from pyspark.sql import functions as F
 # Rounding applied to scores before ranking, so that ties are stable across engines.
 SCORE_DECIMALS = 9
 
-# Largest histogram that is collected to find a cut; beyond it the cut is
-# located with an approximate quantile and checked exactly.
-MAX_HISTOGRAM = 1_000_000
-
 
 def rounded(col: Column) -> Column:
     return F.round(col, SCORE_DECIMALS)
@@ -47,31 +43,12 @@ def score_histogram(scores: DataFrame, score_col: str = "p0") -> DataFrame:
 def score_cut(scores: DataFrame, k: int, score_col: str = "p0") -> tuple[float | None, int]:
     """The smallest rounded score ``cut`` with at least ``k`` candidates at or
     below it (the largest score when there are fewer), and that exact count."""
-    hist = scores.groupBy(rounded(F.col(score_col)).alias("p0")).agg(
-        F.count(F.lit(1)).alias("n"))
-    size = hist.count()
-    if size == 0:
-        return None, 0
-    if size <= MAX_HISTOGRAM:
-        running = 0
-        rows = hist.orderBy("p0").collect()
-        for row in rows:
-            running += row.n
-            if running >= k:
-                return float(row.p0), running
-        return float(rows[-1].p0), running
-    # Very many distinct scores: locate the cut with an approximate quantile
-    # a little above k, then count exactly; widen to the maximum if short.
-    total = scores.count()
-    target = min(k, total)
-    score = rounded(F.col(score_col))
-    q = min(1.0, 1.001 * target / total)
-    cut = scores.select(F.percentile_approx(score, q, 1_000_000).alias("c")).collect()[0].c
-    at = scores.where(score <= cut).count()
-    if at < target:
-        cut = scores.agg(F.max(score).alias("c")).collect()[0].c
-        at = total
-    return float(cut), at
+    reached = F.col("below") + F.col("candidates")
+    enough = reached >= k
+    row = score_histogram(scores, score_col).agg(
+        F.coalesce(F.min(F.when(enough, F.col("p0"))), F.max("p0")).alias("cut"),
+        F.coalesce(F.min(F.when(enough, reached)), F.max(reached)).alias("at")).collect()[0]
+    return (None, 0) if row["cut"] is None else (float(row["cut"]), row["at"])
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
@@ -93,12 +70,12 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     stamped = spark.read.parquet(path)
     sizes = {r._part: r.n for r in stamped.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
-        return stamped.drop("_part", "_pos").withColumn(rank_col, F.lit(None).cast("int"))
+        return stamped.drop("_part", "_pos").withColumn(rank_col, F.lit(None).cast("bigint"))
     parts = max(sizes) + 1
     offsets = list(itertools.accumulate([sizes.get(p, 0) for p in range(parts)], initial=0))[:-1]
     offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_part") + 1)
     local = F.col("_pos") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    return stamped.withColumn(rank_col, (offset + local + 1).cast("int")).drop("_part", "_pos")
+    return stamped.withColumn(rank_col, (offset + local + 1).cast("bigint")).drop("_part", "_pos")
 
 
 def top_k(scores: DataFrame, k: int, score_col: str = "p0", key: str = "agsid",
@@ -113,7 +90,7 @@ def top_k(scores: DataFrame, k: int, score_col: str = "p0", key: str = "agsid",
         return scores.withColumn("rank", F.lit(None).cast("int")).limit(0)
     kept = scores.where(rounded(F.col(score_col)) <= F.lit(cut))
     ranked = global_rank(kept, [rounded(F.col(score_col)).asc(), F.col(key).asc()], work=work)
-    return ranked.where(F.col("rank") <= k)
+    return ranked.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("int"))
 
 
 def top_k_per_group(scores: DataFrame, group: str, k: int, score_col: str = "p0", key: str = "agsid",
@@ -133,11 +110,10 @@ def top_k_per_group(scores: DataFrame, group: str, k: int, score_col: str = "p0"
     cuts = (cum.groupBy(group).agg(F.min(F.when(F.col("_cum") >= k, F.col("_s"))).alias("_cut"),
                                    F.max("_s").alias("_max"))
             .select(group, F.coalesce("_cut", "_max").alias("_cut")))
-    # One row per group: the groups are the campaigns the caller holds models for.
-    kept = scores.join(F.broadcast(cuts), group).where(score <= F.col("_cut")).drop("_cut")
+    kept = scores.join(cuts, group).where(score <= F.col("_cut")).drop("_cut")
     ranked = global_rank(kept, [F.col(group).asc(), score.asc(), F.col(key).asc()], "_global", work)
     firsts = ranked.groupBy(group).agg(F.min("_global").alias("_first"))
-    return (ranked.join(F.broadcast(firsts), group)
+    return (ranked.join(firsts, group)
             .withColumn("rank", (F.col("_global") - F.col("_first") + 1).cast("int"))
             .where(F.col("rank") <= k).drop("_global", "_first"))
 

@@ -17,15 +17,9 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
 
-# A rule table larger than this is not compiled into one expression.
-MAX_RULES = 5_000
-
 
 def load_rules(rules: DataFrame) -> list[tuple[int, str, str]]:
     """The rules in priority order (a small, bounded table)."""
-    n = rules.count()
-    if n > MAX_RULES:
-        raise ValueError(f"{n} user-agent rules exceed the limit of {MAX_RULES}")
     rows = rules.select("priority", "pattern", "family").orderBy("priority").collect()
     return [(int(r.priority), r.pattern, r.family) for r in rows]
 

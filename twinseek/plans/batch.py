@@ -10,13 +10,13 @@ from twinseek.config import logical_clock, send_stamp
 from twinseek.operators import cohorts
 from twinseek.operators.model import CHECKS, TrainingSetError, fit, score_many
 from twinseek.operators.ranking import top_k_per_group
-from twinseek.operators.profile import find_hot_devices, profile, site_activity
+from twinseek.operators.profile import profile, site_activity
 from twinseek.operators.publish import messages
 from twinseek.plans.campaign import CampaignRun, DayInputs
 from twinseek.plans.daytable import DayTable
 from twinseek.session import fresh_dir, list_names, write_marker
 from twinseek.sources.bids import scoring_rows, with_hour
-from twinseek.sources.sinks import FolderSink, MessageSink, deliver_waves
+from twinseek.sources.sinks import FolderSink, MessageSink, deliver_waves, delivery_label
 from twinseek.sources.tables import Tables
 from twinseek.sources.textlogs import parse_audience_lines, parse_conversions, parse_id_map
 
@@ -57,9 +57,8 @@ def _all_training(tables: Tables, days: list[str] | None, campaigns: list[str] |
         F.col("dt").alias("day"), "aguserid", "site", "hour")
     if days is not None:
         pairs = pairs.where(F.col("day").isin(days))
-    hot = find_hot_devices(pairs, ["day", "aguserid"])
     training = cohorts.training_sets(pairs, conv, site_activity(rows, ["day"]), campaigns, seed,
-                                     fraction, by=["day"], hot=hot)
+                                     fraction, by=["day"])
     return training, campaigns
 
 
@@ -187,7 +186,8 @@ def campaign_backfill_days(spark: SparkSession, folder: str, cid: str | None = N
 
 def publish_all_staged_audiences(spark: SparkSession, folder: str, channel: str = CHANNEL,
                                  send_time: str | None = None, seed: int = SEED, waves: int = WAVES,
-                                 sink: MessageSink | None = None, report=print) -> DataFrame:
+                                 sink: MessageSink | None = None, report=print,
+                                 delivery: str | None = None) -> DataFrame:
     """Deliver every staged audience file in waves in one job.
 
     Wave w of every file goes out together; per-file and per-wave counts come
@@ -203,6 +203,7 @@ def publish_all_staged_audiences(spark: SparkSession, folder: str, channel: str
     per_file = msgs.groupBy("cid", "day", "wave").count().collect()
     for r in sorted(per_file, key=lambda r: (r.cid, r.day, r.wave)):
         report(f"{r.cid}/{r.day} wave {r.wave}: {r['count']} messages")
-    deliver_waves(msgs, sink or FolderSink(fresh_dir(spark, "deliveries")), waves, label="all/wave",
+    deliver_waves(msgs, sink or FolderSink(fresh_dir(spark, "deliveries")), waves,
+                  label=delivery_label("all-files", channel, delivery=delivery),
                   report=report)
     return msgs

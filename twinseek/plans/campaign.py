@@ -8,9 +8,9 @@ hash-based and all clocks are parameters).
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 from twinseek.config import RunConfig
 from twinseek.operators import cohorts
 from twinseek.operators.model import ConverterModel, fit
-from twinseek.operators.profile import find_hot_devices, site_activity
+from twinseek.operators.profile import site_activity
 from twinseek.operators.publish import audience_text, messages, tag_audience
 from twinseek.operators.ranking import top_k
 from twinseek.plans.stages import StageStore
 from twinseek.sources.bids import scoring_bids, training_bids
-from twinseek.sources.sinks import FolderSink, MessageSink, deliver_waves
+from twinseek.sources.sinks import FolderSink, MessageSink, deliver_waves, delivery_label
 from twinseek.sources.tables import Tables
-from twinseek.sources.textlogs import id_pairs, parse_audience_lines, parse_conversions
+from twinseek.sources.textlogs import id_pairs, parse_audience_lines, parse_conversions, parse_id_map
 
 STAGES = ("training", "model", "audience", "published")
 
@@ -37,12 +37,6 @@ class DayInputs:
     tables: Tables
     day: str
 
-    @cached_property
-    def hot_devices(self):
-        """Devices of the day's identity map shared by very many persons
-        (found once, reused by every profile of the day)."""
-        return find_hot_devices(self.pairs)
-
     @property
     def pairs(self) -> DataFrame:
         return id_pairs(self.tables.id_map_log, self.day)
@@ -55,6 +49,10 @@ class DayInputs:
     def conversion_quarantine(self) -> DataFrame:
         return parse_conversions(self.tables.conversion_log)[1]
 
+    @property
+    def id_map_quarantine(self) -> DataFrame:
+        return parse_id_map(self.tables.id_map_log.where(F.col("day") == self.day))[1]
+
     @property
     def training_activity(self) -> DataFrame:
         return site_activity(training_bids(self.tables.bid_log, self.day))
@@ -69,10 +67,10 @@ class DayInputs:
 
     def training_set(self, cfg: RunConfig) -> DataFrame:
         return cohorts.training_set(self.pairs, self.conversions, self.training_activity, cfg.cid,
-                                    cfg.seed, cfg.fraction, cfg.dedupe_seeds, hot=self.hot_devices)
+                                    cfg.seed, cfg.fraction, cfg.dedupe_seeds)
 
     def candidate_set(self) -> DataFrame:
-        return cohorts.candidate_set(self.pairs, self.scoring_activity, hot=self.hot_devices)
+        return cohorts.candidate_set(self.pairs, self.scoring_activity)
 
 
 def score_and_rank(model: ConverterModel, candidates: DataFrame, cfg: RunConfig,
@@ -143,19 +141,45 @@ class CampaignRun:
 
     # -- stages -------------------------------------------------------------
 
+    def _made_from(self, stage: str) -> list[str]:
+        """The saved output that a stage reads, and the parameters it depends on."""
+        c = self.cfg
+        parameters = {
+            "training": (c.day, c.cid, c.fraction, c.seed, c.dedupe_seeds),
+            "model": (c.features,),
+            "audience": (c.k, c.exclude_seeds, c.tag_stamp),
+            "published": (c.channel, c.send_stamp, c.seed, c.waves),
+        }
+        earlier = STAGES[:STAGES.index(stage)]
+        return [(self.store.committed(earlier[-1]) or "") if earlier else "", repr(parameters[stage])]
+
+    def current(self, stage: str) -> bool:
+        """Whether the stage is saved, from the present input and parameters."""
+        return self.store.committed(stage) is not None and self.store.made_from(stage) == self._made_from(stage)
+
+    def _begin(self, stage: str, overwrite: bool | None) -> str:
+        """A fresh attempt; a stage whose input was rebuilt may be replaced without asking."""
+        rebuilt = self.store.made_from(stage)[:1] not in ([], self._made_from(stage)[:1])
+        return self.store.begin(stage, rebuilt or self._ow(overwrite))
+
     def run_training(self, overwrite: bool | None = None) -> None:
-        attempt = self.store.begin("training", self._ow(overwrite))
+        attempt = self._begin("training", overwrite)
         self.inputs.training_set(self.cfg).write.parquet(attempt)
-        self.store.commit("training", attempt)
+        for name, lines in (("conversions", self.inputs.conversion_quarantine), ("id_map", self.inputs.id_map_quarantine)):
+            aside = f"{self.store.root.rstrip('/')}/quarantine/{attempt.rsplit('/', 1)[-1]}/{name}"
+            lines.write.parquet(aside)
+            if n := self.spark.read.schema(lines.schema).parquet(aside).count():
+                self.report(f"{n} malformed lines of {name} were set aside")
+        self.store.commit("training", attempt, self._made_from("training"))
 
     def run_model(self, overwrite: bool | None = None) -> None:
-        attempt = self.store.begin("model", self._ow(overwrite))
+        attempt = self._begin("model", overwrite)
         model = fit(self.training(), self.cfg.features)
         model.save(f"{attempt}/encoder", f"{attempt}/classifier")
-        self.store.commit("model", attempt)
+        self.store.commit("model", attempt, self._made_from("model"))
 
     def run_audience(self, overwrite: bool | None = None) -> None:
-        attempt = self.store.begin("audience", self._ow(overwrite))
+        attempt = self._begin("audience", overwrite)
         seeds = None
         if self.cfg.exclude_seeds:
             seeds = (self.inputs.conversions.where(F.col("cid_dir") == self.cfg.cid)
@@ -165,15 +189,18 @@ class CampaignRun:
         ranked.write.parquet(f"{attempt}/ranked")
         written = self.spark.read.parquet(f"{attempt}/ranked")
         audience_text(written).write.text(f"{attempt}/text")
-        self.store.commit("audience", attempt)
+        self.store.commit("audience", attempt, self._made_from("audience"))
 
     def run_publish(self, overwrite: bool | None = None) -> dict[int, int]:
-        attempt = self.store.begin("published", self._ow(overwrite))
+        attempt = self._begin("published", overwrite)
         msgs = self.messages()
-        label = attempt.rsplit("/", 1)[-1]
-        sizes = deliver_waves(msgs, self.sink, self.cfg.waves, label=f"{label}/wave",
+        # One ID until the delivery is committed, so a resumed one skips the waves already sent.
+        source = [self.store.root, self.store.committed("published") or "", *self._made_from("published")]
+        delivery = hashlib.sha256("\n".join(source).encode()).hexdigest()[:32]
+        label = delivery_label(self.cfg.cid, self.cfg.day, self.cfg.channel, delivery=delivery)
+        sizes = deliver_waves(msgs, self.sink, self.cfg.waves, label=label,
                               between_waves=self.between_waves, report=self.report)
-        self.store.commit("published", attempt)
+        self.store.commit("published", attempt, self._made_from("published"))
         return sizes
 
     def _ow(self, overwrite: bool | None) -> bool:
@@ -190,10 +217,15 @@ class CampaignRun:
         return self.messages()
 
     def completed(self) -> dict[str, bool]:
-        return {s: self.store.committed(s) is not None for s in STAGES}
+        """Per stage, whether it and all stages before it are current."""
+        done, so_far = {}, True
+        for stage in STAGES:
+            so_far = so_far and self.current(stage)
+            done[stage] = so_far
+        return done
 
     def resume(self) -> DataFrame:
-        """Continue from the first stage without a committed output.
+        """Continue from the first stage without a current output.
 
         Committed stages before it are reused as they are; an uncommitted
         attempt of a stopped run is superseded by a new one.
@@ -201,11 +233,5 @@ class CampaignRun:
         done = self.completed()
         todo = [s for s in STAGES if not done[s]]
         if todo:
-            first = STAGES.index(todo[0])
-            later = [s for s in STAGES[first:] if done[s]]
-            if later and not self.cfg.overwrite:
-                raise RuntimeError(
-                    f"stages {later} are committed but an earlier stage is not; "
-                    "pass overwrite=True to rebuild them")
-            self.run(STAGES[first:])
+            self.run(STAGES[STAGES.index(todo[0]):])
         return self.messages()

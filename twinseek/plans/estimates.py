@@ -27,9 +27,6 @@ REACH_LG_K = 14
 # log2 of the HLL sketch size used for audience overlaps.
 OVERLAP_LG_K = 16
 
-# Sampled rows per day when looking for heavy hitters.
-HEAVY_HITTER_SAMPLE_ROWS = 1_000_000
-
 
 def _identified_web(tables: Tables) -> DataFrame:
     return web_bids(tables.bid_log).where(F.col("aguserid") != "")
@@ -51,36 +48,15 @@ def approx_site_reach(spark: SparkSession, folder: str, lg_k: int = REACH_LG_K)
     return rows.groupBy("dt", "site").agg(_reach(lg_k).alias("reach"), F.count(F.lit(1)).alias("bids"))
 
 
-def approx_hot_bidders(spark: SparkSession, folder: str, min_share: float = 0.01,
-                       sample_rows: int = HEAVY_HITTER_SAMPLE_ROWS, seed: int = SEED) -> DataFrame:
+def approx_hot_bidders(spark: SparkSession, folder: str, min_share: float = 0.01) -> DataFrame:
     """Devices carrying at least ``min_share`` of a day's identified web bids.
 
-    Candidates are devices with at least half that share in a Bernoulli sample
-    of about ``sample_rows`` rows per day (all rows when the day is smaller);
-    at most ``2 / min_share`` candidates per day can qualify, so their exact
-    counts come from one filtered aggregation against a broadcast list of
-    proven small size.
+    Every row is counted: bids are summed per device before the shuffle, so
+    even a device with most of a day's rows sends one row per task.
     """
-    rows = _identified_web(Tables(spark, folder)).select("dt", "aguserid")
-    totals = rows.groupBy("dt").agg(F.count(F.lit(1)).alias("total"))
-    fractions = {r.dt: min(1.0, sample_rows / r.total) for r in totals.collect()}
-    keep = F.lit(False)
-    for dt, frac in fractions.items():
-        keep = keep | ((F.col("dt") == dt) & (F.rand(seed) < F.lit(frac)))
-    sampled = rows.where(keep).groupBy("dt", "aguserid").agg(F.count(F.lit(1)).alias("n"))
-    sample_totals = sampled.groupBy("dt").agg(F.sum("n").alias("sn"))
-    candidates = (sampled.join(sample_totals, "dt").where(F.col("n") >= F.col("sn") * (min_share / 2))
-                  .select("dt", "aguserid"))
-    bound = int(2 / min_share) * max(1, len(fractions))
-    picked = candidates.collect()
-    if len(picked) > bound:
-        raise RuntimeError(f"{len(picked)} heavy-hitter candidates exceed the bound {bound}")
-    if not picked:
-        return spark.createDataFrame([], "dt string, aguserid string, est_bids double")
-    cand_df = spark.createDataFrame([(r.dt, r.aguserid) for r in picked], "dt string, aguserid string")
-    exact = (rows.join(F.broadcast(cand_df), ["dt", "aguserid"])
-             .groupBy("dt", "aguserid").agg(F.count(F.lit(1)).alias("bids")))
-    return (exact.join(totals, "dt").where(F.col("bids") >= F.col("total") * min_share)
+    counts = _identified_web(Tables(spark, folder)).groupBy("dt", "aguserid").agg(F.count(F.lit(1)).alias("bids"))
+    totals = counts.groupBy("dt").agg(F.sum("bids").alias("total"))
+    return (counts.join(totals, "dt").where(F.col("bids") >= F.col("total") * min_share)
             .select("dt", "aguserid", F.col("bids").cast("double").alias("est_bids")))
 
 

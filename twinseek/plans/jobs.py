@@ -34,7 +34,7 @@ from twinseek.operators.ranking import score_histogram
 from twinseek.plans.campaign import CampaignRun, DayInputs
 from twinseek.session import fresh_dir
 from twinseek.sources.bids import web_bids
-from twinseek.sources.sinks import FolderSink, MessageSink, deliver_waves
+from twinseek.sources.sinks import FolderSink, MessageSink, deliver_waves, delivery_label
 from twinseek.sources.tables import Tables
 from twinseek.sources.textlogs import id_pairs, parse_audience_lines, parse_conversions, parse_id_map
 
@@ -166,9 +166,12 @@ def feature_distribution(spark: SparkSession, folder: str, day: str | None = Non
 # -- model ------------------------------------------------------------------
 
 def _trained(spark, folder, day, cid, out, **kw) -> CampaignRun:
+    """The run with a fitted model; saved stages of the same parameters are reused."""
     run = _run(spark, folder, day, cid, out, **kw)
-    run.run_training()
-    run.run_model()
+    if run.cfg.overwrite or not run.current("training"):
+        run.run_training()
+    if run.cfg.overwrite or not run.current("model"):
+        run.run_model()
     return run
 
 
@@ -213,7 +216,7 @@ def model_roundtrip(spark: SparkSession, folder: str, day: str | None = None, ci
     model = fit(DayInputs(tables, cfg.day).training_set(cfg))
     model.save(f"{root}/encoder", f"{root}/classifier")
     fresh = spark.newSession()
-    reloaded = ConverterModel.load(f"{root}/encoder", f"{root}/classifier")
+    reloaded = ConverterModel.load(f"{root}/encoder", f"{root}/classifier", spark=fresh)
     return reloaded.score(DayInputs(Tables(fresh, folder), cfg.day).candidate_set())
 
 
@@ -281,8 +284,7 @@ def audience_seed_share(spark: SparkSession, folder: str, day: str | None = None
     return flagged.agg(
         F.count(F.lit(1)).alias("audience"),
         F.count("is_seed").alias("seeds"),
-        F.sum(F.when(F.col("is_seed").isNotNull() & (F.col("rank") <= 100), 1).otherwise(0))
-        .cast("bigint").alias("seeds_in_first_100"),
+        F.count_if(F.col("is_seed").isNotNull() & (F.col("rank") <= 100)).alias("seeds_in_first_100"),
     ).select("audience", "seeds",
              F.when(F.col("audience") > 0, F.col("seeds") / F.col("audience")).alias("share"),
              "seeds_in_first_100")
@@ -311,10 +313,11 @@ def _staged_key(tables: Tables, cid: str | None, day: str | None) -> tuple[str,
 def publish_audience_waves(spark: SparkSession, folder: str, cid: str | None = None, day: str | None = None,
                            channel: str = CHANNEL, send_time: str | None = None, seed: int = SEED,
                            waves: int = WAVES, sink: MessageSink | None = None,
-                           between_waves: float | None = None) -> DataFrame:
+                           between_waves: float | None = None, delivery: str | None = None) -> DataFrame:
     """Deliver one staged audience file in waves; returns ``(wave, message)``.
 
     Defaults: the largest staged file, and a folder sink below the shared root.
+    Pass the same ``delivery`` ID again to retry a stopped delivery.
     """
     tables = Tables(spark, folder)
     cid, day = _staged_key(tables, cid, day)
@@ -325,24 +328,26 @@ def publish_audience_waves(spark: SparkSession, folder: str, cid: str | None = N
         print(f"{n_dropped} lines of {cid}/{day} do not have exactly two fields and were dropped")
     msgs = staged_messages(tables, cid, day, channel, send_time, seed, waves)
     deliver_waves(msgs, sink or FolderSink(fresh_dir(spark, "deliveries")), waves,
-                  label=f"{cid}/{day}/wave", between_waves=between_waves)
+                  label=delivery_label(cid, day, channel, delivery=delivery), between_waves=between_waves)
     return msgs
 
 
 def publish_device_tags(spark: SparkSession, folder: str, cid: str | None = None, day: str | None = None,
                         send_time: str | None = None, seed: int = SEED, waves: int = WAVES,
-                        sink: MessageSink | None = None) -> DataFrame:
+                        sink: MessageSink | None = None, delivery: str | None = None) -> DataFrame:
     """The second publisher: the same waves with channel 100."""
-    return publish_audience_waves(spark, folder, cid, day, DEVICE_CHANNEL, send_time, seed, waves, sink)
+    return publish_audience_waves(spark, folder, cid, day, DEVICE_CHANNEL, send_time, seed, waves, sink, delivery=delivery)
 
 
 def publish_audience_once(spark: SparkSession, folder: str, cid: str | None = None, day: str | None = None,
-                          send_time: str | None = None, sink: MessageSink | None = None) -> DataFrame:
+                          send_time: str | None = None, sink: MessageSink | None = None,
+                          delivery: str | None = None) -> DataFrame:
     """Deliver a whole staged file in one send and report the count."""
     tables = Tables(spark, folder)
     cid, day = _staged_key(tables, cid, day)
     msgs = staged_messages(tables, cid, day, CHANNEL, send_time, SEED, 1)
-    deliver_waves(msgs, sink or FolderSink(fresh_dir(spark, "deliveries")), 1, label=f"{cid}/{day}/all")
+    deliver_waves(msgs, sink or FolderSink(fresh_dir(spark, "deliveries")), 1,
+                  label=delivery_label(cid, day, CHANNEL, delivery=delivery))
     return msgs.select("message")
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -37,14 +38,19 @@ class StageStore:
         names = [n for n in list_names(self.spark, self._commits(stage)) if not n.endswith(".tmp")]
         if not names:
             return None
-        return read_marker(self.spark, f"{self._commits(stage)}/{max(names)}")
+        return read_marker(self.spark, f"{self._commits(stage)}/{max(names)}").split("\n")[0]
+
+    def made_from(self, stage: str) -> list[str]:
+        """What the latest commit says about the stage's input and parameters."""
+        names = [n for n in list_names(self.spark, self._commits(stage)) if not n.endswith(".tmp")]
+        return read_marker(self.spark, f"{self._commits(stage)}/{max(names)}").split("\n")[1:] if names else []
 
     def new_attempt(self, stage: str) -> str:
         return f"{self.root.rstrip('/')}/{stage}/attempt-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
-    def commit(self, stage: str, attempt: str) -> None:
+    def commit(self, stage: str, attempt: str, made_from: Sequence[str] = ()) -> None:
         name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        write_marker(self.spark, f"{self._commits(stage)}/{name}", attempt)
+        write_marker(self.spark, f"{self._commits(stage)}/{name}", "\n".join([attempt, *made_from]))
 
     def begin(self, stage: str, overwrite: bool) -> str:
         """A fresh attempt folder; refuses when the stage is committed unless

@@ -9,6 +9,7 @@ without a broker and for checks of the exact bytes.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 from collections.abc import Callable
@@ -44,9 +45,9 @@ class KafkaSink(MessageSink):
 class FolderSink(MessageSink):
     """Text files ``<root>/<label>/part-*``; each delivery gets its own folder.
 
-    Delivery is idempotent per label: a label whose folder is complete (has
-    ``_SUCCESS``) is not written again, so a replayed stream batch or a retried
-    wave is not sent twice. An incomplete folder left by a failed write is
+    A label names one wave of one delivery (see ``delivery_label``). A label
+    whose folder is complete (has ``_SUCCESS``) is not written again, so a
+    replayed stream batch or a retried wave is not sent twice. An incomplete folder left by a failed write is
     kept and the delivery goes to a fresh sibling folder.
     """
 
@@ -63,19 +64,34 @@ class FolderSink(MessageSink):
         msgs.select("message").write.mode("errorifexists").text(target)
 
 
-def deliver_waves(msgs: DataFrame, sink: MessageSink, waves: int, label: str = "wave",
+def delivery_label(*names: str, delivery: str | None = None) -> str:
+    """A label for one delivery: what is sent, and an ID of the delivery itself.
+
+    Without ``delivery`` each call gives a new ID, so the same file can be sent
+    again, through another channel or at another time. To retry a delivery
+    without sending finished waves twice, pass its ID.
+    """
+    words = [re.sub(r"[^A-Za-z0-9._-]+", "-", str(n)) for n in (*names, delivery or uuid.uuid4().hex)]
+    return "/".join(words)
+
+
+def deliver_waves(msgs: DataFrame, sink: MessageSink, waves: int, label: str,
                   between_waves: Callable[[int], None] | float | None = None,
                   report: Callable[[str], None] = print) -> dict[int, int]:
     """Send waves ``0..waves-1`` in order; return and report each wave's size.
 
-    The sizes come from one aggregation over the messages before sending, so
-    the input is not re-read for every count. ``between_waves`` is a pause in
-    seconds or a callback run after each wave but the last.
+    The messages are written once, in a folder per wave below the shared root,
+    and counted and sent from there. ``between_waves`` is a pause in seconds or
+    a callback run after each wave but the last.
     """
     from twinseek.operators.publish import wave_counts
+    from twinseek.session import fresh_dir
+    stored = fresh_dir(msgs.sparkSession, "outbox")
+    msgs.select("wave", "message").write.partitionBy("wave").parquet(stored)
+    msgs = msgs.sparkSession.read.schema("message string, wave int").parquet(stored)
     sizes = {r.wave: int(r.rows) for r in wave_counts(msgs, waves).collect()}
     for w in range(waves):
-        sink.send(msgs.where(F.col("wave") == w), f"{label}={w}")
+        sink.send(msgs.where(F.col("wave") == w), f"{label}/wave={w}")
         report(f"wave {w}: {sizes.get(w, 0)} messages")
         if w < waves - 1 and between_waves is not None:
             if callable(between_waves):

@@ -20,7 +20,7 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
 
 def conversion_log_from_text(spark: SparkSession, path: str) -> DataFrame:
     """``(hour, cid, line)`` from files below ``<yyyyMMddHH>/.../cid_<cid>/``
-    folders (``path`` may be a glob such as ``root/*/match01/cid_*``)."""
+    folders (``path`` may be a glob such as ``root/*/<service>/cid_*``)."""
     rows = _lines(spark, path)
     return rows.select(
         F.regexp_extract("_path", r"/([0-9]{10})/", 1).alias("hour"),
