@@ -98,12 +98,11 @@ def test_negative_sample_is_repeatable_and_partition_independent(spark):
 PROFILE = ["hourcount", "sitecount", "bidcount"]
 
 
-def credited_row_by_row(pairs, activity, keys, on):
-    """Reference: join every device's sites to each of its keys."""
-    sites = (pairs.select(*dict.fromkeys([*keys, *on])).join(activity, on).groupBy(*keys, "site")
-             .agg(F.bit_or("hours_mask").alias("m"), F.sum("bids").alias("b")))
-    return sites.groupBy(*keys).agg(F.bit_count(F.bit_or("m")).cast("bigint").alias("hourcount"),
-                                    F.count(F.lit(1)).alias("sitecount"), F.sum("b").alias("bidcount"))
+def credited_row_by_row(pairs, bids, keys, on):
+    """Reference: every bid of a device credited to each of its keys, nothing merged before."""
+    joined = pairs.select(*dict.fromkeys([*keys, *on])).join(bids.where("hour is not null"), on)
+    return joined.groupBy(*keys).agg(F.countDistinct("hour").alias("hourcount"), F.countDistinct(F.struct("site")).alias("sitecount"),
+                                     F.count(F.lit(1)).alias("bidcount"))
 
 
 def rows_of_df(df, cols):
@@ -120,10 +119,11 @@ def test_profile_equals_row_by_row_credit(spark, sf):
     tables = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], sf))
     pairs, _ = parse_id_map(tables.id_map_log)
     bids = with_hour(tables.bid_log.where((F.col("app") == F.lit(False)) & F.col("aguserid").isNotNull()))
-    act = site_activity(bids.select(F.col("dt").alias("day"), "aguserid", "site", "hour"), ["day"])
+    bids = bids.select(F.col("dt").alias("day"), "aguserid", "site", "hour")
+    act = site_activity(bids, ["day"])
     keys, on = ["day", "agsid"], ["day", "aguserid"]
     assert rows_of_df(profile_counts(pairs, act, keys, on), keys + PROFILE) == \
-        rows_of_df(credited_row_by_row(pairs, act, keys, on), keys + PROFILE)
+        rows_of_df(credited_row_by_row(pairs, bids, keys, on), keys + PROFILE)
 
 
 def test_device_shared_by_every_person(spark):
@@ -139,5 +139,5 @@ def test_device_shared_by_every_person(spark):
     found = profile_counts(pairs, site_activity(scoring_bids(bids, DAY)[0]), ["agsid"])
     assert rows_of_df(found, ["agsid"] + PROFILE) == [("p1", 3, 4, 5), ("p2", 5, 4, 6), ("p3", 4, 4, 5)]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
-    joins = [line for line in plan.splitlines() if "Join" in line and "site" in line]
-    assert joins and all("_set" in line for line in joins)
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert len(joins) == 1 and "aguserid" in joins[0] and "site" not in joins[0]

@@ -40,48 +40,19 @@ def profile_counts(pairs: DataFrame, activity: DataFrame, keys: Sequence[str],
     ``pairs`` maps keys to devices (it must have ``aguserid``); every device's
     activity is credited once to each key it maps to. Keys without activity
     give no row. ``on`` are the join columns (the device, plus a day column
-    when several days are profiled at once), of which all but the device are
-    also keys.
-
-    A device of several keys (a household or carrier ID) would multiply its
-    site rows by the number of its keys. Its activity is therefore merged once
-    per distinct set of shared devices that a key holds. Sites that a key also
-    reached through a device of its own are found by joining its own sites
-    with those of its set, and counted once. Work stays linear in the input.
+    when several days are profiled at once).
+
+    There is one join, on the device. A device brings one row per site to it,
+    however many bids it made, and adaptive execution splits the rows of a
+    device that very many keys share.
     """
-    keys, on = list(keys), list(on)
-    by = [c for c in on if c != "aguserid"]
     links = pairs.select(*dict.fromkeys([*keys, *on]))
-    shared = links.groupBy(*on).agg(F.count(F.lit(1)).alias("_holders")).where("_holders > 1").drop("_holders")
-
-    own = (links.join(shared, on, "left_anti").join(activity, on)
-           .groupBy(*keys, "site").agg(F.bit_or("hours_mask").alias("hours_mask"), F.sum("bids").alias("bids")))
-    own_totals = own.groupBy(*keys).agg(
-        F.bit_or("hours_mask").alias("m1"), F.count(F.lit(1)).alias("s1"), F.sum("bids").alias("b1"))
-
-    sets = (links.join(shared, on, "left_semi").groupBy(*keys)
-            .agg(F.array_sort(F.collect_set("aguserid")).alias("_set")))
-    members = sets.select(*by, "_set").distinct().withColumn("aguserid", F.explode("_set"))
-    set_sites = (members.join(activity, on).groupBy(*by, "_set", "site")
-                 .agg(F.bit_or("hours_mask").alias("m"), F.sum("bids").alias("b")))
-    per_set = set_sites.groupBy(*by, "_set").agg(
-        F.bit_or("m").alias("m2"), F.count(F.lit(1)).alias("s2"), F.sum("b").alias("b2"))
-    set_totals = sets.join(per_set, [*by, "_set"]).select(*keys, "m2", "s2", "b2")
-
-    # A null site is a site of its own, so it must match itself here.
-    reached = set_sites.select(*[F.col(c).alias(f"_by_{c}") for c in by], F.col("_set").alias("_of_set"), F.col("site").alias("_site"))
-    same = (F.col("_set") == F.col("_of_set")) & F.col("site").eqNullSafe(F.col("_site"))
-    for c in by:
-        same = same & (F.col(c) == F.col(f"_by_{c}"))
-    both = own.select(*keys, "site").join(sets, keys).join(reached, same).groupBy(*keys).agg(F.count(F.lit(1)).alias("s12"))
-
-    merged = own_totals.join(set_totals, keys, "full").join(both, keys, "left")
-    zero = F.lit(0)
-    return merged.select(
-        *keys,
-        F.bit_count(F.coalesce("m1", zero).bitwiseOR(F.coalesce("m2", zero))).cast("bigint").alias("hourcount"),
-        (F.coalesce("s1", zero) + F.coalesce("s2", zero) - F.coalesce("s12", zero)).cast("bigint").alias("sitecount"),
-        (F.coalesce("b1", zero) + F.coalesce("b2", zero)).cast("bigint").alias("bidcount"),
+    per_site = links.join(activity, list(on)).groupBy(*keys, "site").agg(
+        F.bit_or("hours_mask").alias("hours_mask"), F.sum("bids").alias("bids"))
+    return per_site.groupBy(*keys).agg(
+        F.bit_count(F.bit_or("hours_mask")).cast("bigint").alias("hourcount"),
+        F.count(F.lit(1)).alias("sitecount"),
+        F.sum("bids").cast("bigint").alias("bidcount"),
     )
 
 
