@@ -18,6 +18,7 @@ class Tables:
     * ``id_map_log``     -- one raw ``agsid TAB aguserid TAB kind`` line per row
       with the snapshot ``day``.
     * ``audience_lines`` -- staged ``agsid,tag`` audience lines per ``cid`` and ``day``.
+    * ``delivery_log``   -- one row per batch of tag messages that the sink acknowledged.
     * ``ua_rules``       -- user-agent family rules (priority, pattern, family).
 
     Every reader is lazy; filters and projections reach the Parquet scan.
@@ -45,6 +46,10 @@ class Tables:
     def audience_lines(self) -> DataFrame:
         return self.read("audience_lines")
 
+    @property
+    def delivery_log(self) -> DataFrame:
+        return self.read("delivery_log")
+
     @property
     def ua_rules(self) -> DataFrame:
         return self.read("ua_rules")
