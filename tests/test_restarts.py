@@ -136,18 +136,40 @@ def test_rerunning_a_day_replaces_only_that_day(spark, scratch):
     assert collect(again) == full
 
 
-def test_stream_with_state_retention_matches_when_days_arrive_in_order(spark, scratch):
+def test_stream_counts_rows_of_days_that_arrive_last(spark, scratch):
     from twinseek.plans.oracles import oracle_queries
     from compare import duck, duck_rows
-    parts = _split_by_ingest(spark, "bid_log", ["dt", "ingest_ts"], 5, f"{scratch}/parts")
+    parts = _split_by_ingest(spark, "bid_log", [F.desc("dt"), "ingest_ts"], 5, f"{scratch}/parts")
     watched = f"{scratch}/watched"
     _stage(parts, watched)
-    result = streams.stream_hourly_bid_counts(spark, None, out=f"{scratch}/s", source=watched, max_files=1,
-                                              retain_days=1)
+    result = streams.stream_hourly_bid_counts(spark, None, out=f"{scratch}/s", source=watched, max_files=1)
     want = duck_rows(duck(data_dir("sf0.01")), oracle_queries()["stream_hourly_bid_counts"])[1]
     assert collect(result) == want
 
 
+def test_stream_that_keeps_running_shows_new_files(spark, scratch):
+    parts = _split_by_ingest(spark, "id_map_log", ["day", "line"], 2, f"{scratch}/parts")
+    watched, out = f"{scratch}/watched", f"{scratch}/s"
+    _stage(parts[:1], watched)
+    before = set(spark.streams.active)
+    streams.stream_id_pair_history(spark, None, out=out, source=watched, wait=False,
+                                   trigger={"processingTime": "1 second"})
+    queries = [q for q in spark.streams.active if q not in before]
+    try:
+        for query in queries:
+            query.processAllAvailable()
+        first = streams.current_table(spark, out, streams.PAIR_HISTORY).count()
+        _stage(parts[1:], watched)
+        for query in queries:
+            query.processAllAvailable()
+        table = streams.current_table(spark, out, streams.PAIR_HISTORY)
+        assert len(queries) == 2 and table.count() > first > 0
+        assert collect(table) == collect(history.id_pair_history(spark, data_dir("sf0.01"), out=f"{scratch}/once"))
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def test_folder_sink_does_not_deliver_a_label_twice(spark, scratch):
     from twinseek.sources.sinks import FolderSink
     msgs = spark.createDataFrame([("m1",), ("m2",)], "message string")

@@ -10,10 +10,9 @@ written attempt without a marker is ignored. Nothing is deleted.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from twinseek.session import list_names, read_marker, write_marker, _fs
 
@@ -46,9 +45,9 @@ class BatchLog:
         if self.committed(batch_id):
             return False
         path = f"{self.root}/batches/{batch_id:012d}/{uuid.uuid4().hex}"
-        df.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.parquet(path)
+        df.write.parquet(path)
         if deliver is not None:
-            deliver(self.spark.read.parquet(path).drop("_batch"), f"{batch_id:012d}")
+            deliver(self.spark.read.parquet(path), f"{batch_id:012d}")
         write_marker(self.spark, self._marker(batch_id), path)
         return True
 
@@ -67,14 +66,12 @@ class BatchLog:
         later = [read_marker(self.spark, f"{self.root}/commits/{n}") for n in names if int(n) > upto]
         return ([snapshot] if snapshot else []) + later
 
-    def read(self, schema: str | None = None) -> DataFrame | None:
+    def read(self, schema=None) -> DataFrame | None:
+        """All stored rows; with no committed batch, an empty table if ``schema`` is given."""
         paths = self.paths()
-        if not paths:
-            return None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(*paths)
+        if paths:
+            return self.spark.read.parquet(*paths)
+        return None if schema is None else self.spark.createDataFrame([], schema)
 
     def pending(self) -> int:
         """Committed batches not yet folded into a snapshot."""
@@ -82,34 +79,22 @@ class BatchLog:
         names = [n for n in list_names(self.spark, f"{self.root}/commits") if not n.endswith(".tmp")]
         return sum(1 for n in names if int(n) > upto)
 
-    def compact(self, keys: Sequence[str], values: Sequence[str]) -> bool:
-        """Fold an update log into a snapshot of the newest row per key.
+    def compact(self, merge: Callable[[DataFrame], DataFrame]) -> bool:
+        """Fold every committed batch into one snapshot of merged rows.
 
-        The snapshot keeps each row's batch number, so reading the snapshot
-        plus later batches still yields the newest version of every key.
         Older batch folders are left in place and simply no longer read.
         """
         names = [n for n in list_names(self.spark, f"{self.root}/commits") if not n.endswith(".tmp")]
         upto, _ = self._snapshot()
         if not names or int(max(names)) <= upto:
             return False
-        current = self.read()
-        newest = F.max_by(F.struct(*values, "_batch"), F.col("_batch"))
-        folded = current.groupBy(*keys).agg(newest.alias("_v")).select(
-            *keys, *[F.col(f"_v.{v}").alias(v) for v in values], F.col("_v._batch").alias("_batch"))
         last = max(names)
         path = f"{self.root}/snapshots/{last}/{uuid.uuid4().hex}"
-        folded.write.parquet(path)
+        merge(self.read()).write.parquet(path)
         write_marker(self.spark, f"{self.root}/snapshot_commits/{last}", path)
         return True
 
 
-def latest_rows(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The newest version of each key in an update log (largest ``_batch``)."""
-    newest = F.max_by(F.struct(*values), F.col("_batch"))
-    return log.groupBy(*keys).agg(newest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-
 def run_to_end(query) -> None:
     """Wait for an ``availableNow`` query and surface its failure."""
     query.awaitTermination()

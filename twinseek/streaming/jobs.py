@@ -1,43 +1,65 @@
 """Streaming jobs.
 
 Sources are Parquet folders watched by Spark's file stream source, so new
-files are picked up as they land. Running aggregates live in Spark's
-checkpointed state store; every micro-batch emits the keys it updated
-(output mode ``update``) into a ``BatchLog`` under the job's output folder,
-and the current table is the newest version of each key. A stop and restart
-resumes from the checkpoint: committed batches are skipped, so no row is lost
-or counted twice, and results do not depend on how rows fall into batches.
+files are picked up as they land. Every running table is a merge of small
+aggregates (sums, bit masks, minima), so each micro-batch is reduced on its own
+and stored in a ``BatchLog`` below the job's output folder; reading the table
+merges what the batches stored. No state is kept between batches, so late rows
+of any age count. A stop and restart resumes from the checkpoint: committed
+batches are skipped, so no row is lost or counted twice, and results do not
+depend on how rows fall into batches.
 
 Each job runs with ``availableNow`` by default (process what is there, then
-stop); pass ``trigger={"processingTime": "1 minute"}`` and ``wait=False`` to
-keep it running.
+stop). Pass ``trigger={"processingTime": "1 minute"}`` and ``wait=False`` to
+keep it running: the call then returns the table as it is at that moment,
+``current_table`` reads it again at any time, and ``spark.streams.active`` holds
+the running queries.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinseek.config import CHANNEL, logical_clock, send_stamp
 from twinseek.functions.tags import tag_message
+from twinseek.functions.text import drop_trailing_empty_split, trim_control
 from twinseek.functions.timeparse import hour_of_day
 from twinseek.session import fresh_dir
 from twinseek.sources.sinks import FolderSink, MessageSink
-from twinseek.sources.textlogs import parse_audience_lines, parse_conversions
-from twinseek.streaming.changelog import BatchLog, latest_rows, run_to_end, stream_path
+from twinseek.sources.textlogs import CONVERSION_FIELDS, CONVERSION_MIN_FIELDS, parse_audience_lines, parse_conversions
+from twinseek.streaming.changelog import BatchLog, run_to_end, stream_path
+
+# Fold a stream's stored batches into a snapshot once this many have piled up.
+COMPACT_AFTER = 50
+
+
+@dataclass(frozen=True)
+class RunningTable:
+    """A table that a stream keeps current.
 
+    ``merge`` reduces rows to one per key; it gives the same result on the rows
+    of one batch, of many, or on rows that it has reduced before. ``present``
+    makes the table from merged rows.
+    """
+
+    merge: Callable[[DataFrame], DataFrame]
+    present: Callable[[DataFrame], DataFrame]
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+def current_table(spark: SparkSession, out: str, table: RunningTable, schema=None) -> DataFrame:
+    """The table that the stream writing to ``out`` has reached.
 
-def _use_disk_state(spark: SparkSession) -> None:
-    """Keep aggregation state in RocksDB (on local disk, checkpointed to the
-    shared folder) rather than in executor memory, unless the session chose a
-    provider already. The choice is recorded in each new checkpoint."""
-    if spark.conf.get(_STATE_PROVIDER, None) in (None, "",
-                                                  "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"):
-        spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+    Before the first batch it is empty if the stored rows' ``schema`` is given,
+    else an error.
+    """
+    stored = BatchLog(spark, f"{out.rstrip('/')}/updates").read(schema)
+    if stored is None:
+        raise ValueError(f"no batch has been stored below {out}")
+    return table.present(table.merge(stored))
 
 
 def _source(spark: SparkSession, path: str, max_files: int | None):
@@ -48,136 +70,114 @@ def _source(spark: SparkSession, path: str, max_files: int | None):
     return reader.parquet(stream_path(spark, path))
 
 
-# Fold a stream's update log into a snapshot once this many batches have piled up.
-COMPACT_AFTER = 50
-
-
-def _compact(log: BatchLog, keys: list[str], values: list[str]) -> None:
-    if log.pending() >= COMPACT_AFTER:
-        log.compact(keys, values)
-
-
-def _start(df: DataFrame, log: BatchLog, checkpoint: str, trigger: dict | None, mode: str = "update",
-           deliver=None, wait: bool = True):
-    _use_disk_state(df.sparkSession)
-    writer = (df.writeStream.outputMode(mode)
-              .foreachBatch(lambda batch, batch_id: log.write(batch_id, batch, deliver))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    query = writer.start()
-    if wait:
-        run_to_end(query)
-    return query
-
+def _keep_current(rows: DataFrame, table: RunningTable, out: str, trigger: dict | None, wait: bool,
+                  quarantine: DataFrame | None = None) -> DataFrame:
+    """Run the stream of ``rows`` into ``table``, and that of set-aside lines into
+    a Parquet folder beside it (exactly once, by the file sink's own log)."""
+    spark = rows.sparkSession
+    log = BatchLog(spark, f"{out}/updates")
 
-def _quarantine(rows: DataFrame, path: str, checkpoint: str, trigger: dict | None, wait: bool = True):
-    """Append set-aside lines to a Parquet folder (exactly once via the file sink log)."""
-    query = (rows.writeStream.format("parquet").option("path", path)
-             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
+    def store(batch: DataFrame, batch_id: int) -> None:
+        log.write(batch_id, table.merge(batch))
+        if log.pending() >= COMPACT_AFTER:
+            log.compact(table.merge)
+
+    trigger = trigger or {"availableNow": True}
+    queries = [rows.writeStream.foreachBatch(store).option("checkpointLocation", f"{out}/checkpoint")
+               .trigger(**trigger).start()]
+    if quarantine is not None:
+        queries.append(quarantine.writeStream.format("parquet").option("path", f"{out}/quarantine")
+                       .option("checkpointLocation", f"{out}/quarantine_checkpoint").trigger(**trigger).start())
     if wait:
-        run_to_end(query)
-    return query
+        for query in queries:
+            run_to_end(query)
+    stored = table.merge(spark.createDataFrame([], rows.schema)).schema
+    return current_table(spark, out, table, stored)
 
 
 # -- bid activity ---------------------------------------------------------------
 
-def _retained(rows: DataFrame, retain_days: int | None) -> tuple[DataFrame, list]:
-    """Optionally bound the state by day: with ``retain_days`` set, the state of
-    a day folder is dropped once a folder that many days newer has arrived, and
-    rows for dropped days are ignored. Unset, all state is kept (exact)."""
-    if retain_days is None:
-        return rows, []
-    day_ts = F.to_timestamp(F.col("dt"), "yyyy-MM-dd")
-    return (rows.withColumn("_day_ts", day_ts).withWatermark("_day_ts", f"{int(retain_days)} days"),
-            ["_day_ts"])
-
-
-def web_activity_updates(bids: DataFrame, retain_days: int | None = None) -> DataFrame:
-    """Running per (dt, device, site) counts, hour masks and latest ingest time
-    of readable identified web bids (a streaming aggregation)."""
-    rows = (bids.where((F.col("app") == F.lit(False)) & F.col("aguserid").isNotNull() & (F.col("aguserid") != ""))
-            .withColumn("hour", hour_of_day(F.col("time"))).where(F.col("hour").isNotNull()))
-    rows, extra = _retained(rows, retain_days)
-    return rows.groupBy(*extra, "dt", "aguserid", "site").agg(
-        F.count(F.lit(1)).alias("bids"),
-        F.bit_or(F.expr("shiftleft(1, hour)")).alias("hours_mask"),
-        F.max("ingest_ts").alias("last_ingest"))
-
-
-def web_activity_table(log: BatchLog) -> DataFrame | None:
-    updates = log.read()
-    if updates is None:
-        return None
-    current = latest_rows(updates, ["dt", "aguserid", "site"], ["bids", "hours_mask", "last_ingest"])
-    return current.groupBy("dt", "aguserid").agg(
+WEB_ACTIVITY = RunningTable(
+    merge=lambda rows: rows.groupBy("dt", "aguserid", "site").agg(
+        F.sum("bids").alias("bids"), F.bit_or("hours_mask").alias("hours_mask"),
+        F.max("last_ingest").alias("last_ingest")),
+    present=lambda sites: sites.groupBy("dt", "aguserid").agg(
         F.sum("bids").cast("bigint").alias("bids"),
         F.bit_count(F.bit_or("hours_mask")).cast("bigint").alias("hours"),
         F.count(F.lit(1)).alias("sites"),
-        F.max("last_ingest").alias("last_ingest"))
+        F.max("last_ingest").alias("last_ingest")))
+
+HOURLY_BIDS = RunningTable(
+    merge=lambda rows: rows.groupBy("dt", "source", "hour", "aguserid").agg(F.sum("bids").alias("bids")),
+    present=lambda devices: devices.groupBy("dt", "source", "hour").agg(
+        F.sum("bids").cast("bigint").alias("bids"),
+        F.count(F.when(F.col("aguserid") != "", True)).alias("devices")))
+
+
+def _identified_hours(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
+    """Streamed web bids with a device ID (it may be empty) and a readable ``hour``."""
+    bids = _source(spark, path, max_files)
+    return (bids.where((F.col("app") == F.lit(False)) & F.col("aguserid").isNotNull())
+            .withColumn("hour", hour_of_day(F.col("time"))).where(F.col("hour").isNotNull()))
 
 
 def stream_web_bid_activity(spark: SparkSession, folder: str, out: str | None = None,
                             source: str | None = None, max_files: int | None = None,
-                            trigger: dict | None = None, retain_days: int | None = None) -> DataFrame:
+                            trigger: dict | None = None, wait: bool = True) -> DataFrame:
     """Running per-device web activity per day: bids, distinct hours, distinct
     sites (null is one) and the latest ingest time."""
     out = (out or fresh_dir(spark, "streams", "web_activity")).rstrip("/")
-    bids = _source(spark, source or f"{folder.rstrip('/')}/bid_log.parquet", max_files)
-    log = BatchLog(spark, f"{out}/updates")
-    _start(web_activity_updates(bids, retain_days).drop("_day_ts"), log, f"{out}/checkpoint", trigger)
-    _compact(log, ["dt", "aguserid", "site"], ["bids", "hours_mask", "last_ingest"])
-    return web_activity_table(log)
+    bids = _identified_hours(spark, source or f"{folder.rstrip('/')}/bid_log.parquet", max_files)
+    rows = bids.where(F.col("aguserid") != "").select(
+        "dt", "aguserid", "site", F.lit(1).cast("bigint").alias("bids"),
+        F.expr("shiftleft(1, hour)").alias("hours_mask"), F.col("ingest_ts").alias("last_ingest"))
+    return _keep_current(rows, WEB_ACTIVITY, out, trigger, wait)
 
 
 def stream_hourly_bid_counts(spark: SparkSession, folder: str, out: str | None = None,
                              source: str | None = None, max_files: int | None = None,
-                             trigger: dict | None = None, retain_days: int | None = None) -> DataFrame:
+                             trigger: dict | None = None, wait: bool = True) -> DataFrame:
     """Identified web bids and distinct non-empty devices per day, traffic
     source and hour, kept current as bids arrive."""
     out = (out or fresh_dir(spark, "streams", "hourly_bids")).rstrip("/")
-    bids = _source(spark, source or f"{folder.rstrip('/')}/bid_log.parquet", max_files)
-    rows = (bids.where((F.col("app") == F.lit(False)) & F.col("aguserid").isNotNull())
-            .withColumn("hour", hour_of_day(F.col("time"))).where(F.col("hour").isNotNull()))
-    rows, extra = _retained(rows, retain_days)
-    updates = (rows.groupBy(*extra, "dt", "source", "hour", "aguserid").agg(F.count(F.lit(1)).alias("bids"))
-               .drop(*extra))
-    log = BatchLog(spark, f"{out}/updates")
-    _start(updates, log, f"{out}/checkpoint", trigger)
-    _compact(log, ["dt", "source", "hour", "aguserid"], ["bids"])
-    current = latest_rows(log.read(), ["dt", "source", "hour", "aguserid"], ["bids"])
-    return current.groupBy("dt", "source", "hour").agg(
-        F.sum("bids").cast("bigint").alias("bids"),
-        F.count(F.when(F.col("aguserid") != "", True)).alias("devices"))
+    bids = _identified_hours(spark, source or f"{folder.rstrip('/')}/bid_log.parquet", max_files)
+    rows = bids.select("dt", "source", "hour", "aguserid", F.lit(1).cast("bigint").alias("bids"))
+    return _keep_current(rows, HOURLY_BIDS, out, trigger, wait)
 
 
 # -- conversions and identity map --------------------------------------------------
 
+CONVERSIONS = RunningTable(
+    # The first copy carries its raw line, so that ties on the hour break on it.
+    merge=lambda rows: rows.groupBy("cid_dir", "evid").agg(
+        F.min("first").alias("first"), F.sum("copies").alias("copies")),
+    present=lambda events: events.select(
+        "cid_dir", "evid", "first.hour", "first.cid", "first.agsid", "first.channel", "first.device", "copies"))
+
+PAIR_HISTORY = RunningTable(
+    merge=lambda rows: rows.distinct(),
+    present=lambda days: days.groupBy("agsid", "aguserid").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+        F.count(F.lit(1)).cast("int").alias("days")))
+
+
 def stream_conversion_ingest(spark: SparkSession, folder: str, out: str | None = None,
                              source: str | None = None, max_files: int | None = None,
-                             trigger: dict | None = None) -> DataFrame:
+                             trigger: dict | None = None, wait: bool = True) -> DataFrame:
     """One row per (campaign folder, event): the earliest-filed copy (ties: the
     smallest raw line) and how many well-formed copies arrived. Short lines
     are quarantined."""
     out = (out or fresh_dir(spark, "streams", "conversions")).rstrip("/")
     lines = _source(spark, source or f"{folder.rstrip('/')}/conversion_log.parquet", max_files)
     _, bad = parse_conversions(lines)
-    # The parsed rows keep their raw line so that ties break on it.
-    first = F.min(F.struct("hour", "_line", "cid", "agsid", "channel", "device"))
-    updates = (_with_line(lines).groupBy("cid_dir", "evid")
-               .agg(first.alias("f"), F.count(F.lit(1)).alias("copies"))
-               .select("cid_dir", "evid", "f.hour", "f.cid", "f.agsid", "f.channel", "f.device", "copies"))
-    _quarantine(bad, f"{out}/quarantine", f"{out}/quarantine_checkpoint", trigger)
-    log = BatchLog(spark, f"{out}/updates")
-    _start(updates, log, f"{out}/checkpoint", trigger)
-    values = ["hour", "cid", "agsid", "channel", "device", "copies"]
-    _compact(log, ["cid_dir", "evid"], values)
-    return latest_rows(log.read(), ["cid_dir", "evid"], values)
+    rows = _with_line(lines).select(
+        "cid_dir", "evid", F.struct("hour", "_line", "cid", "agsid", "channel", "device").alias("first"),
+        F.lit(1).cast("bigint").alias("copies"))
+    return _keep_current(rows, CONVERSIONS, out, trigger, wait, bad)
 
 
 def _with_line(lines: DataFrame) -> DataFrame:
     """Parsed conversion rows that keep their raw line as ``_line``."""
-    from twinseek.functions.text import drop_trailing_empty_split, trim_control
-    from twinseek.sources.textlogs import CONVERSION_FIELDS, CONVERSION_MIN_FIELDS
     parts = drop_trailing_empty_split(F.col("line"), "\t")
     base = lines.select("hour", F.col("cid").alias("cid_dir"), F.col("line").alias("_line"), parts.alias("_f"))
     return base.where(F.size("_f") >= CONVERSION_MIN_FIELDS).select(
@@ -187,27 +187,17 @@ def _with_line(lines: DataFrame) -> DataFrame:
 
 def stream_id_pair_history(spark: SparkSession, folder: str, out: str | None = None,
                            source: str | None = None, max_files: int | None = None,
-                           trigger: dict | None = None) -> DataFrame:
+                           trigger: dict | None = None, wait: bool = True) -> DataFrame:
     """Fold identity snapshots into the pair history as their lines arrive;
     a day split across batches counts once."""
     out = (out or fresh_dir(spark, "streams", "pair_history")).rstrip("/")
     lines = _source(spark, source or f"{folder.rstrip('/')}/id_map_log.parquet", max_files)
     pairs, bad = _pairs_stream(lines)
-    updates = pairs.groupBy("agsid", "aguserid", "day").agg(F.count(F.lit(1)).alias("lines"))
-    _quarantine(bad, f"{out}/quarantine", f"{out}/quarantine_checkpoint", trigger)
-    log = BatchLog(spark, f"{out}/updates")
-    _start(updates, log, f"{out}/checkpoint", trigger)
-    _compact(log, ["agsid", "aguserid", "day"], ["lines"])
-    seen = latest_rows(log.read(), ["agsid", "aguserid", "day"], ["lines"])
-    return seen.groupBy("agsid", "aguserid").agg(
-        F.min("day").alias("first_day"), F.max("day").alias("last_day"),
-        F.count(F.lit(1)).cast("int").alias("days"))
+    return _keep_current(pairs.select("agsid", "aguserid", "day"), PAIR_HISTORY, out, trigger, wait, bad)
 
 
 def _pairs_stream(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parsed pairs of streamed identity lines (no de-duplication: the
-    aggregation downstream folds repeats)."""
-    from twinseek.functions.text import drop_trailing_empty_split, trim_control
+    """Parsed pairs of streamed identity lines (repeats are folded later), and short lines."""
     parts = drop_trailing_empty_split(F.col("line"), "\t")
     base = lines.select("day", "line", parts.alias("_f"))
     good = F.size("_f") >= 2
@@ -221,9 +211,13 @@ def _pairs_stream(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def stream_audience_publish(spark: SparkSession, folder: str, out: str | None = None,
                             source: str | None = None, send_time: str | None = None,
                             sink: MessageSink | None = None, max_files: int | None = None,
-                            trigger: dict | None = None) -> DataFrame:
-    """Deliver staged audience lines as tag messages as files arrive, exactly
-    once per line across restarts. Returns every delivered ``(cid, day, message)``.
+                            trigger: dict | None = None, wait: bool = True) -> DataFrame:
+    """Deliver staged audience lines as tag messages as files arrive. Returns
+    every delivered ``(cid, day, message)``.
+
+    A finished batch is never sent again. A batch is recorded after it was sent, so
+    a stop between the two sends it once more: ``FolderSink`` drops that repeat, a
+    message queue receives it twice.
 
     The send time is a fixed parameter; by default the logical clock of the
     latest staged day present when the job starts.
@@ -238,6 +232,8 @@ def stream_audience_publish(spark: SparkSession, folder: str, out: str | None =
     msgs = kept.select("cid", "day", tag_message(CHANNEL, F.col("agsid"), F.col("tag"), send_time).alias("message"))
     sink = sink or FolderSink(f"{out}/delivered")
     log = BatchLog(spark, f"{out}/sent")
-    _start(msgs, log, f"{out}/checkpoint", trigger, mode="append",
-           deliver=lambda df, label: sink.send(df, label))
-    return log.read("cid string, day string, message string, _batch bigint").drop("_batch")
+    query = (msgs.writeStream.foreachBatch(lambda batch, batch_id: log.write(batch_id, batch, sink.send))
+             .option("checkpointLocation", f"{out}/checkpoint").trigger(**(trigger or {"availableNow": True})).start())
+    if wait:
+        run_to_end(query)
+    return log.read(msgs.schema)
