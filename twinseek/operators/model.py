@@ -213,12 +213,14 @@ class ConverterModel:
 
 def score_many(models: dict[str, ConverterModel], candidates: DataFrame,
                keep: Sequence[str] = ("agsid",)) -> DataFrame:
-    """``(cid, *keep, p0)`` of every candidate under every campaign's model, in one pass.
+    """``(cid, *keep, p0)`` of every row under every campaign's model, in one pass.
+
+    The result has rows x campaigns, so pass distinct feature combinations rather
+    than people when there are many.
 
     Each model is reduced to its constant term and per-category terms; per
-    feature, the terms of all campaigns form one small table (campaigns x
-    categories, bounded by the binned feature domains) that is broadcast and
-    joined on (campaign, category). The inner joins drop a candidate for a
+    feature, the terms of all campaigns form one table (campaigns x categories)
+    that is joined on (campaign, category). The inner joins drop a candidate for a
     campaign whose model never saw one of its categories, as ``score`` does.
     """
     spark = candidates.sparkSession
@@ -231,11 +233,11 @@ def score_many(models: dict[str, ConverterModel], candidates: DataFrame,
             feature_rows[f].extend((cid, cat, float(c0), float(c1)) for cat, (c0, c1) in terms.items())
     campaigns = F.array(*[F.lit(c) for c in models])
     df = candidates.select(*keep, *features, F.explode(campaigns).alias("cid"))
-    df = df.join(F.broadcast(spark.createDataFrame(base_rows, "cid string, _b0 double, _b1 double")), "cid")
+    df = df.join(spark.createDataFrame(base_rows, "cid string, _b0 double, _b1 double"), "cid")
     raw0, raw1 = F.col("_b0"), F.col("_b1")
     for i, f in enumerate(features):
         table = spark.createDataFrame(feature_rows[f], f"cid string, _c{i} string, _t{i}0 double, _t{i}1 double")
-        df = df.withColumn(f"_c{i}", category(F.col(f))).join(F.broadcast(table), ["cid", f"_c{i}"])
+        df = df.withColumn(f"_c{i}", category(F.col(f))).join(table, ["cid", f"_c{i}"])
         raw0, raw1 = raw0 + F.col(f"_t{i}0"), raw1 + F.col(f"_t{i}1")
     return df.select("cid", *keep, (F.lit(1.0) / (F.lit(1.0) + F.exp(raw1 - raw0))).alias("p0"))
 

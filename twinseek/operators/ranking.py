@@ -98,19 +98,34 @@ def top_k_per_group(scores: DataFrame, group: str, k: int, score_col: str = "p0"
     """The ``k`` lowest rounded scores of every group, ties by ``key``, with ``rank``.
 
     Each group's cut comes from its own score histogram (a running sum over at
-    most a few thousand rows per group); rows at or below their group's cut
-    are sorted once by (group, score, key) in parallel, and a row's rank is
-    its global position minus the first position of its group.
+    most a few thousand rows per group); only rows at or below their group's
+    cut are sorted.
     """
     score = rounded(F.col(score_col))
-    hist = scores.groupBy(group, score.alias("_s")).agg(F.count(F.lit(1)).alias("_n"))
+    cuts = group_cuts(scores.groupBy(group, score.alias("_s")).agg(F.count(F.lit(1)).alias("_n")), group, k)
+    kept = scores.join(cuts, group).where(score <= F.col("_cut")).drop("_cut")
+    return rank_in_groups(kept, group, k, score_col, key, work)
+
+
+def group_cuts(hist: DataFrame, group: str, k: int) -> DataFrame:
+    """``(group, _cut)``: the smallest score ``_s`` with ``k`` rows at or below it, or
+    the largest score of a smaller group. ``hist`` has a row count ``_n`` per score."""
     running = F.sum("_n").over(Window.partitionBy(group).orderBy("_s")
                                .rowsBetween(Window.unboundedPreceding, 0))
     cum = hist.withColumn("_cum", running)
-    cuts = (cum.groupBy(group).agg(F.min(F.when(F.col("_cum") >= k, F.col("_s"))).alias("_cut"),
+    return (cum.groupBy(group).agg(F.min(F.when(F.col("_cum") >= k, F.col("_s"))).alias("_cut"),
                                    F.max("_s").alias("_max"))
             .select(group, F.coalesce("_cut", "_max").alias("_cut")))
-    kept = scores.join(cuts, group).where(score <= F.col("_cut")).drop("_cut")
+
+
+def rank_in_groups(kept: DataFrame, group: str, k: int, score_col: str = "p0", key: str = "agsid",
+                   work: str | None = None) -> DataFrame:
+    """The first ``k`` rows of every group by rounded score and ``key``, with ``rank``.
+
+    Rows are sorted once by (group, score, key) in parallel; a row's rank is its
+    global position minus the first position of its group.
+    """
+    score = rounded(F.col(score_col))
     ranked = global_rank(kept, [F.col(group).asc(), score.asc(), F.col(key).asc()], "_global", work)
     firsts = ranked.groupBy(group).agg(F.min("_global").alias("_first"))
     return (ranked.join(firsts, group)

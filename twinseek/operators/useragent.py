@@ -56,8 +56,7 @@ def with_family(rows: DataFrame, rules: list[tuple[int, str, str]]) -> DataFrame
 
 def vocabulary(rows: DataFrame, rules: list[tuple[int, str, str]]) -> DataFrame:
     """``(family, rows, idx)``: families by descending row count, ties by name."""
-    counts = (with_family(rows.select("ua"), rules)
-              .groupBy("family").agg(F.count(F.lit(1)).alias("rows")))
+    counts = ua_families(rows, rules).groupBy("family").agg(F.sum("rows").alias("rows"))
     ordered = counts.orderBy(F.desc("rows"), F.asc("family")).collect()
     spark = rows.sparkSession
     data = [(r.family, int(r.rows), float(i)) for i, r in enumerate(ordered)]

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinseek.config import AUDIENCE_SIZE, CHANNEL, NEGATIVE_FRACTION, SEED, WAVES, RunConfig
 from twinseek.config import logical_clock, send_stamp
 from twinseek.operators import cohorts
-from twinseek.operators.model import CHECKS, TrainingSetError, fit, score_many
-from twinseek.operators.ranking import top_k_per_group
+from twinseek.operators.model import CHECKS, ConverterModel, TrainingSetError, category, fit, score_many
+from twinseek.operators.ranking import group_cuts, rank_in_groups, rounded
 from twinseek.operators.profile import profile, site_activity
 from twinseek.operators.publish import messages
 from twinseek.plans.campaign import CampaignRun, DayInputs
@@ -96,6 +98,34 @@ def trainable_campaign_days(spark: SparkSession, folder: str, seed: int = SEED,
                     F.coalesce("negatives", F.lit(0)).cast("bigint").alias("negatives"), ok.alias("ok")))
 
 
+#: Campaign models that are fitted at the same time; each fit is a few small Spark jobs.
+CONCURRENT_FITS = 4
+
+
+def campaign_top_k(models: dict[str, ConverterModel], candidates: DataFrame, k: int, work: str) -> DataFrame:
+    """``(cid, agsid, p0, rank)``: the ``k`` most converter-like candidates of every campaign.
+
+    A score depends only on the binned features, and these allow a few thousand
+    combinations. So candidates are counted per combination, combinations are scored
+    per campaign, and each campaign's cut is found from them. Only then do people
+    join in, and only those at or below a cut. ``candidates`` is read twice.
+    """
+    features = next(iter(models.values())).features
+    # A combination with a null gets no score, as no model knows it.
+    combination = [category(F.col(f)).alias(f) for f in features]
+    combinations = candidates.select(*combination).groupBy(*features).agg(F.count(F.lit(1)).alias("_n"))
+    combinations.write.parquet(f"{work}/combinations")
+    combinations = candidates.sparkSession.read.parquet(f"{work}/combinations")
+    score_many(models, combinations, [*features, "_n"]).write.parquet(f"{work}/scores")
+    scores = candidates.sparkSession.read.parquet(f"{work}/scores")
+    hist = scores.groupBy("cid", rounded(F.col("p0")).alias("_s")).agg(F.sum("_n").alias("_n"))
+    wanted = (scores.join(group_cuts(hist, "cid", k), "cid").where(rounded(F.col("p0")) <= F.col("_cut"))
+              .groupBy(*features).agg(F.collect_list(F.struct("cid", "p0")).alias("_campaigns")))
+    kept = (candidates.select("agsid", *combination).join(wanted, list(features))
+            .select("agsid", F.inline("_campaigns")))
+    return rank_in_groups(kept, "cid", k, work=f"{work}/sorted")
+
+
 def all_campaign_audiences(spark: SparkSession, folder: str, day: str | None = None,
                            k: int = AUDIENCE_SIZE, seed: int = SEED, fraction: float = NEGATIVE_FRACTION,
                            run_time=None, out: str | None = None, report=print) -> DataFrame:
@@ -103,8 +133,8 @@ def all_campaign_audiences(spark: SparkSession, folder: str, day: str | None = N
 
     The training sets come from one shared join and the candidate set is built
     once and stored. Each campaign fits its own model on its small training
-    set; all models then score the shared candidates in one pass and every
-    campaign's top K is cut from one parallel sort. Campaigns whose training
+    set, several at a time; every campaign's top K is then cut from one
+    parallel sort (``campaign_top_k``). Campaigns whose training
     set fails a check are skipped and reported. Audience files are written
     one folder per campaign.
     """
@@ -119,25 +149,28 @@ def all_campaign_audiences(spark: SparkSession, folder: str, day: str | None = N
     candidates = spark.read.parquet(f"{root}/candidates")
     checks = {(r.cid): r for r in stored.groupBy("cid").agg(
         *[F.count_distinct(c).alias(c) for c in CHECKS]).collect()}
-    models = {}
+    fitted = []
     for cid in campaigns:
         row = checks.get(cid)
         failed = [c for c in CHECKS if row is None or row[c] < 2]
         if failed:
             report(f"campaign {cid} skipped on {day}: checks {failed} failed")
             continue
-        # Fits run on the small training sets; scoring below is one pass for all.
+        fitted.append(cid)
+
+    def fit_one(cid: str) -> ConverterModel:
         model = fit(stored.where(F.col("cid") == cid).drop("cid"), check=False)
         model.save(f"{root}/models/{cid}/encoder", f"{root}/models/{cid}/classifier")
-        models[cid] = model
+        return model
+
+    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+        models = dict(zip(fitted, pool.map(fit_one, fitted)))
     schema = "cid string, agsid string, rank int, tag string"
     if not models:
         return spark.createDataFrame([], schema)
-    score_many(models, candidates).write.parquet(f"{root}/scores")
-    scores = spark.read.parquet(f"{root}/scores")
     stamp = RunConfig(day=day, cid="", run_time=run_time).tag_stamp
     tag = F.concat(F.lit("{X:MO!Y:LK!Z:01!C:"), F.col("cid"), F.lit(f"!V:1!T:{stamp}}}"))
-    ranked = top_k_per_group(scores, "cid", k, work=f"{root}/sorted").select("cid", "agsid", "rank", tag.alias("tag"))
+    ranked = campaign_top_k(models, candidates, k, f"{root}/ranking").select("cid", "agsid", "rank", tag.alias("tag"))
     ranked.write.partitionBy("cid").parquet(f"{root}/ranked")
     result = spark.read.schema(schema).parquet(f"{root}/ranked").select("cid", "agsid", "rank", "tag")
     (result.select("cid", F.concat("agsid", F.lit(","), "tag").alias("value"))
