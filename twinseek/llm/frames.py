@@ -12,12 +12,15 @@ from pyspark.sql.types import StructField, StructType
 
 TextScan = Callable[[pa.Array], Sequence]
 
+#: Texts that a scan gets at once, which bounds the memory of a Python worker.
+SCAN_ROWS = 500
+
 
 def annotate(docs: DataFrame, scan: TextScan, fields: Sequence[StructField],
              text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
     """``docs`` with the columns ``fields``, computed by ``scan`` from the texts.
 
-    ``scan`` gets the text column of one Arrow batch and returns one sequence per
+    ``scan`` gets the texts of up to ``SCAN_ROWS`` rows and returns one sequence per
     field. ``keep`` names the input columns to carry along (default: all). A kept
     column with the name of a new field is replaced, as ``withColumn`` does.
     """
@@ -31,7 +34,7 @@ def annotate(docs: DataFrame, scan: TextScan, fields: Sequence[StructField],
 
     def scan_batches(batches):
         target = to_arrow_schema(schema)
-        for batch in batches:
+        for batch in (whole.slice(at, SCAN_ROWS) for whole in batches for at in range(0, whole.num_rows, SCAN_ROWS)):
             found = scan(batch.column(len(kept)))
             columns = [batch.column(i) for i in range(len(kept))]
             for values, field in zip(found, list(target)[len(kept):], strict=True):
