@@ -12,7 +12,6 @@ from __future__ import annotations
 import json
 import os
 import re
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +22,8 @@ from twinseek.llm.frames import annotate
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
-#: Remembered chunks per worker; a full memory is emptied, which costs only time.
-MEMORY_CHUNKS = 150_000
+#: Chunks a worker remembers before it starts afresh; it still looks in the last full memory.
+MEMORY_CHUNKS = 75_000
 _LONG_CHUNK = 200
 
 #: Children of a node of the segment tree.
@@ -111,7 +110,9 @@ class BytePairCodec:
         self.normalize = library.normalizer.normalize_str
         self.split_words = library.pre_tokenizer.pre_tokenize_str
         self.plain = [w for w, _ in self.split_words(self.normalize("Plain letters, too"))] == ["plain", "letters", ",", "too"]
-        self.chunks: dict[str, tuple[int, ...]] = {}
+        #: Token ids of a chunk as the bytes of 32-bit numbers, so that a text's are joined at once.
+        self.chunks: dict[str, bytes] = {}
+        self.older_chunks: dict[str, bytes] = {}
         self.words: dict[str, list[int]] = {}
 
     def _encode_word(self, word: str) -> list[int]:
@@ -126,13 +127,13 @@ class BytePairCodec:
                 self.words[word] = ids
         return ids
 
-    def _encode_chunk(self, chunk: str) -> tuple[int, ...]:
+    def _encode_chunk(self, chunk: str) -> list[int]:
         if self.plain and chunk.isascii():
             # Plain letters, with one closing mark at most, need no general splitter.
             if chunk.isalpha():
-                return tuple(self._encode_word(chunk.lower()))
+                return self._encode_word(chunk.lower())
             if chunk[-1] in ",.;:!?" and chunk[:-1].isalpha():
-                return (*self._encode_word(chunk[:-1].lower()), *self._encode_word(chunk[-1]))
+                return self._encode_word(chunk[:-1].lower()) + self._encode_word(chunk[-1])
         ids: list[int] = []
         for part in self.splitter.split(chunk) if self.splitter and "<" in chunk else [chunk]:
             if part in self.special:
@@ -140,25 +141,28 @@ class BytePairCodec:
             elif part:
                 for word, _ in self.split_words(self.normalize(part)):
                     ids += self._encode_word(word)
-        return tuple(ids)
+        return ids
+
+    def _learn(self, chunk: str) -> bytes:
+        """The ids of a chunk that is not in the current memory."""
+        ids = self.chunks.get(chunk, self.older_chunks.get(chunk))
+        if ids is None:
+            ids = np.array(self._encode_chunk(chunk), np.int32).tobytes()
+        if len(chunk) <= _LONG_CHUNK:
+            if len(self.chunks) >= MEMORY_CHUNKS:
+                self.older_chunks, self.chunks = self.chunks, {}
+            self.chunks[chunk] = ids
+        return ids
 
     def encode(self, text: str) -> np.ndarray:
         if any(c in text for c in _NOT_SPACE):
             chunks = _SPACE.split(text)
         else:
             chunks = text.split()
-        known = self.chunks
-        if len(known) >= MEMORY_CHUNKS:
-            known.clear()
-        parts = []
-        for chunk in chunks:
-            ids = known.get(chunk)
-            if ids is None:
-                ids = self._encode_chunk(chunk)
-                if len(chunk) <= _LONG_CHUNK:
-                    known[chunk] = ids
-            parts.append(ids)
-        return np.fromiter(chain.from_iterable(parts), np.int32)
+        parts = list(map(self.chunks.get, chunks))
+        for at in [i for i, ids in enumerate(parts) if ids is None]:
+            parts[at] = self._learn(chunks[at])
+        return np.frombuffer(b"".join(parts), np.int32)
 
     def decode(self, ids) -> str:
         """The tokens joined by spaces, as the file names no decoder of its own."""
@@ -177,20 +181,24 @@ def codec(path: str | None = None) -> BytePairCodec:
 
 
 def encode_texts(docs: DataFrame, path: str | None = None, text: str = "text",
-                 keep: list[str] | None = None, ids: str = "token_ids") -> DataFrame:
+                 keep: list[str] | None = None, ids: str = "token_ids", decoded: str | None = None) -> DataFrame:
     """``docs`` with the token ids of each whole text.
 
-    A null or empty text has an empty list. The new column replaces one of the same
-    name. ``path`` must be readable on every executor.
+    ``decoded`` names a further column for the text that the ids decode to. A null or
+    empty text has an empty list. New columns replace those of the same name. ``path``
+    must be readable on every executor.
     """
+    fields = [StructField(ids, ArrayType(IntegerType()))] + ([StructField(decoded, StringType())] if decoded else [])
+
     def scan(texts):
-        encode = codec(path).encode
-        rows = [encode(t or "") for t in texts.to_pylist()]
+        coder = codec(path)
+        rows = [coder.encode(t or "") for t in texts.to_pylist()]
         offsets = np.zeros(len(rows) + 1, np.int32)
         np.cumsum([len(r) for r in rows], out=offsets[1:])
-        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *rows])))]
+        lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *rows])))
+        return [lists, [coder.decode(r.tolist()) for r in rows]] if decoded else [lists]
 
-    return annotate(docs, scan, [StructField(ids, ArrayType(IntegerType()))], text, keep)
+    return annotate(docs, scan, fields, text, keep)
 
 
 def decode_ids(rows: DataFrame, path: str | None = None, ids: str = "token_ids",

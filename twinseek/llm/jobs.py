@@ -39,7 +39,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
-    coded = bpe.decode_ids(bpe.encode_texts(_table(spark, folder, "documents"), keep=["doc_id"]))
+    coded = bpe.encode_texts(_table(spark, folder, "documents"), keep=["doc_id"], decoded="decoded")
     ids = F.col("token_ids")
     return coded.select(
         "doc_id", F.size(ids).cast("long").alias("n_tokens"),
