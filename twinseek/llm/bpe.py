@@ -23,7 +23,7 @@ from twinseek.llm.frames import annotate
 DEFAULT_FILE = "word_bpe_49k.json"
 
 #: Chunks a worker remembers before it starts afresh; it still looks in the last full memory.
-MEMORY_CHUNKS = 75_000
+MEMORY_CHUNKS = 250_000
 _LONG_CHUNK = 200
 
 #: Children of a node of the segment tree.
