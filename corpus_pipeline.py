@@ -40,8 +40,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every document, with its language and source."""
-    return bpe.encode_texts(docs, keep=["doc_id", "lang", "source"]).withColumn("n_tokens", F.size("token_ids"))
+    """The token ids of every document, with its language and source.
+
+    Workers still hold memory of the earlier stages, so they remember fewer chunks here.
+    """
+    return bpe.encode_texts(docs, keep=["doc_id", "lang", "source"], remember=75_000).withColumn("n_tokens", F.size("token_ids"))
 
 
 STAGES = [

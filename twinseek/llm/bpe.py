@@ -113,6 +113,7 @@ class BytePairCodec:
         #: Token ids of a chunk as the bytes of 32-bit numbers, so that a text's are joined at once.
         self.chunks: dict[str, bytes] = {}
         self.older_chunks: dict[str, bytes] = {}
+        self.remember = MEMORY_CHUNKS
         self.words: dict[str, list[int]] = {}
 
     def _encode_word(self, word: str) -> list[int]:
@@ -122,7 +123,7 @@ class BytePairCodec:
             symbols = [vocab.get(c) for c in word[:-1]] + [vocab.get(word[-1] + self.suffix)]
             ids = merge_word([s for s in symbols if s is not None], self.ranks, self.merged)
             if len(word) <= _LONG_CHUNK:
-                if len(self.words) >= MEMORY_CHUNKS:
+                if len(self.words) >= self.remember:
                     self.words.clear()
                 self.words[word] = ids
         return ids
@@ -149,7 +150,7 @@ class BytePairCodec:
         if ids is None:
             ids = np.array(self._encode_chunk(chunk), np.int32).tobytes()
         if len(chunk) <= _LONG_CHUNK:
-            if len(self.chunks) >= MEMORY_CHUNKS:
+            if len(self.chunks) >= self.remember:
                 self.older_chunks, self.chunks = self.chunks, {}
             self.chunks[chunk] = ids
         return ids
@@ -181,17 +182,19 @@ def codec(path: str | None = None) -> BytePairCodec:
 
 
 def encode_texts(docs: DataFrame, path: str | None = None, text: str = "text",
-                 keep: list[str] | None = None, ids: str = "token_ids", decoded: str | None = None) -> DataFrame:
+                 keep: list[str] | None = None, ids: str = "token_ids", decoded: str | None = None,
+                 remember: int = MEMORY_CHUNKS) -> DataFrame:
     """``docs`` with the token ids of each whole text.
 
     ``decoded`` names a further column for the text that the ids decode to. A null or
     empty text has an empty list. New columns replace those of the same name. ``path``
-    must be readable on every executor.
+    must be readable on every executor. ``remember`` trades a worker's memory for time.
     """
     fields = [StructField(ids, ArrayType(IntegerType()))] + ([StructField(decoded, StringType())] if decoded else [])
 
     def scan(texts):
         coder = codec(path)
+        coder.remember = remember
         rows = [coder.encode(t or "") for t in texts.to_pylist()]
         offsets = np.zeros(len(rows) + 1, np.int32)
         np.cumsum([len(r) for r in rows], out=offsets[1:])
