@@ -60,6 +60,22 @@ def test_near_duplicates_match_brute_force(spark, docs, no_docs, rows):
     assert all(classes[k] == k for k in (6, 7, 8, 9, 10, 11, 12))
 
 
+def test_near_duplicates_inside_a_family_of_similar_texts(spark):
+    """Texts just below the threshold share buckets, and no pair above it gets lost among them."""
+    frame = sentence(9, 300).split()
+    texts = []
+    for i in range(240):
+        words = list(frame)
+        for k in range(7):
+            words[20 + 40 * k] = f"own{i // 2 if i < 80 and k < 2 else i + 1000}x{k}"
+        texts.append((i, " ".join(words)))
+    sets = [{tuple(t.split()[j:j + 5]) for j in range(296)} for _, t in texts]
+    similar = {(i, j) for i in range(240) for j in range(i) if len(sets[i] & sets[j]) / len(sets[i] | sets[j]) >= 0.8}
+    assert similar == {(i + 1, i) for i in range(0, 80, 2)}
+    found = neardup.near_duplicates(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: i - i % 2 if i < 80 else i for i in range(240)}
+
+
 def test_signatures_estimate_weighted_similarity():
     elements = np.arange(1, 301, dtype=np.uint64)
     left, right = np.where(elements <= 200, 1.5, 0.0), np.where(elements > 50, 1.5, 0.0)

@@ -6,8 +6,10 @@ dart per coordinate makes the signature, and since darts are thrown per text and
 per element and coordinate, a signature costs about ``k log k`` darts plus one step
 per element. Texts that agree on a whole band of coordinates share a bucket. In
 each bucket all members are compared with one hub, the member that shares most
-buckets; rounds with other hubs follow as long as they find links between groups.
-Close calls are settled on the exact sets.
+buckets; a few rounds with other hubs follow while they find links between groups.
+That joins large groups cheaply. Members of a bucket that are still in different
+groups are then all compared with each other, in blocks of bounded size. Close calls
+are settled on the exact sets.
 """
 
 from __future__ import annotations
@@ -30,6 +32,10 @@ BANDS, BAND_ROWS = 30, 5
 COORDINATES = BANDS * BAND_ROWS
 #: Up to so many nodes (8 bytes each) are broadcast to pick their sets; more are joined by a shuffle.
 BROADCAST_NODES = 1_000_000
+#: Rounds with hubs before the members of a bucket are all compared with each other.
+HUB_ROUNDS = 4
+#: Size of the two sides of a comparing block; a text counts as its set and TEXT_BYTES.
+SIDE_BYTES, TEXT_BYTES = (1 << 20, 4 << 20), 1024
 
 _U = np.uint64
 #: Chances of at most 0, 1, 2 ... darts in a cell that expects one, on a 32-bit scale.
@@ -158,6 +164,14 @@ def _jaccard(x: bytes, y: bytes) -> float:
     return both / (len(a) + len(b) - both)
 
 
+def _sets(wanted: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``(node, shingles)`` of the wanted nodes."""
+    wanted = save(wanted.distinct())
+    if wanted.count() <= BROADCAST_NODES:
+        wanted = F.broadcast(wanted)
+    return save(sketches.select("node", "shingles").join(wanted, "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles")))
+
+
 def _links(pairs: DataFrame, nodes: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose sets are similar enough.
 
@@ -168,14 +182,79 @@ def _links(pairs: DataFrame, nodes: DataFrame, sketches: DataFrame, similarity:
     rated = save(_agreement(pairs, "signature", nodes, _same_coordinates, F.col("share") >= similarity - error))
     sure = F.col("share") >= similarity + error
     close = rated.where(~sure).select("a", "b")
-    wanted = save(close.select(F.explode(F.array("a", "b")).alias("node")).distinct())
-    if wanted.count() <= BROADCAST_NODES:
-        wanted = F.broadcast(wanted)
-    sets = save(sketches.select("node", "shingles").join(wanted, "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles")))
+    sets = _sets(close.select(F.explode(F.array("a", "b")).alias("node")), sketches)
     exact = _agreement(close, "shingles", sets, _jaccard, F.col("share") >= similarity)
     return save(rated.where(sure).unionByName(exact).select("a", "b"))
 
 
+def _undecided(members: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """``members`` with each node's ``part``, in the buckets that hold several parts."""
+    known = members.withColumn("part", F.col("node")) if groups is None else \
+        members.join(groups, "node", "left").withColumn("part", F.coalesce("part", "node"))
+    mixed = known.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
+    return save(known.join(mixed.select("bucket"), "bucket", "left_semi"))
+
+
+def linked_parts(block: pa.Table, similarity: float) -> pa.Table:
+    """``(a, b)``: parts of which a text of the block's first side is similar to one of its second side.
+
+    Elements that only one text has add nothing to an intersection; the others are
+    counted by products of 0/1 matrices, some thousand elements at a time.
+    """
+    nodes, first, place = np.unique(block.column("node").to_numpy(), return_index=True, return_inverse=True)
+    parts, second = block.column("part").to_numpy()[first], block.column("second").to_numpy(zero_copy_only=False)
+    left, right = np.unique(place[~second]), np.unique(place[second])
+    sets = [np.frombuffer(x, np.uint32) for x in block.column("shingles").take(pa.array(first)).to_pylist()]
+    sizes = np.array([len(x) for x in sets], np.float32)
+    owner = np.repeat(np.arange(len(nodes)), sizes.astype(np.int64))
+    _, element, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times[element] > 1
+    owner, element = owner[shared], (np.cumsum(times > 1) - 1)[element[shared]]
+    order = np.argsort(element, kind="stable")
+    owner, element = owner[order], element[order]
+    both = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int(element[-1]) + 1 if len(element) else 0, 2048):
+        a, b = np.searchsorted(element, [start, start + 2048])
+        has = np.zeros((len(nodes), 2048), np.float32)
+        has[owner[a:b], element[a:b] - start] = 1
+        both += has[left] @ has[right].T
+    alike = both.astype(np.float64) / (sizes[left][:, None] + sizes[right] - both) >= similarity
+    x, y = np.nonzero(alike & (parts[left][:, None] != parts[right]))
+    links = np.unique(np.sort(np.stack([parts[left[x]], parts[right[y]]], axis=1), axis=1), axis=0)
+    return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+
+def _all_links(members: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """Links between the parts of each bucket, from every pair of its members in different parts.
+
+    Each such pair has a member outside the bucket's largest part. Those members form
+    the first side, all members the second; both sides are cut into slices, and every
+    two slices meet in one block. Buckets with the same members are compared once.
+    """
+    sets = _sets(members.select("node"), sketches)
+    cost = F.octet_length("shingles") + TEXT_BYTES
+    sized = members.select("bucket", "node", "part").join(sets.select("node", cost.alias("cost")), "node")
+    parts = sized.groupBy("bucket", "part").agg(
+        F.sum("cost").alias("cost"), F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("print"))
+    buckets = parts.groupBy("bucket").agg(F.max(F.struct("cost", "part"))["part"].alias("largest"), F.max("cost").alias("most"),
+                                          F.sum("cost").alias("cost"), F.sum("n").alias("n"), F.sum("print").alias("print"))
+    buckets = buckets.groupBy("n", "print").agg(F.min(F.struct("bucket", "largest", "most", "cost")).alias("one")).select(
+        "one.bucket", "one.largest", F.ceil((F.col("one.cost") - F.col("one.most")) / SIDE_BYTES[0]).cast("int").alias("firsts"),
+        F.ceil(F.col("one.cost") / SIDE_BYTES[1]).cast("int").alias("seconds"))
+
+    def cells(second: bool):
+        cut, other = ("seconds", "firsts") if second else ("firsts", "seconds")
+        mine = F.pmod(F.xxhash64("node", F.lit(cut)), F.col(cut)).cast("int")
+        return F.transform(F.sequence(F.lit(0), F.col(other) - 1), lambda i: F.struct(
+            (i if second else mine).alias("i"), (mine if second else i).alias("j"), F.lit(second).alias("second")))
+
+    placed = members.select("bucket", "node", "part").join(buckets, "bucket")
+    spread = placed.select("bucket", "node", "part", F.explode(
+        F.when(F.col("part") == F.col("largest"), cells(True)).otherwise(F.concat(cells(True), cells(False)))).alias("cell"))
+    blocks = spread.select("bucket", "node", "part", "cell.*").join(sets, "node")
+    return save(blocks.groupBy("bucket", "i", "j").applyInArrow(lambda block: linked_parts(block, similarity), "a bigint, b bigint").distinct())
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """``(key, class_id, class_size)`` for every row; near duplicates share ``class_id``.
 
@@ -192,19 +271,29 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     shared = save(members.join(sizes, "bucket"))
     central = shared.groupBy("node").agg(F.sum("size").alias("reach"))
     shared = save(shared.join(central, "node").select("node", "bucket", "reach"))
-    groups, step = None, 0
-    while True:
-        known = shared.withColumn("part", F.col("node")) if groups is None else \
-            shared.join(groups, "node", "left").withColumn("part", F.coalesce("part", "node"))
+    groups = None
+
+    def joined(links: DataFrame) -> DataFrame:
+        return components(links if groups is None else links.unionByName(groups.select(F.col("node").alias("a"), F.col("part").alias("b"))))
+
+    left = _undecided(shared, groups)
+    for step in range(HUB_ROUNDS):
         order = F.col("reach") if step == 0 else F.xxhash64("node", F.lit(step))
-        hubs = known.groupBy("bucket").agg(F.max(F.struct(order.alias("order"), "node", "part")).alias("hub"))
-        pairs = known.join(hubs, "bucket").where("part != hub.part").select(
+        hubs = left.groupBy("bucket").agg(F.max(F.struct(order.alias("order"), "node", "part")).alias("hub"))
+        met = left.join(hubs, "bucket")
+        pairs = met.where("part != hub.part").select(
             F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
         links = _links(pairs, nodes, sketches, similarity)
-        if links.isEmpty():
+        found = not links.isEmpty()
+        if found:
+            groups = joined(links)
+        left = _undecided(met.where("node != hub.node").select("node", "bucket", "reach"), groups)
+        if not found or left.isEmpty():
             break
-        groups = components(links if groups is None else links.unionByName(groups.select(F.col("node").alias("a"), F.col("part").alias("b"))))
-        step += 1
+    if not left.isEmpty():
+        links = _all_links(left, sketches, similarity)
+        if not links.isEmpty():
+            groups = joined(links)
     placed = sketches.select("id", "node")
     if groups is not None:
         placed = placed.join(groups, "node", "left").select("id", F.coalesce("part", "node").alias("node"))
