@@ -79,6 +79,8 @@ PRIORITIES = sorted({priority for priority, _, _ in WORDINGS})
 KEYWORDS = sorted({keyword for _, keyword, _ in WORDINGS})
 #: Words looked at on either side of a keyword.
 REACH = 12
+#: Follows the keyword that a match must cover; never part of a word.
+MARK = "!"
 
 #: Phrases whose places are counted: label and words before "license".
 PHRASES = [("apache", ["apache"]), ("gpl", ["general", "public"]), ("mit", ["mit"])]
@@ -88,7 +90,7 @@ def _rules() -> Column:
     """The rules as one constant array, wordings times names, best priority first."""
     return F.array(*[
         F.struct(F.lit(priority).alias("priority"), F.lit(label).alias("label"), F.lit(keyword).alias("keyword"),
-                 F.lit(f"(?<= )(?:{wording.replace('NAME', name)})(?= )").alias("pattern"))
+                 F.lit(f"(?<= )(?:{wording.replace(keyword, keyword + MARK, 1).replace('NAME', name)})(?= )").alias("pattern"))
         for priority, keyword, wording in WORDINGS for label, name in NAMES.items()])
 
 
@@ -96,7 +98,9 @@ def _detections(words: Column) -> Column:
     """Every rule match as ``(start, stop, priority, label)``, in word positions."""
     def at_keyword(hit: Column) -> Column:
         first = F.greatest(hit["at"] - REACH, F.lit(0))
-        around = F.concat(F.lit(" "), F.array_join(F.slice(words, first + 1, hit["at"] - first + 1 + REACH), " "), F.lit(" "))
+        near = F.concat(F.slice(words, first + 1, hit["at"] - first), F.array(F.concat(hit["word"], F.lit(MARK))),
+                        F.slice(words, hit["at"] + 2, F.lit(REACH)))
+        around = F.concat(F.lit(" "), F.array_join(near, " "), F.lit(" "))
 
         def found(rule: Column) -> Column:
             text = F.call_function("regexp_extract", around, rule["pattern"], F.lit(0))
