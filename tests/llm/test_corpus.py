@@ -117,6 +117,12 @@ def test_tree_weighting_is_a_distribution(spark):
         assert math.isclose(sum(10 ** values[int.from_bytes(context + bytes([b]), "big")] for b in range(256)), 1, rel_tol=1e-6)
 
 
+def test_tree_weighting_uses_six_bytes_of_context(spark):
+    counts = [(int.from_bytes(text, "big"), n) for text, n in ((b"1same 1", 50), (b"2same 2", 50), (b"1same 2", 0), (b"3same 1", 0))]
+    values = [10 ** r["value"] for r in treeweight._fit(spark.createDataFrame(counts, "key bigint, n bigint")).orderBy("key").collect()]
+    assert values[0] > 0.8 and values[1] < 0.2 and values[2] > 0.8 and 0.3 < values[3] < 0.6
+
+
 def test_scores_learn_from_training_texts(spark, docs, no_docs):
     assert treeweight.score_texts(no_docs, F.lit(False)).count() == 0
     assert treeweight.score_texts(docs, F.lit(True)).where("train_tokens != 0 or isnan(score)").count() == 0

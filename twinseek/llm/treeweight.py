@@ -25,7 +25,9 @@ from twinseek.llm import bytescan
 from twinseek.llm.blocks import Lookup, count_blocks, distinct_counts, in_blocks
 from twinseek.llm.components import save
 
-DEPTH = 4
+DEPTH = 6
+#: Groups of contexts by their last two bytes; each is weighted by one task.
+GROUPS = 512
 END_BYTE = 0xFF  # never part of UTF-8 text
 SMOOTHING = 0.1
 
@@ -112,7 +114,7 @@ class _Level:
         mixed = estimates[-1]
         for i in range(len(self.places) - 2, -1, -1):
             share = self.share[i][self.places[i]]
-            mixed = np.where(seen[i], share * estimates[i + 1] + (1 - share) * mixed, shorter)
+            mixed = np.where(seen[i], share * estimates[i + 1] + (1 - share) * mixed, estimates[i + 1])
         return mixed
 
 
@@ -123,36 +125,53 @@ def _sorted_columns(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def _fit(totals: DataFrame) -> DataFrame:
     """``(key, value)``: log10 probability of each gram's last byte after its context.
 
-    The tree below each last context byte is weighted on its own; the root joins the
-    255 decisions of at most 256 such trees.
+    The trees below the last two context bytes are weighted apart from each other. Their
+    sums per last byte and decision, at most 256 times 255, give the two upper levels.
     """
-    by_last = totals.select(F.shiftright("key", 8).bitwiseAND(255).cast("int").alias("last"), "key", "n")
+    grouped = totals.select(F.pmod(F.hash(F.shiftright("key", 8).bitwiseAND(0xFFFF)), F.lit(GROUPS)).alias("group"), "key", "n")
+
+    def slots(grams: np.ndarray, part: _Level) -> np.ndarray:
+        return ((grams >> _U(8)) & _U(0xFF)).astype(np.int64) * 256 + part.node
 
     def summarise(table: pa.Table) -> pa.Table:
         grams, counts = _sorted_columns(table)
-        coded, zeros, ones = np.zeros(256), np.zeros(256), np.zeros(256)
+        found = []
         for level in range(8):
-            part = _Level(grams, counts, level, 1)
-            node = np.zeros(len(part.coded), np.int64)
-            node[part.places[0]] = part.node
-            coded[node], zeros[node], ones[node] = part.coded, part.zeros[0], part.ones[0]
-        return pa.table({"coded": [coded.tolist()], "zeros": [zeros.tolist()], "ones": [ones.tolist()]})
-
-    trees = by_last.groupBy("last").applyInArrow(summarise, "coded array<double>, zeros array<double>, ones array<double>").collect()
-    zeros, ones, coded = (np.sum([r[name] for r in trees], axis=0) if trees else np.zeros(256) for name in ("zeros", "ones", "coded"))
+            part = _Level(grams, counts, level, 2)
+            slot = np.zeros(len(part.coded), np.int64)
+            slot[part.places[0]] = slots(grams, part)
+            slot, place = np.unique(slot, return_inverse=True)
+            found.append([slot, *(np.bincount(place, weights=x) for x in (part.coded, part.zeros[0], part.ones[0]))])
+        return pa.table(dict(zip(("slot", "coded", "zeros", "ones"), (np.concatenate(c) for c in zip(*found)))))
+
+    trees = grouped.groupBy("group").applyInArrow(summarise, "slot bigint, coded double, zeros double, ones double") \
+        .groupBy("slot").agg(*[F.sum(name).alias(name) for name in ("coded", "zeros", "ones")]).toArrow()
+    below, zeros, ones = np.zeros((3, 256 * 256))
+    for name, sums in (("coded", below), ("zeros", zeros), ("ones", ones)):
+        sums[trees.column("slot").to_numpy()] = trees.column(name).to_numpy()
     own = block_estimate(zeros, ones)
-    share = np.exp(own - np.logaddexp(own, coded))
+    mixed = np.logaddexp(own, below)
+    share = np.exp(own - mixed)
+    root_zeros, root_ones, coded = (x.reshape(256, 256).sum(axis=0) for x in (zeros, ones, mixed - math.log(2)))
+    root_own = block_estimate(root_zeros, root_ones)
+    root_share = np.exp(root_own - np.logaddexp(root_own, coded))
+
+    def estimate(bit: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+        return (np.where(bit, ones, zeros) + 0.5) / (zeros + ones + 1)
 
     def predict(table: pa.Table) -> pa.Table:
         grams, counts = _sorted_columns(table)
         total = np.zeros(len(grams))
         for level in range(8):
-            part = _Level(grams, counts, level, 1)
-            root = (np.where(part.bit, ones[part.node], zeros[part.node]) + 0.5) / (zeros[part.node] + ones[part.node] + 1)
-            total += np.log10(share[part.node] * root + (1 - share[part.node]) * part.chance(root))
+            part = _Level(grams, counts, level, 2)
+            slot = slots(grams, part)
+            root = estimate(part.bit, root_zeros[part.node], root_ones[part.node])
+            last = np.where(zeros[slot] + ones[slot] > 0, estimate(part.bit, zeros[slot], ones[slot]), root)
+            longer = share[slot] * last + (1 - share[slot]) * part.chance(last)
+            total += np.log10(root_share[part.node] * root + (1 - root_share[part.node]) * longer)
         return pa.table({"key": grams.view(np.int64), "value": total})
 
-    return by_last.groupBy("last").applyInArrow(predict, "key bigint, value double")
+    return grouped.groupBy("group").applyInArrow(predict, "key bigint, value double")
 
 
 def _block_keys(part: bytescan.Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
