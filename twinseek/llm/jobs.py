@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinseek.llm import bpe, cleaning, contamination, licenses, neardup, personal, secrets, substrings, treeweight, webarchive
+from twinseek.llm import bpe, centroids, cleaning, contamination, licenses, neardup, personal, secrets, substrings, tokenmap, toxicity, treeweight, webarchive
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -106,3 +106,30 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document earlier ones already have, and a digest of the rest."""
     return substrings.remove_repeats(_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, with a digest of the groups."""
+    groups = F.col("groups")
+    aligned = tokenmap.align_texts(_table(spark, folder, "documents"), keep=["doc_id"]).withColumn(
+        "groups", F.when(groups != "", F.sha2(groups, 256)).otherwise(""))
+    return tokenmap.rate_links(aligned).select(
+        "doc_id", F.col("n_left").alias("n_a"), F.col("n_right").alias("n_b"), "n_groups", "n_links", "n_best", "count_sum",
+        F.col("groups").alias("groups_sha256"))
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, with a digest of the cluster's final centroid."""
+    return centroids.cluster_vectors(_table(spark, folder, "embeddings")).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a fifth, chosen by key, is held out of learning."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    grammar = toxicity.learn_grammar(docs, _table(spark, folder, "labels").where(~held_out))
+    score = F.col("toxicity")
+    return toxicity.score_toxicity(docs, grammar, keep=["doc_id"]).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
