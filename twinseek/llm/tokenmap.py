@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +30,11 @@ BYTE_FILE, PIECE_FILE = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 #: How the byte-level tokenizer splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Windows a worker remembers before it starts afresh, and the longest that it remembers, in bytes of ids.
-MEMORY_WINDOWS, LONG_WINDOW = 200_000, 256
+MEMORY_WINDOWS, LONG_WINDOW = 250_000, 256
 #: Rows that one task rates at once.
 BLOCK_ROWS = 4096
 _RIGHT_BITS = 32
+_BETWEEN = b"\xff" * 4
 
 
 def align_window(left: list[int], right: list[int], left_sizes, right_sizes) -> tuple[str, list[int]]:
@@ -40,6 +42,8 @@ def align_window(left: list[int], right: list[int], left_sizes, right_sizes) ->
 
     Both lists cover the same bytes; the sizes give the bytes of each token id.
     """
+    if len(left) == len(right) == 1:
+        return f"{left[0]}|{right[0]}", [left[0] << _RIGHT_BITS | right[0]]
     groups, links = [], []
     i = j = start_i = start_j = 0
     left_end, right_end = left_sizes[left[0]], right_sizes[right[0]]
@@ -47,7 +51,10 @@ def align_window(left: list[int], right: list[int], left_sizes, right_sizes) ->
         links.append(left[i] << _RIGHT_BITS | right[j])
         step_left, step_right = left_end <= right_end, right_end <= left_end
         if step_left and step_right:
-            groups.append(",".join(map(str, left[start_i:i + 1])) + "|" + ",".join(map(str, right[start_j:j + 1])))
+            if start_i == i and start_j == j:
+                groups.append(f"{left[i]}|{right[j]}")
+            else:
+                groups.append(",".join(map(str, left[start_i:i + 1])) + "|" + ",".join(map(str, right[start_j:j + 1])))
             start_i, start_j = i + 1, j + 1
             if start_i == len(left):
                 return ";".join(groups), links
@@ -76,15 +83,18 @@ class TokenAligner:
         self.sizes = [list(map(len, tokens)) for tokens in (self.left, self.right)]
         self.size_arrays = [np.array(s) for s in self.sizes]
         self.spaced = [np.array([t.startswith(b" ") for t in tokens]) for tokens in (self.left, self.right)]
-        self.windows: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
-        self.older_windows: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
+        #: Groups and links by the ids of both sides, with _BETWEEN in the middle.
+        self.windows: dict[bytes, tuple[str, bytes]] = {}
+        self.older_windows: dict[bytes, tuple[str, bytes]] = {}
 
-    def _learn(self, window: tuple[bytes, bytes]) -> tuple[str, bytes]:
+    def _learn(self, window: bytes) -> tuple[str, bytes]:
         found = self.windows.get(window) or self.older_windows.get(window)
         if found is None:
-            groups, links = align_window(*(np.frombuffer(ids, np.int32).tolist() for ids in window), *self.sizes)
-            found = groups, np.array(links, np.int64).tobytes()
-        if len(window[0]) + len(window[1]) <= LONG_WINDOW:
+            ids = memoryview(window).cast("i").tolist()
+            middle = ids.index(-1)
+            groups, links = align_window(ids[:middle], ids[middle + 1:], *self.sizes)
+            found = groups, array("q", links).tobytes()
+        if len(window) <= LONG_WINDOW:
             if len(self.windows) >= MEMORY_WINDOWS:
                 self.older_windows, self.windows = self.windows, {}
             self.windows[window] = found
@@ -109,7 +119,7 @@ class TokenAligner:
             if b"".join(map(self.left.__getitem__, left)) == whole == b"".join(map(self.right.__getitem__, right)):
                 ids = [np.array(left, np.int32), np.array(right, np.int32)]
                 (a, b), (x, y) = self._cuts(ids), [i.tobytes() for i in ids]
-                windows = [(x[i:j], y[k:m]) for i, j, k, m in zip(a, a[1:], b, b[1:])]
+                windows = [x[i:j] + _BETWEEN + y[k:m] for i, j, k, m in zip(a, a[1:], b, b[1:])]
                 found = list(map(self.windows.get, windows))
                 for at in [i for i, known in enumerate(found) if known is None]:
                     found[at] = self._learn(windows[at])
