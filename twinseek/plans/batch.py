@@ -46,8 +46,9 @@ def daily_candidate_backfill(spark: SparkSession, folder: str, out: str | None =
     return table.read(profiles.schema).select("day", *cohorts.CANDIDATE_COLUMNS)
 
 
-def _all_training(tables: Tables, days: list[str] | None, campaigns: list[str] | None,
+def training_rows(tables: Tables, days: list[str] | None, campaigns: list[str] | None,
                   seed: int, fraction: float) -> tuple[DataFrame, list[str]]:
+    """Training rows of several days and campaigns (default: all) from one join, and the campaigns."""
     conv, _ = parse_conversions(tables.conversion_log)
     campaigns = campaigns or _campaigns(conv)
     pairs, _ = parse_id_map(tables.id_map_log)
@@ -71,7 +72,7 @@ def all_campaign_training_sets(spark: SparkSession, folder: str, day: str | None
     shared bid scan and join; written as one Parquet folder per campaign."""
     tables = Tables(spark, folder)
     day = day or tables.default_day()
-    training, _ = _all_training(tables, [day], None, seed, fraction)
+    training, _ = training_rows(tables, [day], None, seed, fraction)
     training = training.drop("day")
     path = out or fresh_dir(spark, "training_sets")
     training.write.partitionBy("cid").parquet(f"{path}/day={day}")
@@ -83,7 +84,7 @@ def trainable_campaign_days(spark: SparkSession, folder: str, seed: int = SEED,
     """For every bid-log day and campaign: label counts and whether a model
     could be fitted, all days and campaigns in one job."""
     tables = Tables(spark, folder)
-    training, campaigns = _all_training(tables, None, None, seed, fraction)
+    training, campaigns = training_rows(tables, None, None, seed, fraction)
     stats = training.groupBy("day", "cid").agg(
         F.sum(F.when(F.col("label") == 1, 1).otherwise(0)).cast("bigint").alias("positives"),
         F.sum(F.when(F.col("label") == 0, 1).otherwise(0)).cast("bigint").alias("negatives"),
@@ -141,7 +142,7 @@ def all_campaign_audiences(spark: SparkSession, folder: str, day: str | None = N
     tables = Tables(spark, folder)
     day = day or tables.default_day()
     root = out or fresh_dir(spark, "audiences")
-    training, campaigns = _all_training(tables, [day], None, seed, fraction)
+    training, campaigns = training_rows(tables, [day], None, seed, fraction)
     training = training.drop("day")
     training.write.partitionBy("cid").parquet(f"{root}/training")
     stored = spark.read.schema(training.schema).parquet(f"{root}/training")

@@ -23,7 +23,7 @@ from twinseek.operators.publish import audience_text, messages, tag_audience
 from twinseek.operators.ranking import top_k
 from twinseek.plans.stages import StageStore
 from twinseek.sources.bids import scoring_bids, training_bids
-from twinseek.sources.sinks import FolderSink, MessageSink, deliver_waves, delivery_label
+from twinseek.sources.sinks import DeliveryRecord, FolderSink, MessageSink, deliver_waves, delivery_label
 from twinseek.sources.tables import Tables
 from twinseek.sources.textlogs import id_pairs, parse_audience_lines, parse_conversions, parse_id_map
 
@@ -199,7 +199,8 @@ class CampaignRun:
         delivery = hashlib.sha256("\n".join(source).encode()).hexdigest()[:32]
         label = delivery_label(self.cfg.cid, self.cfg.day, self.cfg.channel, delivery=delivery)
         sizes = deliver_waves(msgs, self.sink, self.cfg.waves, label=label,
-                              between_waves=self.between_waves, report=self.report)
+                              between_waves=self.between_waves, report=self.report,
+                              record=DeliveryRecord(self.spark, f"{self.store.root.rstrip('/')}/delivered/{delivery}"))
         self.store.commit("published", attempt, self._made_from("published"))
         return sizes
 
@@ -210,12 +211,15 @@ class CampaignRun:
 
     def run(self, stages: tuple[str, ...] = STAGES) -> DataFrame:
         """Run the given stages in order; returns the run's ``(wave, message)``."""
-        runners = {"training": self.run_training, "model": self.run_model,
-                   "audience": self.run_audience, "published": self.run_publish}
         for stage in stages:
-            runners[stage]()
+            self.run_stage(stage)
         return self.messages()
 
+    def run_stage(self, stage: str) -> None:
+        """One stage alone, from what the stages before it saved."""
+        {"training": self.run_training, "model": self.run_model,
+         "audience": self.run_audience, "published": self.run_publish}[stage]()
+
     def completed(self) -> dict[str, bool]:
         """Per stage, whether it and all stages before it are current."""
         done, so_far = {}, True

@@ -31,7 +31,7 @@ from twinseek.operators.model import ConverterModel, TrainingSetError, check_val
 from twinseek.operators.model import fit, model_table
 from twinseek.operators.publish import messages, wave_counts as _wave_counts
 from twinseek.operators.ranking import score_histogram
-from twinseek.plans.campaign import CampaignRun, DayInputs
+from twinseek.plans.campaign import STAGES, CampaignRun, DayInputs
 from twinseek.session import fresh_dir
 from twinseek.sources.bids import web_bids
 from twinseek.sources.sinks import FolderSink, MessageSink, deliver_waves, delivery_label
@@ -373,6 +373,18 @@ def campaign_run(spark: SparkSession, folder: str, day: str | None = None, cid:
     return CampaignRun(tables, cfg, _root(spark, out, cfg), sink, between_waves).run()
 
 
+def campaign_stages(tables: Tables, root: str, day: str, cid: str, sink: MessageSink | None = None, **parameters) -> DataFrame:
+    """The stages of a campaign day as separate runs, which share nothing but the files in ``root``.
+
+    ``tables`` may be the logs in their original folders (``LogFolders``). Returns the
+    delivered ``(wave, message)`` rows.
+    """
+    cfg = RunConfig(day=day, cid=cid, **parameters)
+    for stage in STAGES:
+        CampaignRun(tables, cfg, root, sink).run_stage(stage)
+    return CampaignRun(tables, cfg, root, sink).messages()
+
+
 def resume_campaign(spark: SparkSession, folder: str, root: str, day: str, cid: str,
                     k: int = AUDIENCE_SIZE, fraction: float = NEGATIVE_FRACTION, seed: int = SEED,
                     run_time=None, send_time=None, sink: MessageSink | None = None) -> DataFrame:

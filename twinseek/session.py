@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app: str = "twinseek", master: str | None = None,
@@ -70,6 +70,14 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return work_dir(spark, *parts, uuid.uuid4().hex[:12])
 
 
+def save_rows(rows: DataFrame, *parts: str) -> DataFrame:
+    """Write the rows to a new table below the shared root and read it back, so that
+    later steps neither compute them again nor depend on how they came about."""
+    path = fresh_dir(rows.sparkSession, *(parts or ("tables",)))
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

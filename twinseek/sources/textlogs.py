@@ -17,12 +17,17 @@ CONVERSION_FIELDS = {"cid": 0, "agsid": 6, "evid": 11, "channel": 23, "device":
 CONVERSION_MIN_FIELDS = 25
 
 
-def parse_conversions(conversion_log: DataFrame) -> tuple[DataFrame, DataFrame]:
+#: Position of the field that says when the conversion took place.
+CONVERSION_TIME_FIELD = 1
+
+
+def parse_conversions(conversion_log: DataFrame, **more: int) -> tuple[DataFrame, DataFrame]:
     """Typed conversion rows, one per well-formed line, repeats kept.
 
     Returns ``(rows, quarantine)``. ``rows`` has ``hour, cid_dir, cid, agsid,
-    evid, channel, device, label`` (label is always 1); ``quarantine`` keeps
-    ``hour, cid_dir, line`` of lines with fewer than 25 fields.
+    evid, channel, device, label`` (label is always 1), and further fields that ``more``
+    names with their positions; ``quarantine`` keeps ``hour, cid_dir, line`` of lines
+    with fewer than 25 fields.
     """
     parts = drop_trailing_empty_split(F.col("line"), "\t")
     base = conversion_log.select(
@@ -30,7 +35,7 @@ def parse_conversions(conversion_log: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = F.size("_f") >= CONVERSION_MIN_FIELDS
     rows = base.where(good).select(
         "hour", "cid_dir",
-        *[trim_control(F.col("_f")[i]).alias(name) for name, i in CONVERSION_FIELDS.items()],
+        *[trim_control(F.col("_f")[i]).alias(name) for name, i in (CONVERSION_FIELDS | more).items()],
         F.lit(1).alias("label"),
     )
     quarantine = base.where(~good).select("hour", "cid_dir", "line")
