@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from conftest import sentence
-from twinseek.llm import contamination, neardup, substrings, treeweight, webarchive
+from twinseek.llm import contamination, jobs, neardup, substrings, treeweight, webarchive
 
 
 def test_passages_removed_once(docs, no_docs, rows):
@@ -103,6 +103,28 @@ def test_contamination_equals_exhaustive_search(spark, docs, no_docs):
             assert {i for i, _ in index.search(set(terms), threshold)} == {i for i, s in scores.items() if s >= threshold - 1e-9}
 
 
+def test_short_answers_count_only_after_their_question(spark):
+    items = [(1, "Which far island did the old sailor describe to the children? Zanzibar")]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    texts = [(1, "Well. " + items[0][1] + "! " + sentence(1)), (2, items[0][1].replace("Zanzibar", "Nobody knows that.") + " But Zanzibar is far.")]
+    found = contamination.find_contamination(spark.createDataFrame(texts, "doc_id bigint, text string"), benchmark).collect()
+    assert {r["doc_id"]: len(r["contamination"]) for r in found} == {1: 1, 2: 0}
+
+
+def test_scores_do_not_depend_on_the_number_of_parts(spark, monkeypatch):
+    items = [(i, sentence(50 + i, 12 + i % 7) + " " + sentence(80 + i, 6)) for i in range(40)]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    docs = spark.createDataFrame([(i, sentence(i, 90) + " " + t[:len(t) - i % 9]) for i, t in items], "doc_id bigint, text string")
+
+    def hits():
+        rows = contamination.find_contamination(docs, benchmark).collect()
+        return {(r["doc_id"], h["item"]): (round(h["score"], 9), h["first_word"]) for r in rows for h in r["contamination"]}
+
+    whole = hits()
+    monkeypatch.setattr(contamination, "PART_BYTES", 1000)
+    assert len(whole) >= 40 and hits() == whole
+
+
 def test_tree_weighting_is_a_distribution(spark):
     """The chances of all next bytes after a context sum to one, seen or not."""
     text = b"the cat sat on the mat. the dog sat on the log."
@@ -135,6 +157,11 @@ def test_scores_learn_from_training_texts(spark, docs, no_docs):
 
 def test_archives_round_trip(spark, tmp_path):
     pages = [(i, f"http://example.com/{i}", f"<p>{sentence(i % 30, 50)}</p>") for i in range(80)] + [(80, None, None), (81, "a b\r\nc", "")]
+    odd = spark.createDataFrame([(None, "x", "one"), (None, "y", "one"), (5, "z", "one"), (5, "z", "one")], "page_id bigint, url string, html string")
+    odd.write.parquet(f"{tmp_path}/pages.parquet")
+    back = jobs.archived_pages(spark, str(tmp_path)).collect()
+    assert sorted((r["page_id"] or -1, r["record_type"], r["payload_bytes"], r["problem"]) for r in back) == [
+        (-1, "response", 3, None)] * 2 + [(5, "response", 3, None)] * 2
     table = spark.createDataFrame(pages, "page_id bigint, url string, html string").repartition(3)
     archives = webarchive.write_archives(table, webarchive.archive_folder(spark))
     found = {int(r["page_id"]): r for r in webarchive.read_archives(archives).collect()}

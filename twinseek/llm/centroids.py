@@ -12,8 +12,6 @@ additions or the number of tasks.
 
 from __future__ import annotations
 
-import uuid
-
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -21,9 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
-from twinseek.llm.components import save
+from twinseek.llm.components import save, save_dealt
 from twinseek.llm.packing import pack, unpack
-from twinseek.session import fresh_dir
 
 #: Columns of a block, and vectors that are handled together.
 BLOCK_COLUMNS, TILE_ROWS = 32, 4096
@@ -51,13 +48,11 @@ def _first_centroids(usable: DataFrame, k: int, seed: int, dims: int) -> np.ndar
     return _scaled(np.array([r["vector"] for r in first]), dims)
 
 
-def _save_shards(usable: DataFrame, dims: int) -> str:
-    """Save ``(tile, block, keys, columns)``: each block of columns of each tile of vectors.
+def _shards(usable: DataFrame, dims: int) -> DataFrame:
+    """``(tile, block, keys, columns)``: each block of columns of each tile of vectors.
 
-    The first block also carries the tile's keys. The table is bucketed by tile, so
-    that later joins on the tile do not move it. Returns its name in the catalog.
+    The first block also carries the tile's keys.
     """
-    spark = usable.sparkSession
     schema = StructType([StructField("tile", LongType()), StructField("block", IntegerType()),
                          StructField("keys", ArrayType(usable.schema["key"].dataType)), StructField("columns", BinaryType())])
 
@@ -74,10 +69,7 @@ def _save_shards(usable: DataFrame, dims: int) -> str:
                     [pa.array([tile] * len(slices)), pa.array(range(len(slices)), pa.int32()), lists, pa.array(slices)], names=schema.names)
                 tile += 1
 
-    name, buckets = f"shards_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (usable.mapInArrow(cut, schema).repartition(buckets, "tile").write.bucketBy(buckets, "tile")
-     .option("path", fresh_dir(spark, "tables")).saveAsTable(name))
-    return name
+    return save_dealt(usable.mapInArrow(cut, schema), "tile")
 
 
 def _nearest(shards: DataFrame, centroids: np.ndarray) -> DataFrame:
@@ -140,11 +132,9 @@ def cluster_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
     give no rows. Repeated rows each count. Rounds end early once no centroid moves.
     """
     usable = _usable(vectors, key, vector, dims)
-    spark = vectors.sparkSession
     centroids = _first_centroids(usable, k, seed, dims)
     schema = StructType([StructField("key", usable.schema["key"].dataType), StructField("cluster", IntegerType()), StructField("distance", LongType())])
-    name = _save_shards(usable, dims)
-    shards = spark.table(name)
+    shards = _shards(usable, dims)
     for _ in range(rounds if len(centroids) else 0):
         moved = _moved(shards, centroids)
         if (moved == centroids).all():
@@ -158,8 +148,7 @@ def cluster_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
                                                  names=schema.names)
 
     rows = save(shards.where("block = 0").select("tile", "keys").join(_nearest(shards, centroids), "tile").mapInArrow(spread, schema))
-    spark.sql(f"DROP TABLE {name}")  # only the name; the files stay below the shared folder
     inertia = {r["cluster"]: r["inertia"] for r in rows.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
     figures = [(c, n, sum(inertia.values()), centroids[c].tolist()) for c, n in inertia.items()]
-    table = spark.createDataFrame(figures, "cluster int, cluster_inertia bigint, inertia bigint, centroid array<bigint>")
+    table = vectors.sparkSession.createDataFrame(figures, "cluster int, cluster_inertia bigint, inertia bigint, centroid array<bigint>")
     return rows.join(F.broadcast(table), "cluster").select(F.col("key").alias(key), "cluster", "distance", "cluster_inertia", "inertia", "centroid")

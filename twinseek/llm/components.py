@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,16 @@ def save(rows: DataFrame, *parts: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def save_dealt(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``save``, with the rows dealt into buckets by a key, so that later joins on it do not move them."""
+    spark = rows.sparkSession
+    name, buckets = f"dealt_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows.repartition(buckets, key).write.bucketBy(buckets, key).option("path", fresh_dir(spark, "tables")).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only the name; the files stay
+    return table
+
+
 def _least(edges: DataFrame) -> DataFrame:
     """Each node's smallest neighbour, itself included; counted before the shuffle."""
     return edges.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))

@@ -60,9 +60,30 @@ def _pair_lists(texts: list[str]) -> list[list[int]]:
 
 
 def question_and_answer(text: str) -> tuple[str, str]:
-    """The last sentence is the answer; a single sentence is a question alone."""
+    """The last sentence is the answer; a single sentence is a question alone.
+
+    The answer starts with the question's last word, so that even an answer of one word
+    has a word pair, which is only found right after the question.
+    """
     cut = max((m.end() for m in re.finditer(r"[.?!:]\s+(?=\S)", text)), default=0)
-    return (text[:cut], text[cut:]) if cut else (text, "")
+    last = re.search(r"\w+\W*$", text[:cut])
+    return (text[:cut], text[last.start() if last else cut:]) if cut else (text, "")
+
+
+@dataclass
+class Figures:
+    """What the weights of all items depend on, whatever index they are in."""
+    items: int = 0
+    terms: int = 0
+    longest: int = 2
+    spread: Counter = field(default_factory=Counter)
+
+    def add(self, texts: list[str]) -> None:
+        for terms in filter(None, _pair_lists(texts)):
+            self.items += 1
+            self.terms += len(terms)
+            self.longest = max(self.longest, len(terms) + 1)
+            self.spread.update(set(terms))
 
 
 @dataclass
@@ -78,22 +99,23 @@ class ItemIndex:
     gate: np.ndarray = field(default_factory=lambda: np.zeros(1 << _GATE_BITS, bool))
 
     @classmethod
-    def build(cls, items: list[tuple[object, str]], threshold: float) -> ItemIndex:
-        """Index the items that have at least one word pair."""
+    def build(cls, items: list[tuple[object, str]], threshold: float, figures: Figures | None = None) -> ItemIndex:
+        """Index the items that have at least one word pair; ``figures`` cover the whole benchmark (default: the items)."""
+        if figures is None:
+            figures = Figures()
+            figures.add([text for _, text in items])
         found = [(i, text, terms) for (i, text), terms in zip(items, _pair_lists([t for _, t in items])) if terms]
         index = cls()
         if not found:
             return index
-        spread = Counter(t for _, _, terms in found for t in set(terms))
-        mean = sum(len(terms) for _, _, terms in found) / len(found)
+        spread, mean, index.longest = figures.spread, figures.terms / figures.items, figures.longest
         halves = _pair_lists([half for _, text, _ in found for half in question_and_answer(text)])
         postings, strong = defaultdict(list), set()
         for number, (item, _, terms) in enumerate(found):
             index.ids.append(item)
             index.parts.append((frozenset(halves[2 * number]), frozenset(halves[2 * number + 1])))
-            index.longest = max(index.longest, len(terms) + 1)
             norm = K1 * (1 - B + B * len(terms) / mean)
-            weights = {t: math.log(1 + (len(found) - spread[t] + 0.5) / (spread[t] + 0.5)) * n * (K1 + 1) / (n + norm)
+            weights = {t: math.log(1 + (figures.items - spread[t] + 0.5) / (spread[t] + 0.5)) * n * (K1 + 1) / (n + norm)
                        for t, n in Counter(terms).items()}
             total, weak = sum(weights.values()), 0.0
             for t, w in sorted(weights.items(), key=lambda x: (x[1], x[0])):
@@ -192,7 +214,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     Passages are twice as long as the longest item and overlap by half, so no item
     is cut. Each item is listed once per text, with its best passage. Items without
     two words are never found; null and empty texts hold none. The benchmark is
-    indexed in parts of bounded size; a larger one takes more passes over the texts.
+    indexed in parts of bounded size; a larger one takes more passes over the texts, with
+    the same scores.
     The new column replaces one of the same name.
     """
     items = benchmark.select(F.col(f"`{item_id}`").cast("string").alias("item"), F.col(f"`{item_text}`").cast("string").alias("body")) \
@@ -201,11 +224,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     parts = size // PART_BYTES + 1
     kept = [c for c in (docs.columns if keep is None else keep) if c != "contamination"]
     found = docs.select(*[f"`{c}`" for c in dict.fromkeys([*kept, text])])
-    columns = []
+    columns, figures = [], Figures()
+
+    def part(number: int) -> list[tuple[str, str]]:
+        return sorted((r["item"] or "", r["body"]) for r in items.where(F.pmod(F.xxhash64("item", "body"), F.lit(parts)) == number).collect())
+
+    for number in range(parts):
+        figures.add([body for _, body in part(number)])
     for number in range(parts):
-        mine = items if parts == 1 else items.where(F.pmod(F.xxhash64("item", "body"), F.lit(parts)) == number)
-        index = docs.sparkSession.sparkContext.broadcast(
-            ItemIndex.build(sorted((r["item"] or "", r["body"]) for r in mine.collect()), threshold))
+        index = docs.sparkSession.sparkContext.broadcast(ItemIndex.build(part(number), threshold, figures))
 
         def scan(texts, index=index):
             return [[hits for part in bytescan.slices(texts) for hits in _scan_slice(part, index.value, threshold, min_overlap)]]

@@ -93,7 +93,7 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document."""
-    return neardup.near_duplicates(_table(spark, folder, "documents"))
+    return neardup.near_duplicates(_table(spark, folder, "documents")).select("doc_id", "class_id", "class_size")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,11 +5,11 @@ which hashed darts land; the region's size is the element's weight. The earliest
 dart per coordinate makes the signature, and since darts are thrown per text and not
 per element and coordinate, a signature costs about ``k log k`` darts plus one step
 per element. Texts that agree on a whole band of coordinates share a bucket. In
-each bucket all members are compared with one hub, the member that shares most
-buckets; a few rounds with other hubs follow while they find links between groups.
-That joins large groups cheaply. Members of a bucket that are still in different
+each bucket all members are compared with one hub, and those unlike it with a second
+one. That joins large groups cheaply. Members of a bucket that are still in different
 groups are then all compared with each other, in blocks of bounded size. Close calls
-are settled on the exact sets.
+are settled on the exact sets. These are dealt out by text once and never move again,
+unless they are compared.
 """
 
 from __future__ import annotations
@@ -23,17 +23,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
 from twinseek.llm import bytescan
-from twinseek.llm.components import components, save
+from twinseek.llm.components import save, save_dealt
 from twinseek.llm.frames import annotate
+from twinseek.operators.clusters import connect
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 30, 5
 COORDINATES = BANDS * BAND_ROWS
-#: Up to so many nodes (8 bytes each) are broadcast to pick their sets; more are joined by a shuffle.
-BROADCAST_NODES = 1_000_000
 #: Rounds with hubs before the members of a bucket are all compared with each other.
-HUB_ROUNDS = 4
+HUB_ROUNDS = 2
 #: Size of the two sides of a comparing block; a text counts as its set and TEXT_BYTES.
 SIDE_BYTES, TEXT_BYTES = (1 << 20, 4 << 20), 1024
 
@@ -164,15 +163,7 @@ def _jaccard(x: bytes, y: bytes) -> float:
     return both / (len(a) + len(b) - both)
 
 
-def _sets(wanted: DataFrame, sketches: DataFrame) -> DataFrame:
-    """``(node, shingles)`` of the wanted nodes."""
-    wanted = save(wanted.distinct())
-    if wanted.count() <= BROADCAST_NODES:
-        wanted = F.broadcast(wanted)
-    return save(sketches.select("node", "shingles").join(wanted, "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles")))
-
-
-def _links(pairs: DataFrame, nodes: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+def _links(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose sets are similar enough.
 
     The signature's agreement settles pairs at least five standard errors away from
@@ -181,16 +172,13 @@ def _links(pairs: DataFrame, nodes: DataFrame, sketches: DataFrame, similarity:
     error = 5 * math.sqrt(similarity * (1 - similarity) / COORDINATES)
     rated = save(_agreement(pairs, "signature", nodes, _same_coordinates, F.col("share") >= similarity - error))
     sure = F.col("share") >= similarity + error
-    close = rated.where(~sure).select("a", "b")
-    sets = _sets(close.select(F.explode(F.array("a", "b")).alias("node")), sketches)
-    exact = _agreement(close, "shingles", sets, _jaccard, F.col("share") >= similarity)
+    exact = _agreement(rated.where(~sure).select("a", "b"), "shingles", nodes, _jaccard, F.col("share") >= similarity)
     return save(rated.where(sure).unionByName(exact).select("a", "b"))
 
 
-def _undecided(members: DataFrame, groups: DataFrame | None) -> DataFrame:
+def _undecided(members: DataFrame, groups: DataFrame) -> DataFrame:
     """``members`` with each node's ``part``, in the buckets that hold several parts."""
-    known = members.withColumn("part", F.col("node")) if groups is None else \
-        members.join(groups, "node", "left").withColumn("part", F.coalesce("part", "node"))
+    known = members.join(groups, "node", "left").select("node", "bucket", F.coalesce("root", "node").alias("part"))
     mixed = known.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
     return save(known.join(mixed.select("bucket"), "bucket", "left_semi"))
 
@@ -224,14 +212,14 @@ def linked_parts(block: pa.Table, similarity: float) -> pa.Table:
     return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
 
-def _all_links(members: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+def _all_links(members: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
     """Links between the parts of each bucket, from every pair of its members in different parts.
 
     Each such pair has a member outside the bucket's largest part. Those members form
     the first side, all members the second; both sides are cut into slices, and every
     two slices meet in one block. Buckets with the same members are compared once.
     """
-    sets = _sets(members.select("node"), sketches)
+    sets = nodes.select("node", "shingles")
     cost = F.octet_length("shingles") + TEXT_BYTES
     sized = members.select("bucket", "node", "part").join(sets.select("node", cost.alias("cost")), "node")
     parts = sized.groupBy("bucket", "part").agg(
@@ -256,46 +244,42 @@ def _all_links(members: DataFrame, sketches: DataFrame, similarity: float) -> Da
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
-    """``(key, class_id, class_size)`` for every row; near duplicates share ``class_id``.
+    """``(key, class_id, class_size, class_key, text_hash)`` for every row; near duplicates share a class.
 
-    ``class_id`` is the smallest key of the class (null if it has none). Texts with
+    ``class_id`` is the smallest key of the class (null if it has none). Where keys repeat, two
+    classes can have the same one, but never the same ``class_key``; ``text_hash`` (``xxhash64``)
+    then tells a key's rows apart. Texts with
     equal sets of five-word runs are one node, so copies are never paired with each
     other; null, empty and blank texts form one class. A link needs a Jaccard
     similarity of ``similarity``; classes are the connected components of links.
     """
-    sketches = save(annotate(docs.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").alias("text")), _scan, _SKETCH, keep=["id"]))
-    nodes = save(sketches.where(F.octet_length("shingles") > 0).groupBy("node")
-                 .agg(F.first("bands").alias("bands"), F.first("signature").alias("signature")))
+    body = F.col(f"`{text}`").cast("string")
+    sketches = annotate(docs.select(F.col(f"`{key}`").alias("id"), F.xxhash64(body).alias("text_hash"), body.alias("text")),
+                        _scan, _SKETCH, keep=["id", "text_hash"])
+    placed = save(sketches.select("id", "text_hash", "node"))
+    nodes = save_dealt(sketches.where(F.octet_length("shingles") > 0).groupBy("node").agg(
+        *[F.first(c).alias(c) for c in ("bands", "signature", "shingles")]), "node")
     members = nodes.select("node", F.explode("bands").alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = save(members.join(sizes, "bucket"))
-    central = shared.groupBy("node").agg(F.sum("size").alias("reach"))
-    shared = save(shared.join(central, "node").select("node", "bucket", "reach"))
-    groups = None
+    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
+    left = members = save(members.join(shared, "bucket"))
+    links = None
+    for step in range(HUB_ROUNDS):
+        hubs = left.groupBy("bucket").agg(F.max(F.struct(F.xxhash64("node", F.lit(step)).alias("order"), "node"))["node"].alias("hub"))
+        met = left.join(hubs, "bucket").where("node != hub").select(
+            "node", "bucket", F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+        found = _links(met.select("a", "b").distinct(), nodes, similarity)
+        links = found if links is None else links.unionByName(found)
+        if step < HUB_ROUNDS - 1:
+            left = met.join(found, ["a", "b"], "left_anti").select("node", "bucket")
 
     def joined(links: DataFrame) -> DataFrame:
-        return components(links if groups is None else links.unionByName(groups.select(F.col("node").alias("a"), F.col("part").alias("b"))))
+        return connect(links.select(F.col("a").alias("node"), F.col("b").alias("other")))
 
-    left = _undecided(shared, groups)
-    for step in range(HUB_ROUNDS):
-        order = F.col("reach") if step == 0 else F.xxhash64("node", F.lit(step))
-        hubs = left.groupBy("bucket").agg(F.max(F.struct(order.alias("order"), "node", "part")).alias("hub"))
-        met = left.join(hubs, "bucket")
-        pairs = met.where("part != hub.part").select(
-            F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
-        links = _links(pairs, nodes, sketches, similarity)
-        found = not links.isEmpty()
-        if found:
-            groups = joined(links)
-        left = _undecided(met.where("node != hub.node").select("node", "bucket", "reach"), groups)
-        if not found or left.isEmpty():
-            break
+    groups = joined(links)
+    left = _undecided(members, groups)
     if not left.isEmpty():
-        links = _all_links(left, sketches, similarity)
-        if not links.isEmpty():
-            groups = joined(links)
-    placed = sketches.select("id", "node")
-    if groups is not None:
-        placed = placed.join(groups, "node", "left").select("id", F.coalesce("part", "node").alias("node"))
+        groups = joined(_all_links(left, nodes, similarity).unionByName(groups.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+    placed = placed.join(groups, "node", "left").select("id", "text_hash", F.coalesce("root", "node").alias("node"))
     classes = placed.groupBy("node").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size"))
-    return placed.join(classes, "node").select(F.col("id").alias(key), "class_id", "class_size")
+    return placed.join(classes, "node").select(
+        F.col("id").alias(key), "class_id", "class_size", F.col("node").alias("class_key"), "text_hash")

@@ -41,12 +41,12 @@ def payload_digest(payload: bytes) -> str:
 
 
 def build_record(page_id, url: str | None, payload: bytes, refers_to, date: str) -> bytes:
-    """One WARC/1.1 record; a revisit (``refers_to`` given) leaves the payload out."""
+    """One WARC/1.1 record; a revisit (``refers_to`` given) leaves the payload out, and a null id is empty."""
     kind = "response" if refers_to is None else "revisit"
     block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     if refers_to is None:
         block += payload
-    headers = [("WARC-Type", kind), ("WARC-Record-ID", f"<urn:page:{page_id}>"), ("WARC-Date", date),
+    headers = [("WARC-Type", kind), ("WARC-Record-ID", f"<urn:page:{'' if page_id is None else page_id}>"), ("WARC-Date", date),
                ("WARC-Payload-Digest", f"sha1:{payload_digest(payload)}"), ("Content-Type", "application/http; msgtype=response"),
                ("Content-Length", str(len(block)))]
     if url:
@@ -94,7 +94,7 @@ def parse_record(record: bytes) -> dict:
             return broken("payload digest differs")
     elif out["refers_to"] is None:
         return broken("revisit without target")
-    return out | {"problem": None}
+    return out | {"page_id": out["page_id"] or None, "problem": None}
 
 
 def open_shared(path: str):
@@ -165,7 +165,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
 
     Returns ``(path, records)`` of the finished archives, saved as a table so that
     nothing is written twice. An archive closes at about ARCHIVE_BYTES of records.
-    Rows with a null id get the id ``None``; repeated rows are written each.
+    Rows with a null id are read back with one; repeated rows are written each.
     """
     def write(batches):
         records, size = [], 0
