@@ -21,10 +21,12 @@ def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate class; repeated rows once."""
-    classes = neardup.near_duplicates(docs)
-    first = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("first_id"))
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    """The document with the smallest id of each near-duplicate class, nulls first; repeated rows once."""
+    rows = neardup.near_duplicates(docs)
+    first = rows.groupBy("class_key").agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select(
+        F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_hash"))
+    mine = docs["doc_id"].eqNullSafe(first["first_id"]) & (F.xxhash64(docs["text"]) == first["first_hash"])
+    return docs.join(first, mine, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
