@@ -47,8 +47,12 @@ def profile_counts(pairs: DataFrame, activity: DataFrame, keys: Sequence[str],
     device that very many keys share.
     """
     links = pairs.select(*dict.fromkeys([*keys, *on]))
-    per_site = links.join(activity, list(on)).groupBy(*keys, "site").agg(
-        F.bit_or("hours_mask").alias("hours_mask"), F.sum("bids").alias("bids"))
+    return credited_counts(links.join(activity, list(on)), keys)
+
+
+def credited_counts(credited: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``hourcount, sitecount, bidcount`` per key from activity rows that carry the keys."""
+    per_site = credited.groupBy(*keys, "site").agg(F.bit_or("hours_mask").alias("hours_mask"), F.sum("bids").alias("bids"))
     return per_site.groupBy(*keys).agg(
         F.bit_count(F.bit_or("hours_mask")).cast("bigint").alias("hourcount"),
         F.count(F.lit(1)).alias("sitecount"),

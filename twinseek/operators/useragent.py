@@ -4,9 +4,9 @@ per-device multi-hot vector.
 The rule table is small and fixed (priority, pattern, family). It is read once
 and compiled into a single ``CASE WHEN ua RLIKE p1 THEN f1 WHEN ...`` column in
 priority order, so the first matching rule is the lowest priority, and a
-pattern that starts with ``(?i)`` matches case-insensitively. Each distinct
-user-agent string is classified once, and the classification is joined back to
-the (much larger) bid rows on the string.
+pattern that starts with ``(?i)`` matches case-insensitively. Callers reduce the bids
+to one row per device and string first, so few rows are classified and none are joined
+back on the string.
 """
 
 from __future__ import annotations
@@ -43,15 +43,8 @@ def ua_families(bids: DataFrame, rules: list[tuple[int, str, str]]) -> DataFrame
 
 
 def with_family(rows: DataFrame, rules: list[tuple[int, str, str]]) -> DataFrame:
-    """Adds ``family`` to rows with a ``ua`` column.
-
-    Distinct strings are classified once, then joined back null-safely; the
-    join is broadcast by adaptive execution only when the distinct table is
-    measured small.
-    """
-    mapping = rows.select("ua").distinct().select(
-        F.col("ua").alias("_ua"), family_of(F.col("ua"), rules).alias("family"))
-    return rows.join(mapping, rows["ua"].eqNullSafe(mapping["_ua"])).drop("_ua")
+    """Adds ``family`` to rows with a ``ua`` column; reduce them to distinct strings first."""
+    return rows.withColumn("family", family_of(F.col("ua"), rules))
 
 
 def vocabulary(rows: DataFrame, rules: list[tuple[int, str, str]]) -> DataFrame:

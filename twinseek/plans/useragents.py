@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinseek.functions.bins import bid_ip_rate, hour_bin, ip_bin, site_ip_rate, ua_bin
-from twinseek.operators.profile import profile, profile_counts, site_activity
-from twinseek.operators.useragent import load_rules, multi_hot, ua_families, vocabulary, vocabulary_model
+from twinseek.operators.profile import with_bins
+from twinseek.operators.useragent import family_of, load_rules, multi_hot, ua_families, vocabulary, vocabulary_model
 from twinseek.operators.useragent import with_family
 from twinseek.session import fresh_dir
 from twinseek.sources.bids import scoring_rows, web_bids
@@ -61,30 +61,34 @@ def ua_multi_hot(spark: SparkSession, folder: str, day: str | None = None, width
     return multi_hot(rows, load_rules(tables.ua_rules), labels, width)
 
 
-def _as_activity(values: DataFrame) -> DataFrame:
-    """Distinct ``(aguserid, site)`` values shaped as site activity."""
-    return values.distinct().select("aguserid", "site", F.lit(0).alias("hours_mask"), F.lit(1).alias("bids"))
+SITE, IP, AGENT = range(3)
 
 
 def extended_profile(spark: SparkSession, folder: str, day: str | None = None) -> DataFrame:
     """The candidate profile plus distinct IPs and user-agent families per
-    person and their bins."""
+    person and their bins.
+
+    Sites, IPs and user agents are three kinds of values of one reduced table, so the bids
+    are read once and meet the identity map once.
+    """
     tables = Tables(spark, folder)
     day = day or tables.default_day()
     rows = scoring_rows(tables.bid_log, day).where(F.col("hour").isNotNull())
-    pairs = id_pairs(tables.id_map_log, day)
-    base = profile(pairs, site_activity(rows.select("aguserid", "site", "hour")))
-    rules = load_rules(tables.ua_rules)
-    # Distinct IPs and families per person reuse the site counting of the
-    # profile (values as "sites"), which also covers devices shared by many.
-    fams = with_family(rows.select("aguserid", "ua").distinct(), rules).select("aguserid", F.col("family").alias("site"))
-    ips = rows.where(F.col("ip").isNotNull()).select("aguserid", F.col("ip").alias("site"))
-    ip_counts = profile_counts(pairs, _as_activity(ips), ["agsid"]).select(
-        "agsid", F.col("sitecount").alias("ipcount"))
-    ua_counts = profile_counts(pairs, _as_activity(fams), ["agsid"]).select(
-        "agsid", F.col("sitecount").alias("uacount"))
-    out = (base.join(ip_counts, "agsid", "left").join(ua_counts, "agsid", "left")
-           .na.fill(0, ["ipcount", "uacount"]))
+    kinds = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(c).alias("value"))
+                                for kind, c in ((SITE, "site"), (IP, "ip"), (AGENT, "ua"))])).alias("seen")
+    reduced = rows.select("aguserid", "hour", kinds).groupBy("aguserid", "seen.kind", "seen.value").agg(
+        F.bit_or(F.expr("shiftleft(1, hour)")).alias("hours_mask"), F.count(F.lit(1)).alias("bids"))
+    family = family_of(F.col("value"), load_rules(tables.ua_rules))
+    reduced = reduced.where((F.col("kind") != IP) | F.col("value").isNotNull()).withColumn(
+        "value", F.when(F.col("kind") == AGENT, family).otherwise(F.col("value")))
+    values = id_pairs(tables.id_map_log, day).join(reduced, "aguserid").groupBy("agsid", "kind", "value").agg(
+        F.bit_or("hours_mask").alias("hours_mask"), F.sum("bids").alias("bids"))
+    site = F.col("kind") == SITE
+    counts = values.groupBy("agsid").agg(
+        F.bit_count(F.bit_or(F.when(site, F.col("hours_mask")))).cast("bigint").alias("hourcount"),
+        F.count_if(site).alias("sitecount"), F.sum(F.when(site, F.col("bids"))).alias("bidcount"),
+        F.count_if(F.col("kind") == IP).alias("ipcount"), F.count_if(F.col("kind") == AGENT).alias("uacount"))
+    out = with_bins(counts)
     return out.select(
         "agsid", "hourcount", "sitecount", "sitenum", "bidcount", "bidnum", "bidhourrate", "sitehourrate",
         F.col("ipcount").cast("bigint"), F.col("uacount").cast("bigint"),
