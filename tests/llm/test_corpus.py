@@ -3,6 +3,7 @@
 import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -125,7 +126,20 @@ def test_scores_do_not_depend_on_the_number_of_parts(spark, monkeypatch):
     assert len(whole) >= 40 and hits() == whole
 
 
-def test_tree_weighting_is_a_distribution(spark):
+def log_chances(counts):
+    """Chances of all grams from one tree weighting, and from one that is summed over groups of contexts."""
+    keys = np.array(sorted(counts), np.uint64)
+    amounts = np.array([counts[k] for k in keys.tolist()], float)
+    group = (keys >> np.uint64(8)) % np.uint64(1 << 16) % np.uint64(3)
+    parts = [treeweight.summarise_trees(keys[group == g], amounts[group == g]) for g in range(3) if (group == g).any()]
+    upper = treeweight.UpperLevels(*(np.concatenate([p[c] for p in parts]) for c in ("slot", "coded", "zeros", "ones")))
+    whole = treeweight.UpperLevels(**treeweight.summarise_trees(keys, amounts)).log_chances(keys, amounts)
+    for g in range(3):
+        assert np.allclose(upper.log_chances(keys[group == g], amounts[group == g]), whole[group == g])
+    return dict(zip(keys.tolist(), whole.tolist()))
+
+
+def test_tree_weighting_is_a_distribution():
     """The chances of all next bytes after a context sum to one, seen or not."""
     text = b"the cat sat on the mat. the dog sat on the log."
     counts = {}
@@ -134,14 +148,14 @@ def test_tree_weighting_is_a_distribution(spark):
         counts[key] = counts.get(key, 0) + 1
     contexts = [b"the ", b" sat", b"zzzz", b"zthe"]
     asked = {int.from_bytes(c + bytes([b]), "big"): 0 for c in contexts for b in range(256)} | counts
-    values = {r["key"]: r["value"] for r in treeweight._fit(spark.createDataFrame(list(asked.items()), "key bigint, n bigint")).collect()}
+    values = log_chances(asked)
     for context in contexts:
         assert math.isclose(sum(10 ** values[int.from_bytes(context + bytes([b]), "big")] for b in range(256)), 1, rel_tol=1e-6)
 
 
-def test_tree_weighting_uses_six_bytes_of_context(spark):
+def test_tree_weighting_uses_six_bytes_of_context():
     counts = [(int.from_bytes(text, "big"), n) for text, n in ((b"1same 1", 50), (b"2same 2", 50), (b"1same 2", 0), (b"3same 1", 0))]
-    values = [10 ** r["value"] for r in treeweight._fit(spark.createDataFrame(counts, "key bigint, n bigint")).orderBy("key").collect()]
+    values = [10 ** value for _, value in sorted(log_chances(dict(counts)).items())]
     assert values[0] > 0.8 and values[1] < 0.2 and values[2] > 0.8 and 0.3 < values[3] < 0.6
 
 
@@ -155,6 +169,28 @@ def test_scores_learn_from_training_texts(spark, docs, no_docs):
     assert found[0]["n_known"] == found[0]["n_tokens"] == 81
 
 
+def test_scores_equal_plain_version(spark, docs, rows):
+    """Word frequencies and tree weighting against plain Python over all contexts of each text."""
+    held = {k for k, _ in rows if k % 3 == 1}
+    found = {r["doc_id"]: r for r in treeweight.score_texts(docs, F.col("doc_id") % 3 == 1).collect()}
+    bodies = {k: re.sub("[A-Z]", lambda m: m[0].lower(), t or "") for k, t in rows}
+    words = {k: re.findall(r"[^\x20\x09-\x0D]+", t) + [None] for k, t in bodies.items()}
+    counts = Counter(w for k, ws in words.items() if k not in held for w in ws)
+    total = sum(counts.values())
+    grams = {}
+    for k, t in bodies.items():
+        padded = bytes(6) + t.encode() + b"\xff"
+        grams[k] = [int.from_bytes(padded[i:i + 7], "big") for i in range(len(padded) - 6)]
+    learned = Counter({g: 0 for gs in grams.values() for g in gs})
+    learned.update(g for k, gs in grams.items() if k not in held for g in gs)
+    chances = log_chances(learned)
+    for k, ws in words.items():
+        base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in ws)
+        assert (found[k]["n_tokens"], found[k]["n_known"], found[k]["train_tokens"]) == (len(ws), sum(counts[w] > 0 for w in ws), total)
+        assert math.isclose(found[k]["base_score"], base, rel_tol=1e-9)
+        assert math.isclose(found[k]["score"], sum(chances[g] for g in grams[k]), rel_tol=1e-3, abs_tol=1e-3 * len(grams[k]))
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(i, f"http://example.com/{i}", f"<p>{sentence(i % 30, 50)}</p>") for i in range(80)] + [(80, None, None), (81, "a b\r\nc", "")]
     odd = spark.createDataFrame([(None, "x", "one"), (None, "y", "one"), (5, "z", "one"), (5, "z", "one")], "page_id bigint, url string, html string")

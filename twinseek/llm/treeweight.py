@@ -7,8 +7,9 @@ texts compared with its longer contexts. The score is the text's log10 probabili
 its end included; dividing by the length gives the code length per byte.
 
 Contexts, words and their counts are never broadcast: each block of texts asks for
-the ones it holds (see ``blocks``). A context that training never saw passes on the
-estimate of the next shorter one.
+the ones it holds (see ``blocks``). They travel as sorted, compressed lists, one per block
+and group of contexts, and come back with their chances. A context that training never
+saw passes on the estimate of the next shorter one.
 """
 
 from __future__ import annotations
@@ -23,11 +24,14 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, St
 
 from twinseek.llm import bytescan
 from twinseek.llm.blocks import Lookup, count_blocks, distinct_counts, in_blocks
-from twinseek.llm.components import save
+from twinseek.llm.components import save_dealt
+from twinseek.llm.packing import expand, expand_sorted, squeeze, squeeze_sorted
 
 DEPTH = 6
-#: Groups of contexts by their last two bytes; each is weighted by one task.
-GROUPS = 512
+#: Groups of contexts by their last two bytes, each weighted by one task, and groups of words.
+GROUPS, WORD_GROUPS = 512, 64
+#: Logarithms of chances travel as multiples of one part in so many.
+LOG_PARTS = 4096
 END_BYTE = 0xFF  # never part of UTF-8 text
 SMOOTHING = 0.1
 
@@ -118,60 +122,50 @@ class _Level:
         return mixed
 
 
-def _sorted_columns(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return table.column("key").to_numpy().view(np.uint64), table.column("n").to_numpy().astype(np.float64)
+def _slots(grams: np.ndarray, part: _Level) -> np.ndarray:
+    """The last context byte and the decision of every gram as one number."""
+    return ((grams >> _U(8)) & _U(0xFF)).astype(np.int64) * 256 + part.node
 
 
-def _fit(totals: DataFrame) -> DataFrame:
-    """``(key, value)``: log10 probability of each gram's last byte after its context.
+def summarise_trees(grams: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+    """What the two upper levels need from the trees below the last two context bytes, summed per slot."""
+    found = []
+    for level in range(8):
+        part = _Level(grams, counts, level, 2)
+        slot = np.zeros(len(part.coded), np.int64)
+        slot[part.places[0]] = _slots(grams, part)
+        slot, place = np.unique(slot, return_inverse=True)
+        found.append([slot, *(np.bincount(place, weights=x) for x in (part.coded, part.zeros[0], part.ones[0]))])
+    return dict(zip(("slot", "coded", "zeros", "ones"), (np.concatenate(c) for c in zip(*found))))
 
-    The trees below the last two context bytes are weighted apart from each other. Their
-    sums per last byte and decision, at most 256 times 255, give the two upper levels.
-    """
-    grouped = totals.select(F.pmod(F.hash(F.shiftright("key", 8).bitwiseAND(0xFFFF)), F.lit(GROUPS)).alias("group"), "key", "n")
 
-    def slots(grams: np.ndarray, part: _Level) -> np.ndarray:
-        return ((grams >> _U(8)) & _U(0xFF)).astype(np.int64) * 256 + part.node
+class UpperLevels:
+    """Contexts of one byte and of none, from the summaries of all longer ones: at most 256 times 255 decisions."""
+
+    def __init__(self, slot: np.ndarray, coded: np.ndarray, zeros: np.ndarray, ones: np.ndarray):
+        below, self.zeros, self.ones = (np.bincount(slot, weights=x, minlength=256 * 256) for x in (coded, zeros, ones))
+        own = block_estimate(self.zeros, self.ones)
+        mixed = np.logaddexp(own, below)
+        self.share = np.exp(own - mixed)
+        self.root_zeros, self.root_ones, coded = (x.reshape(256, 256).sum(axis=0) for x in (self.zeros, self.ones, mixed - math.log(2)))
+        own = block_estimate(self.root_zeros, self.root_ones)
+        self.root_share = np.exp(own - np.logaddexp(own, coded))
+
+    def log_chances(self, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """log10 probability of each gram's last byte after its context; the grams hold whole trees."""
+
+        def estimate(bit: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+            return (np.where(bit, ones, zeros) + 0.5) / (zeros + ones + 1)
 
-    def summarise(table: pa.Table) -> pa.Table:
-        grams, counts = _sorted_columns(table)
-        found = []
-        for level in range(8):
-            part = _Level(grams, counts, level, 2)
-            slot = np.zeros(len(part.coded), np.int64)
-            slot[part.places[0]] = slots(grams, part)
-            slot, place = np.unique(slot, return_inverse=True)
-            found.append([slot, *(np.bincount(place, weights=x) for x in (part.coded, part.zeros[0], part.ones[0]))])
-        return pa.table(dict(zip(("slot", "coded", "zeros", "ones"), (np.concatenate(c) for c in zip(*found)))))
-
-    trees = grouped.groupBy("group").applyInArrow(summarise, "slot bigint, coded double, zeros double, ones double") \
-        .groupBy("slot").agg(*[F.sum(name).alias(name) for name in ("coded", "zeros", "ones")]).toArrow()
-    below, zeros, ones = np.zeros((3, 256 * 256))
-    for name, sums in (("coded", below), ("zeros", zeros), ("ones", ones)):
-        sums[trees.column("slot").to_numpy()] = trees.column(name).to_numpy()
-    own = block_estimate(zeros, ones)
-    mixed = np.logaddexp(own, below)
-    share = np.exp(own - mixed)
-    root_zeros, root_ones, coded = (x.reshape(256, 256).sum(axis=0) for x in (zeros, ones, mixed - math.log(2)))
-    root_own = block_estimate(root_zeros, root_ones)
-    root_share = np.exp(root_own - np.logaddexp(root_own, coded))
-
-    def estimate(bit: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-        return (np.where(bit, ones, zeros) + 0.5) / (zeros + ones + 1)
-
-    def predict(table: pa.Table) -> pa.Table:
-        grams, counts = _sorted_columns(table)
         total = np.zeros(len(grams))
         for level in range(8):
             part = _Level(grams, counts, level, 2)
-            slot = slots(grams, part)
-            root = estimate(part.bit, root_zeros[part.node], root_ones[part.node])
-            last = np.where(zeros[slot] + ones[slot] > 0, estimate(part.bit, zeros[slot], ones[slot]), root)
-            longer = share[slot] * last + (1 - share[slot]) * part.chance(last)
-            total += np.log10(root_share[part.node] * root + (1 - root_share[part.node]) * longer)
-        return pa.table({"key": grams.view(np.int64), "value": total})
-
-    return grouped.groupBy("group").applyInArrow(predict, "key bigint, value double")
+            slot = _slots(grams, part)
+            root = estimate(part.bit, self.root_zeros[part.node], self.root_ones[part.node])
+            last = np.where(self.zeros[slot] + self.ones[slot] > 0, estimate(part.bit, self.zeros[slot], self.ones[slot]), root)
+            longer = self.share[slot] * last + (1 - self.share[slot]) * part.chance(last)
+            total += np.log10(self.root_share[part.node] * root + (1 - self.root_share[part.node]) * longer)
+        return total
 
 
 def _block_keys(part: bytescan.Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -183,8 +177,19 @@ def _block_keys(part: bytescan.Slice) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return words, np.concatenate([part.row_of(starts), np.arange(part.rows)]), grams, gram_rows
 
 
+_LISTS = "block int, group int, keys binary, amounts binary"
+
+
+def _as_lists(lists: list[tuple[int, int, np.ndarray, np.ndarray]]) -> pa.Table:
+    """Rows of ``_LISTS`` from ``(block, group, sorted keys, an amount for each)``."""
+    blocks, groups = ([row[i] for row in lists] for i in (0, 1))
+    return pa.table({"block": pa.array(blocks, pa.int32()), "group": pa.array(groups, pa.int32()),
+                     "keys": pa.array([squeeze_sorted(row[2]) for row in lists], pa.binary()),
+                     "amounts": pa.array([squeeze(row[3]) for row in lists], pa.binary())})
+
+
 def _list_keys(table: pa.Table) -> pa.Table:
-    """The distinct keys of a block with their counts in training texts."""
+    """The distinct keys of a block with their counts in training texts, a list per group."""
     training = ~table.column("held_out").to_numpy()
     keys, counts = [], []
     for part in bytescan.slices(table.column("text")):
@@ -198,7 +203,25 @@ def _list_keys(table: pa.Table) -> pa.Table:
             merged = distinct_counts(keys, counts)
             keys, counts = [merged[0]], [merged[1]]
     found, amount = distinct_counts(keys, counts)
-    return pa.table({"block": np.full(len(found), table.column("block")[0].as_py(), np.int32), "key": found.view(np.int64), "n": amount})
+    group = np.where(found >= _WORD, GROUPS + found % _U(WORD_GROUPS), bytescan.mix((found >> _U(8)) & _U(0xFFFF)) % _U(GROUPS)).astype(np.int64)
+    order = np.argsort(group, kind="stable")
+    cuts = np.searchsorted(group[order], np.arange(GROUPS + WORD_GROUPS + 1))
+    block = table.column("block")[0].as_py()
+    return _as_lists([(block, g, found[order[a:b]], amount[order[a:b]]) for g, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a])
+
+
+def _merge(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The key lists of all blocks of a group, and their distinct keys with summed counts."""
+    lists = [expand_sorted(k) for k in table.column("keys").to_pylist()]
+    return lists, *distinct_counts(lists, [expand(a).astype(np.int64) for a in table.column("amounts").to_pylist()])
+
+
+def _summarise(table: pa.Table) -> pa.Table:
+    """Tree summaries of a group of contexts; a group of words gives its tokens and kinds in slot -1."""
+    _, keys, counts = _merge(table)
+    if table.column("group")[0].as_py() < GROUPS:
+        return pa.table(summarise_trees(keys, counts.astype(np.float64)))
+    return pa.table({"slot": [-1], "coded": [float(counts.sum())], "zeros": [float((counts > 0).sum())], "ones": [0.0]})
 
 
 def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -210,17 +233,29 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     out. Without training texts every bit is a coin toss. Repeated rows each count.
     """
     blocks = in_blocks(docs, key, text, count_blocks(docs, text), held_out=F.coalesce(held_out, F.lit(True)))
-    asked = save(blocks.groupBy("block").applyInArrow(_list_keys, "block int, key bigint, n bigint"))
-    totals = save(asked.groupBy("key").agg(F.sum("n").alias("n")))
-    words = totals.where("key < 0")
-    seen = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count_if(F.col("n") > 0).alias("kinds")).first()
-    tokens, divisor = seen["tokens"], seen["tokens"] + SMOOTHING * (seen["kinds"] + 1)
-    values = words.select("key", F.col("n").cast("double").alias("value")).unionByName(_fit(totals.where("key >= 0")))
-    answers = asked.select("block", "key").join(values, "key")
+    asked = save_dealt(blocks.groupBy("block").applyInArrow(_list_keys, _LISTS), "group")
+    sums = asked.groupBy("group").applyInArrow(_summarise, "slot bigint, coded double, zeros double, ones double") \
+        .groupBy("slot").agg(*[F.sum(name).alias(name) for name in ("coded", "zeros", "ones")]).toPandas().set_index("slot")
+    tokens, kinds = (int(sums[c].get(-1, 0)) for c in ("coded", "zeros"))
+    divisor = tokens + SMOOTHING * (kinds + 1)
+    sums = sums[sums.index >= 0]
+    upper = UpperLevels(sums.index.to_numpy(np.int64), *(sums[c].to_numpy(float) for c in ("coded", "zeros", "ones")))
+
+    def answer(table: pa.Table) -> pa.Table:
+        """The lists of a group with the count of each word, or the chance of each gram, over all training texts."""
+        lists, keys, counts = _merge(table)
+        group = table.column("group")[0].as_py()
+        values = counts if group >= GROUPS else np.rint(-LOG_PARTS * upper.log_chances(keys, counts.astype(np.float64))).astype(np.int64)
+        return _as_lists([(block, group, mine, values[np.searchsorted(keys, mine)])
+                          for block, mine in zip(table.column("block").to_pylist(), lists)])
+
+    answers = asked.groupBy("group").applyInArrow(answer, _LISTS)
 
     def score(block: pa.Table, known: pa.Table) -> pa.Table:
-        lookup = Lookup(known.column("key").to_numpy().view(np.uint64))
-        value = known.column("value").to_numpy()
+        lists = [expand_sorted(k) for k in known.column("keys").to_pylist()]
+        scale = [1 if g >= GROUPS else -1 / LOG_PARTS for g in known.column("group").to_pylist()]
+        value = np.concatenate([expand(a) * s for a, s in zip(known.column("amounts").to_pylist(), scale)])
+        lookup = Lookup(np.concatenate(lists))
         columns = []
         for part in bytescan.slices(block.column("text")):
             found, word_rows, grams, gram_rows = _block_keys(part)
