@@ -30,6 +30,8 @@ from twinseek.llm.packing import expand, expand_sorted, squeeze, squeeze_sorted
 DEPTH = 6
 #: Groups of contexts by their last two bytes, each weighted by one task, and groups of words.
 GROUPS, WORD_GROUPS = 512, 64
+#: Size of a block of texts, and lists of keys that are held before they are merged; both bound a worker's memory.
+BLOCK_BYTES, MERGE_LISTS = 16 << 20, 64
 #: Logarithms of chances travel as multiples of one part in so many.
 LOG_PARTS = 4096
 END_BYTE = 0xFF  # never part of UTF-8 text
@@ -199,7 +201,7 @@ def _list_keys(table: pa.Table) -> pa.Table:
             some = distinct_counts([found], [learned[rows]])
             keys.append(some[0])
             counts.append(some[1])
-        if len(keys) >= 256:
+        if len(keys) >= MERGE_LISTS:
             merged = distinct_counts(keys, counts)
             keys, counts = [merged[0]], [merged[1]]
     found, amount = distinct_counts(keys, counts)
@@ -232,7 +234,7 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     text counting as a word. A null text is empty; a null condition counts as held
     out. Without training texts every bit is a coin toss. Repeated rows each count.
     """
-    blocks = in_blocks(docs, key, text, count_blocks(docs, text), held_out=F.coalesce(held_out, F.lit(True)))
+    blocks = in_blocks(docs, key, text, count_blocks(docs, text, BLOCK_BYTES), held_out=F.coalesce(held_out, F.lit(True)))
     asked = save_dealt(blocks.groupBy("block").applyInArrow(_list_keys, _LISTS), "group")
     sums = asked.groupBy("group").applyInArrow(_summarise, "slot bigint, coded double, zeros double, ones double") \
         .groupBy("slot").agg(*[F.sum(name).alias(name) for name in ("coded", "zeros", "ones")]).toPandas().set_index("slot")
