@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("bid_log", "conversion_log", "id_map_log", "audience_lines", "ua_rules")
+TABLES = ("bid_log", "conversion_log", "id_map_log", "audience_lines", "delivery_log", "ad_log", "ua_rules")
 
 
 def data_dir(sf: str) -> str:

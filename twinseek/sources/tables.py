@@ -19,6 +19,7 @@ class Tables:
       with the snapshot ``day``.
     * ``audience_lines`` -- staged ``agsid,tag`` audience lines per ``cid`` and ``day``.
     * ``delivery_log``   -- one row per batch of tag messages that the sink acknowledged.
+    * ``ad_log``         -- one row per ad bought because a device carried a campaign's tag.
     * ``ua_rules``       -- user-agent family rules (priority, pattern, family).
 
     Every reader is lazy; filters and projections reach the Parquet scan.
@@ -50,6 +51,10 @@ class Tables:
     def delivery_log(self) -> DataFrame:
         return self.read("delivery_log")
 
+    @property
+    def ad_log(self) -> DataFrame:
+        return self.read("ad_log")
+
     @property
     def ua_rules(self) -> DataFrame:
         return self.read("ua_rules")
