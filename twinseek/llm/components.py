@@ -1,11 +1,10 @@
-"""Connected components of an edge table, without collecting the graph."""
+"""Intermediate tables in the shared folder."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from twinseek.session import fresh_dir
 
@@ -25,33 +24,3 @@ def save_dealt(rows: DataFrame, key: str) -> DataFrame:
     table = spark.table(name)
     spark.sql(f"DROP TABLE {name}")  # only the name; the files stay
     return table
-
-
-def _least(edges: DataFrame) -> DataFrame:
-    """Each node's smallest neighbour, itself included; counted before the shuffle."""
-    return edges.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-
-
-def components(edges: DataFrame) -> DataFrame:
-    """``(node, part)`` for every node of ``edges`` (a, b); ``part`` is its component's smallest node.
-
-    Alternates two steps until nothing changes: every node points its larger
-    neighbours at its smallest one, then its smaller neighbours. Edges never grow in
-    number and the steps needed grow with the logarithm of the longest path.
-    """
-    edges = save(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
-    while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = (both.join(_least(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-                 .where("a != b").distinct())
-        large = save(large)
-        low = _least(large)
-        small = (large.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-                 .unionByName(low.select("a", F.col("low").alias("b"))).where("a != b").distinct())
-        edges = save(small)
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("part")).unionByName(
-                edges.select(F.col("b").alias("node"), F.col("b").alias("part")).distinct())
-        before = state
