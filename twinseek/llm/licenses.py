@@ -1,84 +1,28 @@
 """Find licence statements with ordered signature rules, in DataFrame functions only.
 
-A text is lower-cased and cut into words. Rules are tried only around the keyword
-that each of them names, and only in texts that hold such a keyword. Every rule has
-a priority; a detection is dropped when it lies inside another one of the same or a
-better priority.
+A text is lower-cased and cut into words. The signatures of ``license_rules`` are
+tried only around the keyword that each of them marks, and only in texts that hold
+such a keyword. Every rule has a priority; a detection is dropped when it lies inside
+another one of the same or a better priority. Time grows with the length of a text
+and its keywords, not with their square.
 """
 
 from __future__ import annotations
 
+import json
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinseek.llm.arrays import bind, running
+from twinseek.llm.license_rules import RULES
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-#: Licence label and how its name is written, in lower-case words.
-NAMES = {
-    "afl": "academic free|afl",
-    "agpl": "(?:gnu )?(?:affero general public|agpl)",
-    "apache": "apache(?: software)?",
-    "artistic": "artistic",
-    "bsd": "(?:new |modified |simplified |revised |original )?(?:[0234] clause )?bsd(?: [0234] clause)?",
-    "boost": "boost software|boost",
-    "cc-by": "(?:cc by|creative commons attribution)(?! (?:nc|nd|sa|non|no|share))",
-    "cc-by-nc": "(?:cc by nc|creative commons attribution non ?commercial)(?! (?:nd|sa|no|share))",
-    "cc-by-nc-nd": "cc by nc nd|creative commons attribution non ?commercial no ?deriv[a-z]*",
-    "cc-by-nc-sa": "cc by nc sa|creative commons attribution non ?commercial share ?alike",
-    "cc-by-nd": "cc by nd|creative commons attribution no ?deriv[a-z]*",
-    "cc-by-sa": "cc by sa|creative commons attribution share ?alike",
-    "cc0": "cc0|cc zero|creative commons zero",
-    "cddl": "common development and distribution|cddl",
-    "cecill": "cecill",
-    "cpl": "common public|cpl",
-    "ecl": "educational community|ecl",
-    "epl": "eclipse public|epl",
-    "eupl": "european union public|eupl",
-    "gfdl": "(?:gnu )?(?:free documentation|gfdl|fdl)",
-    "gpl": "(?:gnu )?(?:general public|gpl)",
-    "ipl": "ibm public",
-    "isc": "isc",
-    "json": "json",
-    "lgpl": "(?:gnu )?(?:(?:lesser|library) general public|lgpl)",
-    "lppl": "latex project public|lppl",
-    "mit": "mit|expat",
-    "mpl": "mozilla public|mpl",
-    "ms-pl": "microsoft public|ms pl",
-    "ms-rl": "microsoft reciprocal|ms rl",
-    "ncsa": "university of illinois|ncsa",
-    "odbl": "open database|odbl",
-    "ofl": "(?:sil )?open font|ofl",
-    "openssl": "openssl",
-    "osl": "open software|osl",
-    "php": "php",
-    "postgresql": "postgresql",
-    "psf": "python software foundation|psf",
-    "qpl": "q public|qpl",
-    "ruby": "ruby",
-    "sleepycat": "sleepycat",
-    "unlicense": "unlicense",
-    "vim": "vim",
-    "w3c": "w3c(?: software)?",
-    "wtfpl": "wtfpl",
-    "x11": "x11",
-    "zlib": "zlib(?: libpng)?",
-    "zpl": "zope public|zpl",
-}
-
-#: Priority (1 is best), keyword and wording of a statement; NAME stands for the name.
-WORDINGS = [
-    (1, "licensed", "(?:dual )?licensed (?:to you )?under (?:the )?(?:terms of )?(?:the )?(?:NAME)(?: licen[cs]e)?"),
-    (1, "license", "(?:released|distributed|published|available|provided) under (?:the )?(?:terms of )?(?:the )?(?:NAME) license"),
-    (1, "spdx", "spdx license identifier (?:NAME)"),
-    (2, "license", "(?:NAME)(?: public)? license"),
-    (2, "licence", "(?:NAME)(?: public)? licence"),
-    (3, "license", "license (?:is |type )?(?:the )?(?:NAME)"),
-]
-PRIORITIES = sorted({priority for priority, _, _ in WORDINGS})
-KEYWORDS = sorted({keyword for _, keyword, _ in WORDINGS})
 #: Words looked at on either side of a keyword.
-REACH = 12
+REACH = 24
 #: Follows the keyword that a match must cover; never part of a word.
 MARK = "!"
 
@@ -86,57 +30,78 @@ MARK = "!"
 PHRASES = [("apache", ["apache"]), ("gpl", ["general", "public"]), ("mit", ["mit"])]
 
 
-def _rules() -> Column:
-    """The rules as one constant array, wordings times names, best priority first."""
-    return F.array(*[
-        F.struct(F.lit(priority).alias("priority"), F.lit(label).alias("label"), F.lit(keyword).alias("keyword"),
-                 F.lit(f"(?<= )(?:{wording.replace(keyword, keyword + MARK, 1).replace('NAME', name)})(?= )").alias("pattern"))
-        for priority, keyword, wording in WORDINGS for label, name in NAMES.items()])
+def rules_by_keyword() -> dict[str, list[tuple[int, str, str]]]:
+    """Priority, label and pattern of the rules of every keyword."""
+    rules: dict[str, list[tuple[int, str, str]]] = {}
+    for line in RULES.strip().splitlines():
+        priority, label, pattern = line.split(" ", 2)
+        rules.setdefault(re.search("([a-z0-9]+)" + MARK, pattern)[1], []).append((int(priority), label, pattern))
+    return rules
+
+
+KEYWORDS = rules_by_keyword()
+PRIORITIES = (1, 2, 3)
+DETECTION = "struct<start:bigint,back:bigint,priority:int,label:string>"
+
+
+def _literal_rules() -> Column:
+    """The rules as one constant array, grouped by keyword."""
+    rows = [{"keyword": keyword, "rules": [
+        {"priority": priority, "label": label, "pattern": f"(?<= )(?:{pattern})(?= )"} for priority, label, pattern in rules]}
+        for keyword, rules in KEYWORDS.items()]
+    return F.from_json(F.lit(json.dumps(rows)), "array<struct<keyword:string,rules:array<struct<priority:int,label:string,pattern:string>>>>")
+
+
+def _spaces(value: Column) -> Column:
+    return F.length(value) - F.length(F.replace(value, F.lit(" "), F.lit("")))
 
 
 def _detections(words: Column) -> Column:
-    """Every rule match as ``(start, stop, priority, label)``, in word positions."""
-    def at_keyword(hit: Column) -> Column:
-        first = F.greatest(hit["at"] - REACH, F.lit(0))
-        near = F.concat(F.slice(words, first + 1, hit["at"] - first), F.array(F.concat(hit["word"], F.lit(MARK))),
-                        F.slice(words, hit["at"] + 2, F.lit(REACH)))
-        around = F.concat(F.lit(" "), F.array_join(near, " "), F.lit(" "))
-
-        def found(rule: Column) -> Column:
-            text = F.call_function("regexp_extract", around, rule["pattern"], F.lit(0))
-            start = F.call_function("regexp_instr", around, rule["pattern"])
-            before = F.call_function("substring", around, F.lit(1), start - 1)
-            begin = first + F.length(before) - F.length(F.replace(before, F.lit(" "), F.lit(""))) - 1
-            size = F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
-            return F.when(start > 0, F.struct(begin.cast("long").alias("start"), (begin + size).cast("long").alias("stop"),
-                                              rule["priority"].alias("priority"), rule["label"].alias("label")))
-
-        mine = F.filter(_rules(), lambda rule: rule["keyword"] == hit["word"])
-        return F.filter(F.transform(mine, found), lambda d: d.isNotNull())
-
-    hits = F.filter(F.transform(words, lambda w, i: F.when(w.isin(KEYWORDS), F.struct(w.alias("word"), i.alias("at")))),
-                    lambda h: h.isNotNull())
-    return F.array_distinct(F.flatten(F.transform(hits, at_keyword)))
+    """Every rule match as ``(start, -stop, priority, label)``, in word positions."""
+    def around(word: Column, at: Column) -> Column:
+        first = F.greatest(at - REACH, F.lit(0))
+        near = F.concat(F.slice(words, first + 1, at - first), F.array(F.concat(word, F.lit(MARK))), F.slice(words, at + 2, F.lit(REACH)))
+        return F.struct(_spelled(word).alias("word"), at.alias("at"),
+                        _spelled(F.concat(F.lit(" "), F.array_join(near, " "), F.lit(" "))).alias("text"))
+
+    def match(hit: Column, rule: Column) -> Column:
+        def place(text: Column) -> Column:
+            start = hit["at"] - _spaces(F.substring_index(text, MARK, 1))
+            return F.when(text != "", F.struct(start.cast("long").alias("start"), (-(start + _spaces(text) + 1)).cast("long").alias("back"),
+                                               rule["priority"].alias("priority"), rule["label"].alias("label")))
+        return bind(F.call_function("regexp_extract", hit["text"], rule["pattern"], F.lit(0)), place)
+
+    def of_keyword(hits: Column, group: Column) -> Column:
+        # One rule after the other, each over all places, so that a pattern is compiled once.
+        return bind(F.filter(hits, lambda h: h["word"] == group["keyword"]), lambda mine: F.when(F.size(mine) > 0, F.flatten(
+            F.transform(group["rules"], lambda rule: F.transform(mine, lambda hit: match(hit, rule)))))
+            .otherwise(F.array().cast(f"array<{DETECTION}>")))
+
+    places = F.filter(F.transform(words, lambda w, i: F.when(w.isin(_variants()), around(w, i))), lambda h: h.isNotNull())
+    found = bind(places, lambda hits: F.flatten(F.transform(_literal_rules(), lambda group: of_keyword(hits, group))))
+    return F.filter(found, lambda d: d.isNotNull())
+
+
+def _spelled(value: Column) -> Column:
+    return F.replace(value, F.lit("licence"), F.lit("license"))
+
+
+def _variants() -> list[str]:
+    return sorted({*KEYWORDS, *(k.replace("license", "licence") for k in KEYWORDS)})
 
 
 def _unsuppressed(found: Column) -> Column:
     """Detections that no other of the same or a better priority contains."""
-    order = F.array_sort(F.transform(found, lambda d: F.struct(
-        d["start"].alias("start"), (-d["stop"]).alias("back"), d["priority"].alias("priority"), d["label"].alias("label"))))
-    empty = F.struct(*[F.lit(-1).cast("long").alias(f"reach{p}") for p in PRIORITIES],
-                     F.filter(found, lambda d: F.lit(False)).alias("kept"))
-
-    def step(state: Column, d: Column) -> Column:
+    def step(reached: Column, d: Column) -> tuple[Column, Column]:
         stop = -d["back"]
-        reach = F.greatest(*[F.when(d["priority"] >= p, state[f"reach{p}"]).otherwise(-1) for p in PRIORITIES])
-        one = F.array(F.struct(d["start"].alias("start"), stop.alias("stop"), d["priority"].alias("priority"),
-                               d["label"].alias("label")))
-        return F.struct(
-            *[F.when(d["priority"] == p, F.greatest(state[f"reach{p}"], stop)).otherwise(state[f"reach{p}"]).alias(f"reach{p}")
-              for p in PRIORITIES],
-            F.when(reach >= stop, state["kept"]).otherwise(F.concat(state["kept"], one)).alias("kept"))
+        covered = F.greatest(*[F.when(d["priority"] >= p, reached[f"p{p}"]).otherwise(-1) for p in PRIORITIES])
+        stands = F.array(F.struct(d["start"].alias("start"), stop.alias("stop"), d["priority"].alias("priority"), d["label"].alias("label")))
+        return (F.struct(*[F.when(d["priority"] == p, F.greatest(reached[f"p{p}"], stop)).otherwise(reached[f"p{p}"]).alias(f"p{p}")
+                           for p in PRIORITIES]),
+                F.when(covered < stop, stands).otherwise(F.slice(stands, 1, 0)))
 
-    return F.aggregate(order, empty, step, lambda state: state["kept"])
+    nothing = F.struct(*[F.lit(-1).cast("long").alias(f"p{p}") for p in PRIORITIES])
+    return running(F.sort_array(found), nothing, "array<struct<start:bigint,stop:bigint,priority:int,label:string>>", step)
 
 
 def _places(words: Column) -> Column:
@@ -166,7 +131,7 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     pieces = F.split(F.translate(body, UPPER, LOWER), _BETWEEN_WORDS, -1)
     count = F.size(pieces) - (F.get(pieces, F.lit(0)) == "").cast("int") \
         - ((F.size(pieces) > 1) & (F.element_at(pieces, -1) == "")).cast("int")
-    likely = body.rlike("(?i)licen[cs]e|spdx")
+    likely = F.arrays_overlap(pieces, F.array(*map(F.lit, _variants())))
     words = F.when(likely, F.filter(pieces, lambda w: w != "")).otherwise(F.array().cast("array<string>"))
     return (docs.withColumn("license_words", count.cast("long"))
             .withColumn("licenses", words)
