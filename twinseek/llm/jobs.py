@@ -72,7 +72,7 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
     return personal.scan_personal(_table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id", *[_count_kind(spans, kind) for kind in personal.CERTAIN],
-        F.sha2(written(F.filter(spans, lambda s: s["kind"] != "contact")), 256).alias("base_sha256"), written(spans).alias("spans"))
+        F.sha2(written(F.filter(spans, lambda s: s["kind"].isin(*personal.CERTAIN))), 256).alias("base_sha256"), written(spans).alias("spans"))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Find personal data in texts with weak supervision, in DataFrame functions only.
 
 Strict patterns give the certain spans. Looser candidates (numbers without a country
-code, spelled-out mail addresses) are judged by labelers that vote for or against
-each span: its shape, gazetteers of codes and domains, and the words before it.
+code, spelled-out mail addresses, postal addresses, names of people) are judged by
+labelers that vote for or against each span: its shape, gazetteers of codes, domains
+and names, and the words before it.
 Expectation-maximisation over the counts of vote patterns estimates how reliable
 each labeler is. The resulting soft labels train the final span classifier, a naive
 Bayes model over votes, kind and length. Only counts of patterns leave the
@@ -17,8 +18,30 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinseek.llm.arrays import bind, running
+
 CERTAIN = ("email", "ip", "card", "phone")
-KINDS = (*CERTAIN, "contact")
+CANDIDATES = ("contact", "address", "person")
+KINDS = (*CERTAIN, *CANDIDATES)
+
+#: Common first names of several languages.
+FIRST_NAMES = (
+    "Adam", "Ahmed", "Alan", "Alice", "Amanda", "Amy", "Ana", "Andrea", "Andrew", "Angela", "Ann", "Anna", "Anne", "Anthony",
+    "Antonio", "Barbara", "Benjamin", "Brian", "Carlos", "Carol", "Catherine", "Charles", "Christine", "Christopher", "Claire",
+    "Daniel", "David", "Deborah", "Diana", "Donald", "Dorothy", "Edward", "Elena", "Elizabeth", "Emily", "Emma", "Eric", "Eva",
+    "Fatima", "Francesco", "Frank", "George", "Giovanni", "Hans", "Helen", "Henry", "Ivan", "Jack", "James", "Jan", "Jane",
+    "Jason", "Jean", "Jennifer", "Jessica", "Joan", "John", "Jonathan", "Jose", "Joseph", "Juan", "Julia", "Julie", "Karen",
+    "Katherine", "Kevin", "Klaus", "Laura", "Linda", "Lisa", "Luca", "Lucy", "Luis", "Marco", "Margaret", "Maria", "Marie",
+    "Mark", "Martha", "Martin", "Mary", "Matthew", "Michael", "Michelle", "Mohammed", "Nancy", "Nicole", "Olivia", "Pablo",
+    "Patricia", "Patrick", "Paul", "Pedro", "Peter", "Philip", "Pierre", "Rachel", "Rebecca", "Richard", "Robert", "Ruth",
+    "Samuel", "Sandra", "Sarah", "Scott", "Sofia", "Sophie", "Stefan", "Stephen", "Steven", "Susan", "Thomas", "Timothy",
+    "Ursula", "Victor", "Walter", "William", "Wolfgang")
+TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Professor", "Herr", "Frau", "Monsieur", "Madame", "Signor", "Signora", "Don", "Doña")
+#: Follow a first name in names of places, prizes and institutions.
+NOT_SURNAMES = ("Street", "Road", "Avenue", "Square", "Park", "College", "University", "School", "Hospital", "Hotel", "County",
+                "Island", "River", "Lake", "Prize", "Award", "Museum", "Church", "Cathedral", "Airport", "Day", "Inc", "Ltd")
+
+STREET_WORDS = r"(?:Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Boulevard|Blvd|Court|Terrace)\b"
 
 #: Each pattern consumes its whole run at once, so long runs cost linear time.
 PATTERNS = {
@@ -28,6 +51,12 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     "contact": r"(?<![0-9A-Za-z+.,(-]|[0-9] )(?:\(?[0-9]{2,4}\)?[ ./-]{1,2}[0-9]{2,4}[ ./-][0-9]{2,4}(?![0-9.,]|[ -][0-9])"
                r"|[A-Za-z0-9._]{2,64} ?(?:\(at\)|\[at\]| at ) ?[A-Za-z0-9-]{2,64} ?(?:\(dot\)|\[dot\]| dot ) ?[a-z]{2,10}\b)",
+    "address": r"(?=[0-9\p{Lu}])(?<![\p{L}\p{N}])(?:[0-9]{1,5}[A-Za-z]? (?:\p{Lu}\p{Ll}{1,30} ){1,3}" + STREET_WORDS +
+               r"|\p{Lu}\p{Ll}{1,30}(?:straße|strasse|weg|gasse|platz|allee) [0-9]{1,4}[a-z]?\b"
+               r"|[0-9]{1,4},? (?:rue|avenue|boulevard|chemin) (?:de |du |des |la )?\p{Lu}\p{Ll}{1,30}"
+               r"|(?:Calle|Avenida|Via|Viale|Piazza) \p{Lu}\p{Ll}{1,30},? [0-9]{1,4}\b)",
+    "person": rf"(?=[A-Z])(?<![\p{{L}}\p{{N}}])(?:(?:{'|'.join(TITLES)})\.? (?:\p{{Lu}}\p{{Ll}}{{1,30}} )?|(?:{'|'.join(FIRST_NAMES)}) (?:\p{{Lu}}\. )?)"
+              r"\p{Lu}\p{Ll}{1,30}(?!\p{L})",
 }
 #: Cheap tests that a text must pass before the pattern is run.
 GATES = {
@@ -36,6 +65,9 @@ GATES = {
     "card": r"[0-9](?:[\x20-]?[0-9]){15}",
     "phone": r"\+[0-9][\x20().0-9-]",
     "contact": r"[0-9]{2}\)?[ ./-]{1,2}[0-9]{2,4}[ ./-][0-9]{2}|[(\[ ]dot[)\] ]",
+    "address": r"[0-9](?:[A-Za-z]? (?:\p{Lu}\p{Ll}{1,30} ){1,3}" + STREET_WORDS + r"|,? (?:rue|avenue|boulevard|chemin) "
+               r"|(?<=(?:straße|strasse|weg|gasse|platz|allee) [0-9])|(?<=(?:Calle|Avenida|Via|Viale|Piazza) \p{L}{2,31},? [0-9]))",
+    "person": rf"(?=[A-Z])(?<![\p{{L}}\p{{N}}])(?:{'|'.join((*TITLES, *FIRST_NAMES))})\.? \p{{Lu}}",
 }
 
 TOP_DOMAINS = ("com", "org", "net", "edu", "gov", "info", "io", "eu", "de", "fr", "es", "it", "uk", "nl", "at", "ch")
@@ -45,9 +77,10 @@ CONTACT_WORDS = ("call", "phone", "tel", "mobile", "cell", "fax", "contact", "ma
                  "kontakt", "appel", "llam", "ssn", "social security", "card", "address")
 OTHER_WORDS = ("version", "isbn", "issn", "order", "invoice", "figure", "page", "section", "score", "between", "release",
                "date", "article", "build")
+PERSON_WORDS = ("name", "signed", "regards", "sincerely", "dear", "contact", "born", "patient", "customer", "by", "from", "with", "heißt", "nom")
+ADDRESS_WORDS = ("address", "live", "lives", "lived", "reside", "ship to", "deliver", "located", "office", "home", "mail", "visit", "at",
+                 "wohnt", "adresse", "anschrift", "habite", "vive", "direcci")
 BEFORE_CHARS = 40
-#: Patterns of the votes, kinds and length classes that a span can have.
-MAX_PATTERNS = 27 * len(KINDS) * 4
 
 
 def _digits(value: Column) -> Column:
@@ -77,21 +110,18 @@ def _valid(kind: str, value: Column) -> Column:
 
 def _spans(body: Column, kind: str) -> Column:
     """Matches as ``(start, stop, value, before)``; the pieces between them give the positions."""
-    pattern = F.lit(PATTERNS[kind])
-    pieces, values = F.split(body, PATTERNS[kind], -1), F.regexp_extract_all(body, pattern, F.lit(0))
-    pairs = F.transform(values, lambda v, i: F.struct(F.get(pieces, i).alias("gap"), v.alias("value")))
-    none = F.array().cast("array<struct<start:bigint,stop:bigint,value:string,before:string>>")
+    pairs = F.filter(F.zip_with(F.split(body, PATTERNS[kind], -1), F.regexp_extract_all(body, F.lit(PATTERNS[kind]), F.lit(0)),
+                                lambda gap, value: F.struct(gap.alias("gap"), value.alias("value"))), lambda p: p["value"].isNotNull())
+    spans = "array<struct<start:bigint,stop:bigint,value:string,before:string>>"
 
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
+    def step(at: Column, pair: Column) -> tuple[Column, Column]:
+        start = at + F.length(pair["gap"])
         stop = start + F.length(pair["value"])
         before = F.substring(pair["gap"], F.greatest(F.length(pair["gap"]) - BEFORE_CHARS, F.lit(0)) + 1, F.lit(BEFORE_CHARS))
         one = F.array(F.struct(start.alias("start"), stop.alias("stop"), pair["value"].alias("value"), before.alias("before")))
-        return F.struct(stop.alias("at"), F.when(_valid(kind, pair["value"]), F.concat(state["found"], one))
-                        .otherwise(state["found"]).alias("found"))
+        return stop, F.when(_valid(kind, pair["value"]), one).otherwise(F.array().cast(spans))
 
-    found = F.aggregate(pairs, F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("found")), step, lambda s: s["found"])
-    return F.when(body.rlike(GATES[kind]), found).otherwise(none)
+    return F.when(body.rlike(GATES[kind]), running(pairs, F.lit(0).cast("bigint"), spans, step)).otherwise(F.array().cast(spans))
 
 
 def _has(text: Column, words: tuple[str, ...]) -> Column:
@@ -102,6 +132,14 @@ def _votes(kind: str, span: Column) -> list[Column]:
     """Votes of the shape, gazetteer and context labelers: 1 for, -1 against, 0 none."""
     value = span["value"]
     dated = value.rlike(r"^(?:(?:19|20)[0-9]{2}[ ./-]{1,2}[0-9]{2}[ ./-][0-9]{2}|[0-9]{2}[./-][0-9]{2}[./-](?:19|20)?[0-9]{2})$")
+    if kind == "person":
+        titled, place = value.rlike(r"^(?:" + "|".join(TITLES) + r")\b"), value.rlike(" (?:" + "|".join(NOT_SURNAMES) + ")$")
+        return [F.when(place, -1).when(titled, 1).otherwise(0),
+                F.when(place, -1).when(value.rlike(r"\b(?:" + "|".join(FIRST_NAMES) + r")\b"), 1).otherwise(0),
+                F.when(_has(span["before"], PERSON_WORDS), 1).otherwise(0)]
+    if kind == "address":
+        return [F.when(value.rlike("^[0-9]{1,4}[A-Za-z]?,? |[0-9][a-z]?$"), 1).otherwise(0), F.lit(0),
+                F.when(_has(span["before"], ADDRESS_WORDS), 1).when(_has(span["before"], OTHER_WORDS), -1).otherwise(0)]
     shape = F.lit(1) if kind != "contact" else F.when(dated, -1).when(
         value.rlike(r"^\(?[0-9]{3}\)?[ ./-]{1,2}[0-9]{3}[ ./-][0-9]{4}$|^[0-9]{3}-[0-9]{2}-[0-9]{4}$|(?i)dot"), 1).otherwise(0)
     if kind == "email":
@@ -177,22 +215,52 @@ def fit_classifier(patterns: dict[str, int]) -> dict[str, float]:
     return out
 
 
+def _of_kind(spans: Column, kind: str) -> Column:
+    return F.filter(spans, lambda s: s["kind"] == kind)
+
+
+def _standing(spans: Column, accepted: list[str]) -> Column:
+    """Certain spans, then accepted candidates that overlap neither them nor an earlier candidate.
+
+    One walk by start: a candidate waits until the next span shows that it is free.
+    """
+    item = "struct<start:bigint,stop:bigint,kind:string,pattern:string>"
+    certain = F.filter(spans, lambda s: s["kind"].isin(*CERTAIN))
+    if not accepted:
+        return certain
+    end = F.struct(F.lit(2**62).alias("start"), F.lit(2**62).alias("stop"), F.lit(CERTAIN[0]).alias("kind"), F.lit("").alias("pattern"))
+    ordered = F.sort_array(F.concat(F.transform(
+        F.filter(spans, lambda s: s["kind"].isin(*CERTAIN) | s["pattern"].isin(accepted)),
+        lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"), s["pattern"].alias("pattern"))),
+        F.array(end)))
+
+    def step(state: Column, span: Column) -> tuple[Column, Column]:
+        waiting, sure = state["waiting"], span["kind"].isin(*CERTAIN)
+        free = waiting.isNotNull() & (waiting["stop"] <= span["start"])
+        taken = span["start"] < F.greatest(state["reach"], F.coalesce(waiting["stop"], F.lit(0)))
+        return (F.struct(F.when(sure, F.greatest(state["reach"], span["stop"])).otherwise(state["reach"]).alias("reach"),
+                         F.when(~sure & ~taken, span).when(~sure & ~free, waiting).alias("waiting")),
+                F.when(free, F.array(waiting)).otherwise(F.array().cast(f"array<{item}>")))
+
+    nobody = F.struct(F.lit(0).cast("bigint").alias("reach"), F.lit(None).cast(item).alias("waiting"))
+    free = F.transform(running(ordered, nobody, f"array<{item}>", step), lambda s: F.struct(
+        s["kind"].alias("kind"), s["start"].alias("start"), s["stop"].alias("stop"), s["pattern"].alias("pattern")))
+    return F.when(F.exists(spans, lambda s: s["pattern"].isin(accepted)), bind(free, lambda found: F.concat(
+        certain, *[_of_kind(found, kind) for kind in CANDIDATES]))).otherwise(certain)
+
+
 def scan_personal(docs: DataFrame, text: str = "text", threshold: float = 0.5) -> DataFrame:
     """``docs`` with ``personal``: spans ``(kind, start, stop, pattern)`` by kind, then start.
 
-    Certain kinds always stand; a candidate of kind ``contact`` stands when the
-    classifier gives it at least ``threshold`` and no certain span overlaps it.
-    Positions are code points, ``stop`` is exclusive. A null or empty text has no
-    spans. The texts are read twice: to count vote patterns and to label. The new
-    column replaces one of the same name; repeated rows get equal results.
+    Certain kinds always stand; a candidate (``contact``, ``address``, ``person``) stands
+    when the classifier gives it at least ``threshold`` and neither a certain span nor an
+    earlier candidate overlaps it. Positions are code points, ``stop`` is exclusive. A null
+    or empty text has no spans. The texts are read twice: to count vote patterns and to
+    label. The new column replaces one of the same name; repeated rows get equal results.
     """
     body = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
     spans = F.concat(*[_judged(body, kind) for kind in KINDS])
-    counted = (docs.select(F.explode(spans).alias("span")).groupBy("span.pattern").count().limit(MAX_PATTERNS).collect())
+    counted = docs.select(F.explode(spans).alias("span")).groupBy("span.pattern").count().collect()
     odds = fit_classifier({r["pattern"]: r["count"] for r in counted})
-    accepted = [p for p, chance in odds.items() if p.startswith("contact|") and chance >= threshold]
-    found = docs.withColumn("personal", spans)
-    certain = F.filter("personal", lambda s: s["kind"] != "contact")
-    others = F.filter("personal", lambda s: s["pattern"].isin(accepted) & ~F.exists(
-        certain, lambda c: (c["start"] < s["stop"]) & (s["start"] < c["stop"]))) if accepted else F.slice(certain, 1, 0)
-    return found.withColumn("personal", F.concat(certain, others))
+    accepted = [p for p, chance in odds.items() if p.startswith(CANDIDATES) and chance >= threshold]
+    return docs.withColumn("personal", spans).withColumn("personal", _standing(F.col("personal"), accepted))
