@@ -4,8 +4,8 @@ Distinct counts use mergeable HLL sketches (``hll_sketch_agg`` /
 ``hll_union``): a sketch starts as a small exact list of hashed IDs and only
 becomes a fixed-size register array once a group is large, so millions of
 small groups (sites) stay cheap while large ones keep a ~1% error. Quantiles use
-``percentile_approx``, and heavy hitters are found on a sample and then
-counted exactly. Each keeps memory per group bounded, and none needs a sort or
+``percentile_approx``, and heavy hitters are counted exactly, summed per device
+before the shuffle. Each keeps memory per group bounded, and none needs a sort or
 a shuffle of raw rows by a hot key.
 """
 

@@ -210,14 +210,14 @@ def model_roundtrip(spark: SparkSession, folder: str, day: str | None = None, ci
                     fraction: float = NEGATIVE_FRACTION, seed: int = SEED,
                     out: str | None = None) -> DataFrame:
     """Fit, save, reload in a new session and score; equals ``score_candidates``."""
-    tables = Tables(spark, folder)
-    cfg = _config(tables, day, cid, fraction=fraction, seed=seed)
-    root = _root(spark, out, cfg)
-    model = fit(DayInputs(tables, cfg.day).training_set(cfg))
-    model.save(f"{root}/encoder", f"{root}/classifier")
+    run = _run(spark, folder, day, cid, out, fraction=fraction, seed=seed)
+    if not run.current("training"):
+        run.run_training()
+    root = run.store.root.rstrip("/")
+    fit(run.training(), run.cfg.features).save(f"{root}/encoder", f"{root}/classifier")
     fresh = spark.newSession()
     reloaded = ConverterModel.load(f"{root}/encoder", f"{root}/classifier", spark=fresh)
-    return reloaded.score(DayInputs(Tables(fresh, folder), cfg.day).candidate_set())
+    return reloaded.score(DayInputs(Tables(fresh, folder), run.cfg.day).candidate_set())
 
 
 def candidate_category_drift(spark: SparkSession, folder: str, day: str | None = None,
