@@ -15,7 +15,7 @@ from twinseek.operators.ranking import group_cuts, rank_in_groups, rounded
 from twinseek.operators.profile import profile, site_activity
 from twinseek.operators.publish import messages
 from twinseek.plans.campaign import CampaignRun, DayInputs
-from twinseek.plans.daytable import DayTable
+from twinseek.plans.daytable import DayTable, writing_session
 from twinseek.session import fresh_dir, list_names, write_marker
 from twinseek.sources.bids import scoring_rows, with_hour
 from twinseek.sources.sinks import FolderSink, MessageSink, deliver_waves, delivery_label
@@ -32,7 +32,7 @@ def daily_candidate_backfill(spark: SparkSession, folder: str, out: str | None =
                              days: list[str] | None = None) -> DataFrame:
     """Candidate profiles of every day, each against that day's identity map,
     in one job; stored by day, so rerunning some days replaces only those days."""
-    tables = Tables(spark, folder)
+    tables = Tables(writing_session(spark), folder)
     rows = scoring_rows(tables.bid_log)
     pairs, _ = parse_id_map(tables.id_map_log)
     if days:

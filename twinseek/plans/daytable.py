@@ -14,6 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twinseek.plans.stages import StageStore
 
+# Partition values for which a task keeps a file open; it sorts only the rows of further ones.
+OPEN_FILES = 100
+
+
+def writing_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark`` whose partitioned writes keep one file open per partition value.
+
+    By default Spark first sorts all rows of a task by those values, in memory.
+    Open files hold their rows encoded, which takes about as much as the input read.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES)
+    return session
+
 
 class DayTable:
     def __init__(self, spark: SparkSession, root: str, day_col: str):
@@ -23,7 +40,10 @@ class DayTable:
         self.store = StageStore(spark, f"{self.root}/_days")
 
     def write(self, df: DataFrame, days: Sequence[str], partition_by: Sequence[str] = ()) -> None:
-        """Write rows of ``days`` (a small list) and commit each of those days."""
+        """Write rows of ``days`` (a small list) and commit each of those days.
+
+        Rows read with ``writing_session`` are written without sorting them first.
+        """
         attempt = self.store.new_attempt("data")
         df.write.partitionBy(self.day_col, *partition_by).parquet(attempt)
         for day in days:
